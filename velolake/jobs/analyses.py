@@ -8,7 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.operators import graph as G
+from velolake.operators import models as M
+from velolake.operators import sketches as K
 from velolake.operators import stops as S
+from velolake.operators import transit as X
 from velolake.operators import trips as T
 from velolake.session import read_table
 
@@ -158,3 +162,58 @@ def route_counts_by_type(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_snapshot_loads(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot days appended to the stop or route table more than once."""
     return S.duplicate_snapshot_loads(_stops(spark, root), _routes(spark, root))
+
+
+def approx_distinct_stations_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct start stations and ride ids per month (HyperLogLog++, 1% rsd)."""
+    return K.approx_distinct_stations_month(_trips(spark, root))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated duration percentiles per month and rider class in one pass."""
+    return K.approx_duration_quantiles(_trips(spark, root))
+
+
+def trip_sample_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent Bernoulli sample of the distinct trips."""
+    return K.trip_sample_by_month(_trips(spark, root))
+
+
+def heavy_hitter_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Origin-destination pairs carrying at least one percent of their month's trips."""
+    return K.heavy_hitter_od_pairs(_trips(spark, root))
+
+
+def station_nearest_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Each bike station's nearest current transit stop."""
+    return X.station_nearest_stop(_trips(spark, root), _stops(spark, root))
+
+
+def trips_near_transit_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the share of trips starting within 250 m of a transit stop."""
+    return X.trips_near_transit_share(_trips(spark, root), _stops(spark, root))
+
+
+def station_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of stations over the weighted station-to-station trip graph."""
+    return G.station_flow_pagerank(_trips(spark, root))
+
+
+def station_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the trip network, labelled by their smallest station id."""
+    return G.station_components(_trips(spark, root))
+
+
+def station_coordinate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Learned station positions from the GPS points of trip ends."""
+    return M.station_coordinate_clusters(_trips(spark, root))
+
+
+def rider_class_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted rider class for trips whose class is missing or unrecognised."""
+    return M.rider_class_imputation(_trips(spark, root))
+
+
+def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's departures per station from the monthly history."""
+    return M.station_demand_forecast(_trips(spark, root))
