@@ -36,22 +36,25 @@ ROUTE_CHANGES = {
 BOARDABLE_TYPES = (0, 1)
 
 
-def one_per_id(history: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+def one_per_id(history: DataFrame, key: str, attrs: list[str], scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per (snapshot, id): the first by ``attrs`` in ascending order, NULLs first.
 
     ``min`` over a struct orders field by field with NULLs first, and it is an algebraic
-    aggregate, so repeated loads collapse map-side.
+    aggregate, so repeated loads collapse map-side. ``scope`` columns (such as an agency)
+    keep separate histories apart.
     """
     first = F.min(F.struct(*[F.col(a) for a in attrs])).alias("r")
-    return history.groupBy(DATE, key).agg(first).select(DATE, key, *[F.col(f"r.{a}").alias(a) for a in attrs])
+    return history.groupBy(*scope, DATE, key).agg(first).select(
+        *scope, DATE, key, *[F.col(f"r.{a}").alias(a) for a in attrs])
 
 
-def snapshot_steps(history: DataFrame) -> DataFrame:
+def snapshot_steps(history: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Each snapshot date with the previous and next present dates and its 1-based index."""
-    dates = history.select(DATE).distinct()
-    w = Window.orderBy(DATE)
-    # One row per snapshot date: a handful per year, so one ordered partition is fine.
+    dates = history.select(*scope, DATE).distinct()
+    # One row per snapshot date (per scope): a handful per year, so small partitions.
+    w = Window.partitionBy(*scope).orderBy(DATE) if scope else Window.orderBy(DATE)
     return dates.select(
+        *scope,
         DATE,
         F.lag(DATE).over(w).alias("prev_date"),
         F.lead(DATE).over(w).alias("next_date"),
@@ -63,31 +66,36 @@ def _differs(attrs: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [~F.col(f"o.{a}").eqNullSafe(F.col(f"n.{a}")) for a in attrs])
 
 
-def snapshot_diff(history: DataFrame, key: str, attrs: list[str], changes: dict[str, list[str]]) -> DataFrame:
-    """(newer date, id, change) for each snapshot against the previous present one."""
-    rows = one_per_id(history, key, attrs)
-    steps = checked_broadcast(cut_lineage(snapshot_steps(history)))
-    new = rows.join(steps.where(F.col("prev_date").isNotNull()).select(DATE), DATE).alias("n")
+def snapshot_diff(history: DataFrame, key: str, attrs: list[str], changes: dict[str, list[str]],
+                  scope: tuple[str, ...] = ()) -> DataFrame:
+    """(``scope``, newer date, id, change) for each snapshot against the previous present one."""
+    rows = one_per_id(history, key, attrs, scope)
+    steps = checked_broadcast(cut_lineage(snapshot_steps(history, scope)))
+    on = [*scope, DATE]
+    new = rows.join(steps.where(F.col("prev_date").isNotNull()).select(*on), on).alias("n")
     old = (
-        rows.join(steps.where(F.col("next_date").isNotNull()).select(DATE, "next_date"), DATE)
+        rows.join(steps.where(F.col("next_date").isNotNull()).select(*on, "next_date"), on)
         .drop(DATE)
         .withColumnRenamed("next_date", DATE)
         .alias("o")
     )
-    j = new.join(old, (F.col(f"n.{DATE}") == F.col(f"o.{DATE}")) & (F.col(f"n.{key}") == F.col(f"o.{key}")), "full")
+    cond = F.col(f"n.{key}") == F.col(f"o.{key}")
+    for c in on:
+        cond = cond & (F.col(f"n.{c}") == F.col(f"o.{c}"))
+    j = new.join(old, cond, "full")
     in_new, in_old = F.col(f"n.{key}").isNotNull(), F.col(f"o.{key}").isNotNull()
     kinds = [F.when(in_new & ~in_old, F.lit("added")), F.when(in_old & ~in_new, F.lit("removed"))]
     kinds += [F.when(in_new & in_old & _differs(cols), F.lit(name)) for name, cols in changes.items()]
     out = j.select(
-        F.coalesce(F.col(f"n.{DATE}"), F.col(f"o.{DATE}")).alias(DATE),
+        *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in on],
         F.coalesce(F.col(f"n.{key}"), F.col(f"o.{key}")).alias(key),
         F.explode(F.filter(F.array(*kinds), lambda x: x.isNotNull())).alias("change"),
     )
     return out
 
 
-def stop_snapshot_diff(stops: DataFrame) -> DataFrame:
-    return snapshot_diff(stops, "stop_id", STOP_ATTRS, STOP_CHANGES)
+def stop_snapshot_diff(stops: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    return snapshot_diff(stops, "stop_id", STOP_ATTRS, STOP_CHANGES, scope)
 
 
 def route_snapshot_diff(routes: DataFrame) -> DataFrame:
