@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what several analyses return.
+
+Each ``<name>.sql`` reads the lake tables as views of the same names and computes the
+result of the analysis ``<name>`` directly; the test suite runs both and compares.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to its reference SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

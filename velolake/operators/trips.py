@@ -176,12 +176,16 @@ def duplicate_load_audit(trips: DataFrame) -> DataFrame:
 
 
 def trips_one_per_ride_id(trips: DataFrame) -> DataFrame:
-    """One row per ride id: greatest month, latest end (NULL last), latest start, smallest start station."""
+    """One row per ride id: greatest month, latest end (NULL last), latest start, smallest start station.
+
+    Remaining ties are broken by the other returned columns, so the choice is stable.
+    """
     cols = ["ride_id", "rideable_type", "start_time", "end_time", "start_station_id", "end_station_id",
             "member_type", "yyyymm"]
     d = trips.where(F.col("ride_id").isNotNull()).select(*cols).distinct()
     w = Window.partitionBy("ride_id").orderBy(
-        F.desc("yyyymm"), F.desc_nulls_last("end_time"), F.desc_nulls_last("start_time"), F.asc_nulls_last("start_station_id")
+        F.desc("yyyymm"), F.desc_nulls_last("end_time"), F.desc_nulls_last("start_time"), F.asc_nulls_last("start_station_id"),
+        F.asc_nulls_last("end_station_id"), F.asc_nulls_last("rideable_type"), F.asc_nulls_last("member_type"),
     )
     return d.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols)
 
