@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.session import BROADCAST_MAX_ROWS, cut_lineage, join_null_safe
+from velolake.session import join_null_safe
 
+# Groups up to this many values are ranked directly by a per-group sort.
+SMALL_GROUP = 200_000
 # Sketch accuracy: rank error at most n / ACCURACY; the band spans four such errors.
 ACCURACY = 10_000
 BAND = 2.0 / ACCURACY
@@ -35,36 +37,51 @@ def _pick(ranked: DataFrame, keys: list[str], rank: str) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, keys: list[str], value: Column) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: Column, bounded_groups: bool = False,
+                 small_group: int = SMALL_GROUP) -> DataFrame:
     """``keys`` plus ``median``: the exact median of ``value`` per group (NULLs ignored).
 
-    For an even count it is the mean of the two middle values. Groups with no value
-    are absent.
+    For an even count it is the mean of the two middle values. Groups with no value are
+    absent. Groups of at most ``small_group`` values are ranked directly (a bounded sort
+    per group); larger groups go through the sketch-and-band path, so no task ever sorts
+    more than ``small_group`` values plus a band. ``bounded_groups`` says the key domain
+    is small by construction (such as month by rider class), so per-group tables are
+    broadcast; otherwise the joins are left to Spark, whose adaptive execution
+    broadcasts them when the measured size allows.
     """
     vals = df.select(*keys, value.cast("double").alias("v")).where(F.col("v").isNotNull())
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    k1, k2 = _middle_ranks(F.col("n"))
+    sizes = sizes.select(*keys, "n", k1.alias("k1"), k2.alias("k2"))
+    tagged = join_null_safe(vals, sizes, keys, broadcast=bounded_groups)
+    w = Window.partitionBy(*keys).orderBy("v")
+    small = tagged.where(F.col("n") <= small_group)
+    small_ranked = small.select(*keys, "v", "k1", "k2", F.row_number().over(w).alias("rank"))
+    large = tagged.where(F.col("n") > small_group).select(*keys, "v")
+    return _pick(small_ranked, keys, "rank").unionByName(_large_group_median(large, keys, bounded_groups))
+
+
+def _large_group_median(vals: DataFrame, keys: list[str], bounded_groups: bool) -> DataFrame:
     lo_q, hi_q = max(0.0, 0.5 - BAND), min(1.0, 0.5 + BAND)
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [lo_q, hi_q], ACCURACY).alias("q"),
     )
     k1, k2 = _middle_ranks(F.col("n"))
-    stats = cut_lineage(stats.select(*keys, "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"),
-                                     k1.alias("k1"), k2.alias("k2")))
-    is_small = stats.count() <= BROADCAST_MAX_ROWS
-    bounded = join_null_safe(vals, stats, keys, broadcast=is_small)
+    stats = stats.select(*keys, F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"), k1.alias("k1"), k2.alias("k2"))
     v = F.col("v")
+    in_band = (v >= F.col("lo")) & (v <= F.col("hi"))
+    bounded = join_null_safe(vals, stats, keys, broadcast=bounded_groups)
     counts = bounded.groupBy(*keys).agg(
         F.count(F.when(v < F.col("lo"), 1)).alias("below"),
-        F.count(F.when((v >= F.col("lo")) & (v <= F.col("hi")), 1)).alias("band_n"),
+        F.count(F.when(in_band, 1)).alias("band_n"),
     )
-    stats = cut_lineage(join_null_safe(stats, counts, keys))
+    stats = join_null_safe(stats, counts, keys, broadcast=bounded_groups)
     covered = (F.col("below") < F.col("k1")) & (F.col("below") + F.col("band_n") >= F.col("k2"))
-    good = stats.where(covered)
-    band = join_null_safe(vals, good, keys, broadcast=is_small).where((v >= F.col("lo")) & (v <= F.col("hi")))
     w = Window.partitionBy(*keys).orderBy("v")
+    band = join_null_safe(vals, stats.where(covered), keys, broadcast=bounded_groups).where(in_band)
     band_ranked = band.select(*keys, "v", "k1", "k2", (F.col("below") + F.row_number().over(w)).alias("rank"))
-    from_band = _pick(band_ranked, keys, "rank")
     missed = stats.where(~covered).select(*keys, "k1", "k2")
-    rest = join_null_safe(vals, missed, keys, broadcast=is_small)
+    rest = join_null_safe(vals, missed, keys, broadcast=bounded_groups)
     rest_ranked = rest.select(*keys, "v", "k1", "k2", F.row_number().over(w).alias("rank"))
-    return from_band.unionByName(_pick(rest_ranked, keys, "rank"))
+    return _pick(band_ranked, keys, "rank").unionByName(_pick(rest_ranked, keys, "rank"))

@@ -125,7 +125,8 @@ def trip_duration_stats(trips: DataFrame) -> DataFrame:
         F.min("duration").alias("min_seconds"),
         F.max("duration").alias("max_seconds"),
     )
-    med = exact_median(d, keys, F.col("duration"))
+    # Month by rider class (three classes) is a small key domain.
+    med = exact_median(d, keys, F.col("duration"), bounded_groups=True)
     return join_null_safe(stats, med, keys, "left").select(
         *keys, "trips", "mean_seconds", "min_seconds", "max_seconds", F.col("median").alias("median_seconds")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from velolake.functions.parse import empty_to_null, is_bad, parse_as
 from velolake.functions.text import normalize_name
 from velolake.plans.specs import END_TIME_FLOOR, ROUTES, STOPS, TRIPS, FeedSpec
-from velolake.session import checked_broadcast
+from velolake.session import small_lookup
 from velolake.sources.archives import FEED_NAME, TRIP_ARCHIVE_NAME, file_name
 
 
@@ -90,12 +90,12 @@ def typed_records(records: DataFrame, bound: DataFrame, spec: FeedSpec, lineage:
 
     Columns: path, member, record_no, malformed, ``<lineage>``, ``raw_<t>`` and ``<t>``
     per target. Malformed records are dropped unless ``keep_malformed`` (their fields are
-    NULL). The per-member binding table is one row per member; it is broadcast when its
-    size is proven small.
+    NULL). The per-member binding table is one row per member; it is materialised once and
+    broadcast when its row count is proven small.
     """
     cols = ["path", "member", "record_no", "malformed", "fields"]
     good = records.select(*cols) if keep_malformed else records.where(~F.col("malformed")).select(*cols)
-    joined = good.join(checked_broadcast(bound), ["path", "member"])
+    joined = good.join(small_lookup(bound), ["path", "member"])
     raws, typed = [], []
     for t in spec.targets:
         raw = empty_to_null(F.try_element_at(F.col("fields"), F.col(f"pos_{t.name}")))

@@ -254,8 +254,19 @@ def read_headers(rule: MemberRule):
     return run
 
 
+def split_all(texts: list[str], delimiter: str) -> list[list[str]]:
+    """Split many records with one C-level reader; empty records give one empty field."""
+    try:
+        rows = list(csv.reader(texts, delimiter=delimiter, quotechar='"', doublequote=True))
+    except csv.Error:
+        return [split_fields(t, delimiter) for t in texts]
+    if len(rows) != len(texts):
+        return [split_fields(t, delimiter) for t in texts]
+    return [r if r else [""] for r in rows]
+
+
 def read_records(rule: MemberRule):
-    """Cut every picked member into records; record_no 0 is the header."""
+    """Cut every picked member into records; numbering starts after the header."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Buffer(RECORD_SCHEMA)
@@ -271,9 +282,10 @@ def read_records(rule: MemberRule):
                 head_text, _ = _decode(first[0])
                 delim = detect_delimiter(head_text.split("\n", 1)[0].rstrip("\r"))
                 expected = len(split_fields(head_text, delim))
-                for no, (raw, balanced) in enumerate(records, start=1):
-                    text, valid = _decode(raw)
-                    fields = split_fields(text, delim)
+                raw = list(records)
+                decoded = [_decode(r) for r, _ in raw]
+                split = split_all([t for t, _ in decoded], delim)
+                for no, ((_, balanced), (text, valid), fields) in enumerate(zip(raw, decoded, split), start=1):
                     bad = (not valid) or (not balanced) or len(fields) != expected
                     out.add(path, member, wanted, no, None if bad else fields, len(fields),
                             expected, bad, text if bad else None)
