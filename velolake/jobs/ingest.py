@@ -49,10 +49,11 @@ def publish_trips(spark: SparkSession, archives: DataFrame, months: list[str], l
     released afterwards; a lost executor recomputes its share from the archives.
     """
     rows = chosen_archive_rows(archives, months)
-    members = A.zip_members_by_suffix(rows)
-    A.raise_on_empty_archives(A.archives_without_data(members, rows))
     headers, records = trip_inputs(rows)
-    typed = C.typed_trips(records, headers, keep_malformed=True).persist(StorageLevel.MEMORY_AND_DISK)
+    binding = C.trip_binding(headers)
+    # An archive with no CSV data member has no binding row; it fails the run before writing.
+    A.raise_on_empty_archives(rows.select("path").join(binding.select("path"), "path", "left_anti"))
+    typed = C.typed_trips(records, headers, keep_malformed=True, binding=binding).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = typed.where(F.col("reason").isNull()).select(*TRIPS.names, "yyyymm")
         _, counts = K.lake_write_monthly(clean, lake, months)

@@ -16,7 +16,7 @@ from velolake.functions.months import month_of, month_plan
 from velolake.operators.merge import replace_months, upsert_by_ride_id
 from velolake.plans import conform as C
 from velolake.plans.specs import TRIP_COLUMNS
-from velolake.session import checked_broadcast, cut_lineage, read_table
+from velolake.session import checked_broadcast, cut_lineage, materialize_small, read_table
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
 
@@ -44,11 +44,17 @@ def trip_inputs(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def chosen_archive_rows(archives: DataFrame, months: list[str], fail_on_missing: bool = True) -> DataFrame:
-    """Rows (with bytes) of the archive chosen for every folder and planned month."""
+    """Rows (with bytes) of the archive chosen for every folder and planned month.
+
+    The per-folder, per-month choice is computed once from a path-only scan and
+    materialised; it serves both the missing-month check and the broadcast semi-join
+    that picks the archives' bytes.
+    """
+    resolved, small = materialize_small(A.archive_resolve(archives))
     if fail_on_missing:
-        A.raise_on_missing(A.missing_months(archives, months))
-    chosen = cut_lineage(A.chosen_archives(archives, months).select("path"))
-    return archives.join(checked_broadcast(chosen), "path", "left_semi")
+        A.raise_on_missing(A.missing_months(archives, months, resolved))
+    chosen = resolved.where(F.col("yyyymm").isin(*months)).select(F.col("chosen_path").alias("path"))
+    return archives.join(F.broadcast(chosen) if small else chosen, "path", "left_semi")
 
 
 def conformed_months(archives: DataFrame, months: list[str]) -> DataFrame:

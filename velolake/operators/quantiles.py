@@ -42,23 +42,32 @@ def exact_median(df: DataFrame, keys: list[str], value: Column, bounded_groups:
     """``keys`` plus ``median``: the exact median of ``value`` per group (NULLs ignored).
 
     For an even count it is the mean of the two middle values. Groups with no value are
-    absent. Groups of at most ``small_group`` values are ranked directly (a bounded sort
-    per group); larger groups go through the sketch-and-band path, so no task ever sorts
-    more than ``small_group`` values plus a band. ``bounded_groups`` says the key domain
-    is small by construction (such as month by rider class), so per-group tables are
-    broadcast; otherwise the joins are left to Spark, whose adaptive execution
+    absent. One cheap probe finds the largest group. When no group exceeds
+    ``small_group`` values, each group is ranked directly (a bounded sort per group).
+    Otherwise groups above it go through the sketch-and-band path, so no task ever
+    sorts more than ``small_group`` values plus a band. ``bounded_groups`` says the key
+    domain is small by construction (such as month by rider class), so per-group tables
+    are broadcast; otherwise the joins are left to Spark, whose adaptive execution
     broadcasts them when the measured size allows.
     """
     vals = df.select(*keys, value.cast("double").alias("v")).where(F.col("v").isNotNull())
+    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest is None or largest <= small_group:
+        return _ranked_median(vals, keys)
     sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    k1, k2 = _middle_ranks(F.col("n"))
-    sizes = sizes.select(*keys, "n", k1.alias("k1"), k2.alias("k2"))
     tagged = join_null_safe(vals, sizes, keys, broadcast=bounded_groups)
-    w = Window.partitionBy(*keys).orderBy("v")
-    small = tagged.where(F.col("n") <= small_group)
-    small_ranked = small.select(*keys, "v", "k1", "k2", F.row_number().over(w).alias("rank"))
+    small = _ranked_median(tagged.where(F.col("n") <= small_group).select(*keys, "v"), keys)
     large = tagged.where(F.col("n") > small_group).select(*keys, "v")
-    return _pick(small_ranked, keys, "rank").unionByName(_large_group_median(large, keys, bounded_groups))
+    return small.unionByName(_large_group_median(large, keys, bounded_groups))
+
+
+def _ranked_median(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """Median by ranking every value of each (bounded) group in one window."""
+    w = Window.partitionBy(*keys).orderBy("v")
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    k1, k2 = _middle_ranks(n)
+    ranked = vals.select(*keys, "v", F.row_number().over(w).alias("rank"), k1.alias("k1"), k2.alias("k2"))
+    return _pick(ranked, keys, "rank")
 
 
 def _large_group_median(vals: DataFrame, keys: list[str], bounded_groups: bool) -> DataFrame:

@@ -90,12 +90,12 @@ def typed_records(records: DataFrame, bound: DataFrame, spec: FeedSpec, lineage:
 
     Columns: path, member, record_no, malformed, ``<lineage>``, ``raw_<t>`` and ``<t>``
     per target. Malformed records are dropped unless ``keep_malformed`` (their fields are
-    NULL). The per-member binding table is one row per member; it is materialised once and
-    broadcast when its row count is proven small.
+    NULL). ``bound`` is the per-member binding table, one row per member, prepared by the
+    caller (materialised once and broadcast when its row count is proven small).
     """
     cols = ["path", "member", "record_no", "malformed", "fields"]
     good = records.select(*cols) if keep_malformed else records.where(~F.col("malformed")).select(*cols)
-    joined = good.join(small_lookup(bound), ["path", "member"])
+    joined = good.join(bound, ["path", "member"])
     raws, typed = [], []
     for t in spec.targets:
         raw = empty_to_null(F.try_element_at(F.col("fields"), F.col(f"pos_{t.name}")))
@@ -126,9 +126,19 @@ def trip_bound(headers: DataFrame) -> DataFrame:
     return bind_headers(headers, TRIPS).withColumn("yyyymm", month)
 
 
-def typed_trips(records: DataFrame, headers: DataFrame, keep_malformed: bool = False) -> DataFrame:
-    """Typed trip records with ``reason`` (NULL when kept, ``malformed`` for bad records)."""
-    staged = typed_records(records, trip_bound(headers), TRIPS, [F.col("yyyymm")], keep_malformed)
+def trip_binding(headers: DataFrame) -> DataFrame:
+    """The per-member trip binding, materialised and broadcast when proven small."""
+    return small_lookup(trip_bound(headers))
+
+
+def typed_trips(records: DataFrame, headers: DataFrame, keep_malformed: bool = False,
+                binding: DataFrame | None = None) -> DataFrame:
+    """Typed trip records with ``reason`` (NULL when kept, ``malformed`` for bad records).
+
+    ``binding`` may pass a prepared :func:`trip_binding` of ``headers``.
+    """
+    binding = trip_binding(headers) if binding is None else binding
+    staged = typed_records(records, binding, TRIPS, [F.col("yyyymm")], keep_malformed)
     reason = F.when(F.col("malformed"), F.lit("malformed")).otherwise(trip_reason())
     return staged.withColumn("reason", reason)
 
@@ -161,7 +171,7 @@ def typed_gtfs(records: DataFrame, headers: DataFrame, spec: FeedSpec, wanted: s
     bound = bind_headers(headers.where(F.col("wanted") == wanted), spec)
     raise_on_unbound(bound, spec)
     recs = records.where(F.col("wanted") == wanted)
-    staged = typed_records(recs, bound.drop("wanted"), spec, [_snapshot_date().alias("gtfs_snapshot_date")])
+    staged = typed_records(recs, small_lookup(bound.drop("wanted")), spec, [_snapshot_date().alias("gtfs_snapshot_date")])
     return staged.withColumn("reason", gtfs_reason(spec))
 
 

@@ -57,14 +57,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a lookup side once, then broadcast it if its proven size allows.
+def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Materialise a lookup side once; returns it and whether it may be broadcast.
 
     The lookup is written to the checkpoint folder, so its later uses (the size check,
     one or more joins) read it back instead of recomputing it.
     """
     kept = cut_lineage(df)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    return kept, kept.count() <= max_rows
+
+
+def small_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a lookup side once, then mark it for broadcast if its proven size allows."""
+    kept, small = materialize_small(df, max_rows)
+    return F.broadcast(kept) if small else kept
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",

@@ -82,12 +82,14 @@ def system_folders(archives: DataFrame, with_slash: bool) -> DataFrame:
     return archives.select(folder.alias("folder")).distinct()
 
 
-def missing_months(archives: DataFrame, months: list[str]) -> DataFrame:
-    """(folder, planned month) pairs that have no archive under either name."""
+def missing_months(archives: DataFrame, months: list[str], resolved: DataFrame | None = None) -> DataFrame:
+    """(folder, planned month) pairs that have no archive under either name.
+
+    ``resolved`` may pass an already computed :func:`archive_resolve` of ``archives``.
+    """
     folders = system_folders(archives, with_slash=False)
-    found = archive_resolve(archives).select(
-        F.regexp_replace("folder", "/$", "").alias("folder"), "yyyymm"
-    )
+    resolved = archive_resolve(archives) if resolved is None else resolved
+    found = resolved.select(F.regexp_replace("folder", "/$", "").alias("folder"), "yyyymm")
     wanted = folders.select("folder", F.explode(months_column(months)).alias("yyyymm"))
     return wanted.join(found, ["folder", "yyyymm"], "left_anti")
 
@@ -113,13 +115,17 @@ def raise_on_missing(missing: DataFrame) -> None:
 
 
 def spread(archives: DataFrame) -> DataFrame:
-    """Spread archives over tasks before inflating them.
+    """Spread archives over tasks before inflating them, when the scan does not already.
 
-    One archive never splits, so parallelism comes from many archives. The shuffle moves
-    compressed bytes, the cheapest form of the data, and hash-partitions on the path.
+    One archive never splits, so parallelism comes from many archives. A file listing
+    (one split per file or per packed group of small files) already gives that; a table
+    holding many archives in few files does not, and is hash-partitioned on the path.
+    That shuffle moves compressed bytes, the cheapest form of the data.
     """
     spark = archives.sparkSession
     n = max(1, spark.sparkContext.defaultParallelism)
+    if archives.rdd.getNumPartitions() >= n:
+        return archives
     return archives.repartition(n, "path")
 
 
@@ -130,7 +136,7 @@ def list_members(archives: DataFrame) -> DataFrame:
 
 def zip_members_by_suffix(archives: DataFrame) -> DataFrame:
     """Members of pattern-named trip archives, marking the CSV data members."""
-    named = archives.join(trip_archive_names(archives).select("path"), "path", "left_semi")
+    named = archives.where(file_name(F.col("path")).rlike(TRIP_ARCHIVE_NAME))
     members = list_members(named)
     base = file_name(F.col("member"))
     selected = F.lower(F.col("member")).endswith(".csv") & ~base.startswith("._")

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from velolake.functions.text import normalize_name
 from velolake.sources import zipcsv
 from velolake.sources.archives import (
+    FEED_NAME,
     GTFS_MEMBERS,
     HEADER_DDL,
     RECORD_DDL,
-    feed_names,
+    TRIP_ARCHIVE_NAME,
+    file_name,
     spread,
-    trip_archive_names,
 )
 
 TRIP_RULE = zipcsv.MemberRule()
@@ -36,11 +37,12 @@ def member_records(archives: DataFrame, rule: zipcsv.MemberRule) -> DataFrame:
 
 def trip_archives_named(archives: DataFrame) -> DataFrame:
     """Rows of pattern-named trip archives, content included."""
-    return archives.join(trip_archive_names(archives).select("path"), "path", "left_semi")
+    return archives.where(file_name(F.col("path")).rlike(TRIP_ARCHIVE_NAME))
 
 
 def gtfs_feeds_named(feeds: DataFrame) -> DataFrame:
-    return feeds.join(feed_names(feeds).select("path"), "path", "left_semi")
+    """Rows of feeds named ``transit_gtfs_YYYY-MM-DD.zip``, content included."""
+    return feeds.where(file_name(F.col("path")).rlike(FEED_NAME))
 
 
 def landed_headers(trip_archives: DataFrame, gtfs_feeds: DataFrame) -> DataFrame:
