@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.trips import distinct_trips, valid_durations
@@ -62,6 +62,8 @@ def heavy_hitter_od_pairs(trips: DataFrame, share: float = 0.01) -> DataFrame:
     """Pairs carrying at least ``share`` of their month's trips, with their trip counts."""
     d = distinct_trips(trips).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
     pairs = d.groupBy("yyyymm", "start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("trips_estimate"))
-    month_total = F.sum("trips_estimate").over(Window.partitionBy("yyyymm"))
-    with_total = pairs.withColumn("_n", month_total)
+    # One row per calendar month: bounded by the span of the table, so it is broadcast and
+    # the (possibly huge) pair table is never gathered per month.
+    totals = pairs.groupBy("yyyymm").agg(F.sum("trips_estimate").alias("_n"))
+    with_total = pairs.join(F.broadcast(totals), "yyyymm")
     return with_total.where(F.col("trips_estimate") >= F.lit(share) * F.col("_n")).drop("_n")
