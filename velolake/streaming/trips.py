@@ -53,8 +53,9 @@ def station_hourly_stream(spark: SparkSession, root: str, location: str | None =
     out = hourly.select("start_station_id", F.col("w.start").alias("window_start"), "departures")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        day = F.date_format("window_start", "yyyy-MM-dd")
-        upsert_by_partition(batch.withColumn("day", day), table, ["start_station_id", "window_start"], "day")
+        # Month partitions: a batch rewrites the few months it touched, in few files.
+        month = F.date_format("window_start", "yyyyMM")
+        upsert_by_partition(batch.withColumn("month", month), table, ["start_station_id", "window_start"], "month")
 
     q = (out.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
