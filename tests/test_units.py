@@ -107,3 +107,15 @@ def test_member_rule():
     gz = zipcsv.open_zip(zip_bytes({"feed/stops.txt": "x", "Stops.TXT": "y", "routes.txt": "r"}))
     assert zipcsv.MemberRule(("stops.txt", "routes.txt")).pick(gz) == [("Stops.TXT", "stops.txt"),
                                                                       ("routes.txt", "routes.txt")]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.binary(max_size=60).map(lambda b: b.replace(b"\x00", b"a")), st.sampled_from([b"", b"\xef\xbb\xbf"]),
+       st.integers(min_value=1, max_value=9))
+def test_streamed_cutting_equals_whole(data, bom, chunk):
+    import io
+
+    data = bom + data.replace(b"x", b'"').replace(b"y", b"\n").replace(b"z", b"\r")
+    whole = list(zipcsv.iter_raw_records(data))
+    assert list(zipcsv.iter_member_records(io.BytesIO(data), chunk)) == whole
+    assert whole == brute.cut_records(data)

@@ -32,6 +32,9 @@ DELIMITERS = (",", ";", "|", "\t")
 BATCH_ROWS = 8192
 # Bytes read per step while looking for the end of a header record.
 HEADER_CHUNK = 64 * 1024
+# Bytes inflated per step while reading a member, and records split per call.
+READ_CHUNK = 8 * 1024 * 1024
+SPLIT_BATCH = 4096
 
 MEMBER_SCHEMA = pa.schema(
     [
@@ -121,15 +124,41 @@ def split_fields(text: str, delimiter: str) -> list[str]:
     return row if row is not None else [""]
 
 
-def iter_raw_records(data: bytes) -> Iterator[tuple[bytes, bool]]:
-    """Yield (record bytes without its line break, quotes balanced)."""
-    if data.startswith(BOM):
-        data = data[len(BOM):]
-    lines = data.split(b"\n")
-    if lines and lines[-1] == b"":
-        lines.pop()
-    if lines and lines[-1] in (b"", b"\r"):
-        lines.pop()
+def _lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Lines of a byte stream split at LF, BOM removed, like ``data.split(b"\\n")``.
+
+    The piece after the last LF is yielded only when it is not empty, and a final empty
+    line (LF LF or CRLF CRLF at the end) is dropped, so it never becomes a record. Only
+    one chunk and one held-back line are in memory at a time.
+    """
+    tail = b""
+    start = b""
+    held: bytes | None = None
+    for chunk in chunks:
+        if start is not None:
+            # Gather the first bytes until a leading BOM can be recognised.
+            start += chunk
+            if len(start) < len(BOM) and start == BOM[: len(start)]:
+                continue
+            chunk = start[len(BOM):] if start.startswith(BOM) else start
+            start = None
+        parts = (tail + chunk).split(b"\n")
+        tail = parts.pop()
+        for line in parts:
+            if held is not None:
+                yield held
+            held = line
+    if start:
+        tail = start
+    if tail:
+        if held is not None:
+            yield held
+        yield tail
+    elif held is not None and held not in (b"", b"\r"):
+        yield held
+
+
+def _records(lines: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
     pending: list[bytes] = []
     quotes = 0
     for line in lines:
@@ -137,16 +166,22 @@ def iter_raw_records(data: bytes) -> Iterator[tuple[bytes, bool]]:
         quotes += line.count(b'"')
         if quotes % 2 == 0:
             rec = b"\n".join(pending) if len(pending) > 1 else pending[0]
-            if rec.endswith(b"\r"):
-                rec = rec[:-1]
-            yield rec, True
+            yield (rec[:-1] if rec.endswith(b"\r") else rec), True
             pending = []
             quotes = 0
     if pending:
         rec = b"\n".join(pending)
-        if rec.endswith(b"\r"):
-            rec = rec[:-1]
-        yield rec, False
+        yield (rec[:-1] if rec.endswith(b"\r") else rec), False
+
+
+def iter_raw_records(data: bytes) -> Iterator[tuple[bytes, bool]]:
+    """Yield (record bytes without its line break, quotes balanced)."""
+    return _records(_lines(iter([data])))
+
+
+def iter_member_records(fh, chunk_size: int = READ_CHUNK) -> Iterator[tuple[bytes, bool]]:
+    """Records of an open member, read in chunks of ``chunk_size`` bytes."""
+    return _records(_lines(iter(lambda: fh.read(chunk_size), b"")))
 
 
 def read_header(zf: zipfile.ZipFile, member: str) -> bytes:
@@ -265,8 +300,23 @@ def split_all(texts: list[str], delimiter: str) -> list[list[str]]:
     return [r if r else [""] for r in rows]
 
 
+def _slices(it: Iterator, n: int) -> Iterator[list]:
+    batch = []
+    for x in it:
+        batch.append(x)
+        if len(batch) >= n:
+            yield batch
+            batch = []
+    if batch:
+        yield batch
+
+
 def read_records(rule: MemberRule):
-    """Cut every picked member into records; numbering starts after the header."""
+    """Cut every picked member into records; numbering starts after the header.
+
+    Members are inflated as a stream and handled in slices of records, so memory stays
+    bounded by the read chunk and the Arrow batch, whatever the member's size.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Buffer(RECORD_SCHEMA)
@@ -275,22 +325,25 @@ def read_records(rule: MemberRule):
             if zf is None:
                 continue
             for member, wanted in rule.pick(zf):
-                records = iter_raw_records(zf.read(member))
-                first = next(records, None)
-                if first is None:
-                    continue
-                head_text, _ = _decode(first[0])
-                delim = detect_delimiter(head_text.split("\n", 1)[0].rstrip("\r"))
-                expected = len(split_fields(head_text, delim))
-                raw = list(records)
-                decoded = [_decode(r) for r, _ in raw]
-                split = split_all([t for t, _ in decoded], delim)
-                for no, ((_, balanced), (text, valid), fields) in enumerate(zip(raw, decoded, split), start=1):
-                    bad = (not valid) or (not balanced) or len(fields) != expected
-                    out.add(path, member, wanted, no, None if bad else fields, len(fields),
-                            expected, bad, text if bad else None)
-                    if out.full():
-                        yield out.flush()
+                with zf.open(member) as fh:
+                    records = iter_member_records(fh)
+                    first = next(records, None)
+                    if first is None:
+                        continue
+                    head_text, _ = _decode(first[0])
+                    delim = detect_delimiter(head_text.split("\n", 1)[0].rstrip("\r"))
+                    expected = len(split_fields(head_text, delim))
+                    no = 0
+                    for raw in _slices(records, SPLIT_BATCH):
+                        decoded = [_decode(r) for r, _ in raw]
+                        split = split_all([t for t, _ in decoded], delim)
+                        for (_, balanced), (text, valid), fields in zip(raw, decoded, split):
+                            no += 1
+                            bad = (not valid) or (not balanced) or len(fields) != expected
+                            out.add(path, member, wanted, no, None if bad else fields, len(fields),
+                                    expected, bad, text if bad else None)
+                            if out.full():
+                                yield out.flush()
         if out.n:
             yield out.flush()
 
