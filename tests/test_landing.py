@@ -108,3 +108,17 @@ def test_ingest_rows_equal_records_of_chosen_archives(spark, folder):
     kept, _, _ = brute.trip_rows(folder, chosen)
     got = landing.backfill_rows(spark, folder).toPandas()
     assert_same_rows(got, pd.DataFrame(kept).drop(columns=["path", "member"])[TRIP_COLUMNS])
+
+
+def test_trip_quarantine_summary(spark, folder, trips_brute):
+    _, rejects, malformed = trips_brute
+    month = {a["path"]: brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1]).group(1)
+             for a in brute.landed(folder, "trip_archives") if brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1])}
+    groups = {}
+    for path, reason in [(r[0], r[3]) for r in rejects] + [(m[0], "malformed") for m in malformed]:
+        g = groups.setdefault((month[path], reason), [0, set()])
+        g[0] += 1
+        g[1].add(path)
+    want = pd.DataFrame([(m, r, n, len(p)) for (m, r), (n, p) in groups.items()],
+                        columns=["yyyymm", "reason", "records", "archives"])
+    assert_same_rows(landing.trip_quarantine_summary(spark, folder).toPandas(), want)

@@ -145,6 +145,14 @@ def trip_rejects(spark: SparkSession, root: str) -> DataFrame:
     return C.trip_rejects(records, headers)
 
 
+def trip_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Records the trip loads quarantine, per archive month and reason (malformed included)."""
+    headers, records = trip_inputs(D.trip_archives_named(_archives(spark, root)))
+    typed = C.typed_trips(records, headers, keep_malformed=True).where(F.col("reason").isNotNull())
+    return typed.groupBy("yyyymm", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("path").alias("archives"))
+
+
 def _feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     feeds = D.gtfs_feeds_named(_feeds(spark, root))
     return D.member_headers(feeds, D.GTFS_RULE), D.member_records(feeds, D.GTFS_RULE)

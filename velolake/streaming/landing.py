@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,10 @@ def _run(stream: DataFrame, handler, base: str) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A result table, or an empty one when no batch has written it yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as err:
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
