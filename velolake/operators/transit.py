@@ -39,13 +39,19 @@ def station_nearest_stop(trips: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def trips_near_transit_share(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per month, trips starting within 250 m of a current boardable stop.
+
+    Trips are first counted per month and start point (a combining aggregate, so a
+    station whose coordinates carry a large share of all trips collapses map-side);
+    only those counts meet the distance test and the join.
+    """
     d = distinct_trips(trips).where(F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
-    starts = d.select(F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng"))
-    near = points_within(starts, current_boardable_stops(stops), FIRST_LAST_MILE_M).select(
-        F.col("lat").alias("start_lat"), F.col("lng").alias("start_lng"), F.lit(True).alias("near")
-    )
-    flagged = d.join(near, ["start_lat", "start_lng"], "left")
+    per_point = d.groupBy("yyyymm", F.col("start_lat").alias("lat"), F.col("start_lng").alias("lng")).agg(
+        F.count(F.lit(1)).alias("n"))
+    near = points_within(per_point, current_boardable_stops(stops), FIRST_LAST_MILE_M).select(
+        "lat", "lng", F.lit(True).alias("near"))
+    flagged = per_point.join(near, ["lat", "lng"], "left")
     agg = flagged.groupBy("yyyymm").agg(
-        F.count(F.lit(1)).alias("trips"), F.count(F.when(F.col("near"), 1)).alias("near_trips")
+        F.sum("n").alias("trips"), F.coalesce(F.sum(F.when(F.col("near"), F.col("n"))), F.lit(0)).alias("near_trips")
     )
     return agg.withColumn("share", F.col("near_trips") / F.col("trips"))
