@@ -173,3 +173,21 @@ def test_lake_partition_write_keeps_other_partitions(spark, tmp_path):
     K.write_partitions(df.where("yyyymm = '202402'").withColumn("v", F.lit("c")), path, "yyyymm", ["202402"])
     got = sorted(tuple(r) for r in K.parquet_scan(spark, path, "v string, yyyymm string").collect())
     assert got == [("a", "202401"), ("c", "202402")]
+
+
+def test_unparseable_value_fails_when_asked(spark, tmp_path):
+    bad = current_row(1)
+    bad[2] = "#N/A"
+    write_landing(tmp_path, "trip_archives", [
+        ("file:/landing/sys1/202401-bluebikes-tripdata.zip", {"t.csv": csv_text(CURRENT, [bad, current_row(2)])},
+         dt.datetime(2024, 2, 3))])
+    lake = tmp_path / "lake"
+    with pytest.raises(ValueError, match="bad_start_time"):
+        ingest.ingest_trips(spark, str(tmp_path), lake=str(lake), database="t_fail", start="202401", cap=1,
+                            as_of="2024-02-05", on_error="fail")
+    assert not (lake / "bluebikes").exists()
+    rows = ingest.ingest_trips(spark, str(tmp_path), lake=str(lake), database="t_drop", start="202401", cap=1,
+                               as_of="2024-02-05")
+    assert rows.count() == 1
+    rejects = spark.read.parquet(f"{lake}/bluebikes_rejects").collect()
+    assert [(r.record_no, r.reason) for r in rejects] == [(1, "bad_start_time")]

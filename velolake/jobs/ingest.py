@@ -41,13 +41,21 @@ def _database(spark: SparkSession, lake: str, database: str) -> str:
     return K.ensure_database(spark, database, f"{lake}/warehouse/{database}.db")
 
 
-def publish_trips(spark: SparkSession, archives: DataFrame, months: list[str], lake: str) -> dict[str, int]:
+ON_ERROR = ("drop", "fail")
+
+
+def publish_trips(spark: SparkSession, archives: DataFrame, months: list[str], lake: str,
+                  on_error: str = "drop") -> dict[str, int]:
     """Conform the chosen archives of ``months`` and publish lake partitions.
 
     Dropped records (malformed or unparseable) are written beside the clean rows under
-    ``<lake>/bluebikes_rejects``. The typed records are persisted for the two writes and
-    released afterwards; a lost executor recomputes its share from the archives.
+    ``<lake>/bluebikes_rejects``. With ``on_error="fail"`` a well-formed record with an
+    unparseable time or coordinate fails the run before anything is written instead;
+    a bad value never silently becomes NULL. The typed records are persisted for the
+    writes and released afterwards; a lost executor recomputes its share from the archives.
     """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
     rows = chosen_archive_rows(archives, months)
     headers, records = trip_inputs(rows)
     binding = C.trip_binding(headers)
@@ -55,6 +63,12 @@ def publish_trips(spark: SparkSession, archives: DataFrame, months: list[str], l
     A.raise_on_empty_archives(rows.select("path").join(binding.select("path"), "path", "left_anti"))
     typed = C.typed_trips(records, headers, keep_malformed=True, binding=binding).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if on_error == "fail":
+            bad = typed.where(F.col("reason").isin("bad_start_time", "bad_end_time", "bad_coordinate"))
+            first = bad.select("path", "member", "record_no", "reason").limit(10).collect()
+            if first:
+                raise ValueError("unparseable trip values: " + "; ".join(
+                    f"{r['path']}!{r['member']} record {r['record_no']}: {r['reason']}" for r in first))
         clean = typed.where(F.col("reason").isNull()).select(*TRIPS.names, "yyyymm")
         _, counts = K.lake_write_monthly(clean, lake, months)
         rejects = typed.where(F.col("reason").isNotNull()).select("path", "member", "record_no", "reason", "yyyymm")
@@ -71,10 +85,10 @@ def lake_trips(spark: SparkSession, lake: str, months: list[str]) -> DataFrame:
 
 
 def run_trip_ingest(spark: SparkSession, root: str, months: list[str], lake: str | None, database: str,
-                    replace: bool) -> tuple[DataFrame, list[K.LoadResult]]:
+                    replace: bool, on_error: str = "drop") -> tuple[DataFrame, list[K.LoadResult]]:
     lake = lake or fresh_dir(spark, "lake")
     archives = read_table(spark, root, "trip_archives")
-    counts = publish_trips(spark, archives, months, lake)
+    counts = publish_trips(spark, archives, months, lake, on_error)
     log.info("published %s", counts)
     db = _database(spark, lake, database)
     table = f"{db}.{TRIP_TABLE}"
@@ -89,19 +103,20 @@ def run_trip_ingest(spark: SparkSession, root: str, months: list[str], lake: str
 
 
 def ingest_trips(spark: SparkSession, root: str, lake: str | None = None, database: str = K.DEFAULT_DATABASE,
-                 start: str = WEEKLY_START, cap: int = WEEKLY_CAP, as_of: str = TRIP_RUN_DATE) -> DataFrame:
+                 start: str = WEEKLY_START, cap: int = WEEKLY_CAP, as_of: str = TRIP_RUN_DATE,
+                 on_error: str = "drop") -> DataFrame:
     """Weekly run: the last ``cap`` months before ``as_of``, appended to the trip table."""
     months = month_plan(start, as_of, cap)
-    rows, _ = run_trip_ingest(spark, root, months, lake, database, replace=False)
+    rows, _ = run_trip_ingest(spark, root, months, lake, database, replace=False, on_error=on_error)
     return rows
 
 
 def ingest_trips_backfill(spark: SparkSession, root: str, lake: str | None = None,
                           database: str = K.DEFAULT_DATABASE, start: str = "202201",
-                          as_of: str = TRIP_RUN_DATE) -> DataFrame:
+                          as_of: str = TRIP_RUN_DATE, on_error: str = "drop") -> DataFrame:
     """Every month since ``start``, replacing whole months, so reruns never duplicate."""
     months = month_plan(start, as_of, 0)
-    rows, _ = run_trip_ingest(spark, root, months, lake, database, replace=True)
+    rows, _ = run_trip_ingest(spark, root, months, lake, database, replace=True, on_error=on_error)
     return rows
 
 
