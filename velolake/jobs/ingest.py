@@ -22,7 +22,7 @@ from velolake.functions.months import month_plan
 from velolake.jobs.landing import chosen_archive_rows, trip_inputs
 from velolake.plans import conform as C
 from velolake.plans.specs import ROUTES, STOPS, TRIP_COLUMNS, TRIP_SCHEMA_DDL, TRIPS
-from velolake.session import fresh_dir, read_table
+from velolake.session import cut_lineage, fresh_dir, read_table
 from velolake.sinks import lake as K
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
@@ -131,19 +131,28 @@ def load_report(spark: SparkSession, root: str, lake: str | None = None, databas
 
 def ingest_gtfs(spark: SparkSession, root: str, run_date: str = FEED_RUN_DATE, lake: str | None = None,
                 database: str = K.DEFAULT_DATABASE) -> DataFrame:
-    """Weekly transit run for ``run_date``: publish a dated snapshot and append it."""
+    """Weekly transit run for ``run_date``: publish a dated snapshot and append it.
+
+    Each feed's members are parsed once (the records are persisted for the two tables);
+    feeds lacking a stops or routes member are found from the header pass and logged.
+    """
     lake = lake or fresh_dir(spark, "lake")
     feeds = read_table(spark, root, "gtfs_feeds")
     todays = feeds.where(A.file_name(F.col("path")) == F.lit(f"transit_gtfs_{run_date}.zip"))
-    A.warn_absent_members(A.zip_members_by_name(todays))
-    headers = D.member_headers(todays, D.GTFS_RULE)
-    records = D.member_records(todays, D.GTFS_RULE)
+    headers = cut_lineage(D.member_headers(todays, D.GTFS_RULE))
+    wanted = F.explode(F.array(*[F.lit(w) for w in A.GTFS_MEMBERS])).alias("wanted")
+    absent = todays.select("path", wanted).join(headers.select("path", "wanted"), ["path", "wanted"], "left_anti")
+    A.warn_absent_members(absent.withColumn("found", F.lit(False)))
+    records = D.member_records(todays, D.GTFS_RULE).persist(StorageLevel.MEMORY_AND_DISK)
     published = []
-    for spec, wanted, conform in ((STOPS, "stops.txt", C.conform_stops), (ROUTES, "routes.txt", C.conform_routes)):
-        rows = conform(records, headers)
-        path, counts = K.lake_write_snapshot(rows, lake, spec.name, [run_date])
-        if counts.get(run_date, 0):
-            published.append(path)
+    try:
+        for spec, conform in ((STOPS, C.conform_stops), (ROUTES, C.conform_routes)):
+            rows = conform(records, headers)
+            path, counts = K.lake_write_snapshot(rows, lake, spec.name, [run_date])
+            if counts.get(run_date, 0):
+                published.append(path)
+    finally:
+        records.unpersist()
     db = _database(spark, lake, database)
     results = []
     for path in published:

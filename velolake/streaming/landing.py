@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,16 +136,18 @@ def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = D.gtfs_feeds_named(batch)
-        A.warn_absent_members(A.zip_members_by_name(feeds))
         headers = cut_lineage(D.member_headers(feeds, D.GTFS_RULE))
-        records = D.member_records(feeds, D.GTFS_RULE)
+        records = D.member_records(feeds, D.GTFS_RULE).persist(StorageLevel.MEMORY_AND_DISK)
         keys = cut_lineage(A.feed_names(feeds).select("path", _folder_key(F.col("path")).alias("file_key")))
         parts = [r[0] for r in keys.select("file_key").collect()]
-        for table, (wanted, spec) in FEED_OUT.items():
-            typed = C.typed_gtfs(records, headers, spec, wanted)
-            kept = typed.where(F.col("reason").isNull()).join(F.broadcast(keys), "path")
-            cols = [*spec.names, "gtfs_snapshot_date", "file_key"]
-            write_partitions(kept.select(*cols), f"{base}/{table}", "file_key", parts)
+        try:
+            for table, (wanted, spec) in FEED_OUT.items():
+                typed = C.typed_gtfs(records, headers, spec, wanted)
+                kept = typed.where(F.col("reason").isNull()).join(F.broadcast(keys), "path")
+                cols = [*spec.names, "gtfs_snapshot_date", "file_key"]
+                write_partitions(kept.select(*cols), f"{base}/{table}", "file_key", parts)
+        finally:
+            records.unpersist()
 
     _run(files, handle, base)
     outs = []
