@@ -49,23 +49,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     small = n <= BROADCAST_MAX_ROWS
-    ranks = cut_lineage(nodes.select("station_id", F.lit(1.0 / n).alias("r")))
     has_out = cut_lineage(out_w.select(F.col("src").alias("station_id"), F.lit(True).alias("has_out")))
+    ranks = cut_lineage(nodes.join(has_out, "station_id", "left").select(
+        "station_id", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        r = F.broadcast(ranks) if small else ranks
-        dangling = ranks.join(has_out, "station_id", "left_anti").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-        contrib = links.join(r.withColumnRenamed("station_id", "src"), "src").groupBy(
+        r = ranks.select(F.col("station_id").alias("src"), "r")
+        contrib = links.join(F.broadcast(r) if small else r, "src").groupBy(
             F.col("dst").alias("station_id")
         ).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.join(contrib, "station_id", "left").select(
-            "station_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")
+        new = ranks.select("station_id", "has_out", F.col("r").alias("old")).join(contrib, "station_id", "left").select(
+            "station_id", "has_out", "old",
+            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r"),
         )
         new = cut_lineage(new)
-        delta = new.join(ranks.withColumnRenamed("r", "old"), "station_id").agg(
-            F.sum(F.abs(F.col("r") - F.col("old")))
-        ).first()[0]
-        ranks = new
+        # One aggregate gives both the convergence test and the next round's dangling mass.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("r") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0)),
+        ).first()
+        ranks = new.drop("old")
         if delta < tol:
             break
     return ranks.select("station_id", F.col("r").alias("pagerank"))
