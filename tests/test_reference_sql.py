@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_result
 from velolake.jobs import analyses, landing
-from velolake.operators.sql import reference_sql
+from velolake.reference_sql import reference_sql
 
 JOBS = {**{n: getattr(analyses, n) for n in dir(analyses) if not n.startswith("_")},
         **{n: getattr(landing, n) for n in dir(landing) if not n.startswith("_")}}
