@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.trips import distinct_trips
-from velolake.session import BROADCAST_MAX_ROWS, cut_lineage
+from velolake.session import cut_lineage, fits_broadcast
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -48,7 +48,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         return nodes.withColumn("pagerank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    small = n <= BROADCAST_MAX_ROWS
+    small = fits_broadcast(nodes)
     has_out = cut_lineage(out_w.select(F.col("src").alias("station_id"), F.lit(True).alias("has_out")))
     ranks = cut_lineage(nodes.join(has_out, "station_id", "left").select(
         "station_id", F.lit(1.0 / n).alias("r"), F.coalesce("has_out", F.lit(False)).alias("has_out")))

@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have before a join falls back to a shuffle join.
+# Largest lookup side that is broadcast; above either bound a join stays a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,14 +42,25 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, approximate bytes) of ``df`` in one aggregate; bytes are its rows as JSON text."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0))
+    rows, nbytes = df.agg(F.count(F.lit(1)), size).first()
+    return int(rows), int(nbytes)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    rows, nbytes = measure(df)
+    return rows <= max_rows and nbytes <= max_bytes
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
+    """Mark ``df`` for broadcast only when its size is proven to be small.
 
-    The count is one cheap job over a small lookup side; above the bound the join is
-    left to Spark's shuffle join and adaptive execution.
+    The check is one cheap job over a small lookup side (rows and bytes); above the
+    bounds the join is left to Spark's shuffle join and adaptive execution.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -64,7 +76,7 @@ def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tupl
     one or more joins) read it back instead of recomputing it.
     """
     kept = cut_lineage(df)
-    return kept, kept.count() <= max_rows
+    return kept, fits_broadcast(kept, max_rows)
 
 
 def small_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
