@@ -119,3 +119,13 @@ def test_streamed_cutting_equals_whole(data, bom, chunk):
     whole = list(zipcsv.iter_raw_records(data))
     assert list(zipcsv.iter_member_records(io.BytesIO(data), chunk)) == whole
     assert whole == brute.cut_records(data)
+
+
+def test_row_digest_separates_rows_like_distinct(spark):
+    from velolake.streaming.trips import row_digest
+
+    # Made-up rows: NULL placement, the text "null", and signed zero.
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("null", None, 0.0), ("a", None, -0.0), ("a", None, 0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    keys = df.select(row_digest(df, ["x", "y", "z"]).alias("k")).distinct().count()
+    assert keys == df.distinct().count() == 3

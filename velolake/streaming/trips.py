@@ -16,9 +16,27 @@ from velolake.plans.specs import TRIP_COLUMNS
 from velolake.streaming.common import drain, state_dir, stream_table, upsert_by_partition, use_rocksdb_state
 
 
+def row_digest(df: DataFrame, columns: list[str]):
+    """A 256-bit digest of a whole row; NULLs are distinguished from every value.
+
+    The JSON form names every non-NULL field, so rows that differ in any column (or in
+    which columns are NULL) get different text; SHA-256 over it makes collisions
+    negligible at any table size. Floating-point ``-0.0`` is folded into ``0.0`` first,
+    as Spark's own grouping does.
+    """
+    kinds = dict(df.dtypes)
+    fields = [(F.col(c) + F.lit(0.0)).alias(c) if kinds[c] in ("double", "float") else F.col(c) for c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def unique_trips(trips: DataFrame) -> DataFrame:
-    """Streaming de-duplication over the 14 trip columns."""
-    return trips.select(*TRIP_COLUMNS).dropDuplicates(TRIP_COLUMNS)
+    """Streaming de-duplication over the 14 trip columns.
+
+    The state keeps only a 32-byte digest per distinct row, not the row itself.
+    """
+    rows = trips.select(*TRIP_COLUMNS)
+    keyed = rows.withColumn("row_key", row_digest(rows, TRIP_COLUMNS))
+    return keyed.dropDuplicates(["row_key"]).drop("row_key")
 
 
 def monthly_counts_stream(spark: SparkSession, root: str, location: str | None = None,
