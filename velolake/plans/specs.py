@@ -27,45 +27,28 @@ class FeedSpec:
     def names(self) -> list[str]:
         return [t.name for t in self.targets]
 
-    def alias_rows(self) -> list[tuple[str, str, int]]:
-        return [(t.name, a, i) for t in self.targets for i, a in enumerate(t.aliases)]
 
-
-def _station(side: str) -> list[Target]:
-    # Header aliases of a trip end: the same words for `start` and `end`.
-    return [
-        Target(f"{side}_station_id", "string",
-               (f"{side}_station_id", f"{side}_station_number", f"{side}_station_code", f"{side}_station_id_id")),
-        Target(f"{side}_station_name", "string", (f"{side}_station_name", f"{side}_station")),
-    ]
-
-
-def _coords(side: str) -> list[Target]:
-    return [
-        Target(f"{side}_lat", "double", (f"{side}_lat", f"{side}_latitude", f"{side}_station_latitude")),
-        Target(f"{side}_lng", "double", (f"{side}_lng", f"{side}_longitude", f"{side}_station_longitude")),
-    ]
-
-
-# The 13 data columns of the trip table, in table order, with their header aliases in
-# priority order (first present wins). The trip table adds `yyyymm` from the archive name.
-TRIPS = FeedSpec(
-    "bluebikes_trips",
-    tuple(
-        [
-            Target("ride_id", "string", ("ride_id", "trip_id")),
-            Target("rideable_type", "string", ("rideable_type", "bike_type")),
-            Target("start_time", "timestamp_ntz", ("started_at", "start_time", "starttime")),
-            Target("end_time", "timestamp_ntz", ("ended_at", "end_time", "stoptime", "stop_time")),
-        ]
-        + _station("start")
-        + _station("end")
-        + _coords("start")
-        + _coords("end")
-        + [Target("member_type", "string", ("member_casual", "usertype", "member_type"))]
-    ),
-    all_required=False,
-)
+# The 13 data columns of the trip table, in table order, with their type and the
+# normalised header names that may feed them, in priority order (first present wins).
+# The trip table adds `yyyymm`, the month in the archive's name.
+TRIP_ALIASES = [
+    ("ride_id", "string", ("ride_id", "trip_id")),
+    ("rideable_type", "string", ("rideable_type", "bike_type")),
+    ("start_time", "timestamp_ntz", ("started_at", "start_time", "starttime")),
+    ("end_time", "timestamp_ntz", ("ended_at", "end_time", "stoptime", "stop_time")),
+    ("start_station_id", "string",
+     ("start_station_id", "start_station_number", "start_station_code", "start_station_id_id")),
+    ("start_station_name", "string", ("start_station_name", "start_station")),
+    ("end_station_id", "string", ("end_station_id", "end_station_number", "end_station_code", "end_station_id_id")),
+    ("end_station_name", "string", ("end_station_name", "end_station")),
+    ("start_lat", "double", ("start_lat", "start_latitude", "start_station_latitude")),
+    ("start_lng", "double", ("start_lng", "start_longitude", "start_station_longitude")),
+    ("end_lat", "double", ("end_lat", "end_latitude", "end_station_latitude")),
+    ("end_lng", "double", ("end_lng", "end_longitude", "end_station_longitude")),
+    ("member_type", "string", ("member_casual", "usertype", "member_type")),
+]
+
+TRIPS = FeedSpec("bluebikes_trips", tuple(Target(n, t, a) for n, t, a in TRIP_ALIASES), all_required=False)
 
 # GTFS stops and routes: bound by their own (normalised) header names, all required.
 STOPS = FeedSpec(
