@@ -11,6 +11,7 @@ EARTH_RADIUS_M = 6371008.8
 
 
 def haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float) -> Column:
+    """Great-circle distance between two points given in degrees, in the unit of ``radius``."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)

@@ -16,6 +16,7 @@ INTEGER_SHAPE = r"^[+-]?\d+$"
 
 
 def empty_to_null(c: Column) -> Column:
+    """An empty field is NULL; any other text is kept verbatim."""
     return F.when(c != "", c)
 
 

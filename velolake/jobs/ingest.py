@@ -86,6 +86,7 @@ def lake_trips(spark: SparkSession, lake: str, months: list[str]) -> DataFrame:
 
 def run_trip_ingest(spark: SparkSession, root: str, months: list[str], lake: str | None, database: str,
                     replace: bool, on_error: str = "drop") -> tuple[DataFrame, list[K.LoadResult]]:
+    """Publish the planned months to the lake, load them into the trip table, return the rows and loads."""
     lake = lake or fresh_dir(spark, "lake")
     archives = read_table(spark, root, "trip_archives")
     counts = publish_trips(spark, archives, months, lake, on_error)

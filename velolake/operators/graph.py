@@ -20,6 +20,7 @@ MAX_ROUNDS = 1000
 
 
 def station_nodes(trips: DataFrame) -> DataFrame:
+    """Every station id that appears as a start or an end."""
     ends = trips.select(F.explode(F.array("start_station_id", "end_station_id")).alias("station_id"))
     return ends.where(F.col("station_id").isNotNull()).distinct()
 
@@ -102,11 +103,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
 
 def station_flow_pagerank(trips: DataFrame) -> DataFrame:
+    """PageRank over the weighted start-to-end graph of the distinct trips."""
     d = distinct_trips(trips)
     return pagerank(station_nodes(d), flow_edges(d))
 
 
 def station_components(trips: DataFrame) -> DataFrame:
+    """Connected components of the undirected trip network, named by their smallest id."""
     pairs = trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()).select(
         F.col("start_station_id").alias("a"), F.col("end_station_id").alias("b")
     ).distinct()

@@ -135,6 +135,7 @@ def rider_class_imputation(trips: DataFrame) -> DataFrame:
 
 
 def holdout_split(rows: DataFrame, share: float, seed: int) -> Column:
+    """A reproducible held-out flag from a hash of the whole row."""
     h = F.xxhash64(*[F.col(c) for c in TRIP_COLUMNS], F.lit(seed))
     return F.pmod(h, F.lit(1000)) < F.lit(int(share * 1000))
 

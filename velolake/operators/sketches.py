@@ -27,6 +27,7 @@ SAMPLE_BUCKETS = 1 << 30
 
 
 def approx_distinct_stations_month(trips: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct start stations and ride ids per month; copies never change an estimate."""
     return trips.groupBy("yyyymm").agg(
         F.approx_count_distinct("start_station_id", rsd).alias("stations_estimate"),
         F.approx_count_distinct("ride_id", rsd).alias("rides_estimate"),
@@ -34,6 +35,7 @@ def approx_distinct_stations_month(trips: DataFrame, rsd: float = DISTINCT_RSD)
 
 
 def approx_duration_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact trip counts and estimated p50, p90 and p99 durations per month and rider class."""
     d = valid_durations(trips)
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], accuracy)
     agg = d.groupBy("yyyymm", "rider_class").agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))

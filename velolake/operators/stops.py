@@ -95,10 +95,12 @@ def snapshot_diff(history: DataFrame, key: str, attrs: list[str], changes: dict[
 
 
 def stop_snapshot_diff(stops: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Stops added, removed, renamed, moved, retyped or re-parented, per newer snapshot."""
     return snapshot_diff(stops, "stop_id", STOP_ATTRS, STOP_CHANGES, scope)
 
 
 def route_snapshot_diff(routes: DataFrame) -> DataFrame:
+    """Routes added, removed, renamed, retyped or reassigned, per newer snapshot."""
     return snapshot_diff(routes, "route_id", ROUTE_ATTRS, ROUTE_CHANGES)
 
 
@@ -138,12 +140,14 @@ def stop_scd2(stops: DataFrame) -> DataFrame:
 
 
 def orphan_parent_stations(stops: DataFrame) -> DataFrame:
+    """Distinct (snapshot, stop, parent) whose parent is no stop of that snapshot."""
     refs = stops.where(F.col("parent_station").isNotNull()).select(DATE, "stop_id", "parent_station").distinct()
     ids = stops.select(DATE, F.col("stop_id").alias("parent_station")).distinct()
     return refs.join(ids, [DATE, "parent_station"], "left_anti").select(DATE, "stop_id", "parent_station")
 
 
 def stop_counts_by_type(stops: DataFrame) -> DataFrame:
+    """Distinct stops, and those with coordinates, per snapshot and location type."""
     has_coords = F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()
     return stops.groupBy(DATE, "location_type").agg(
         F.countDistinct("stop_id").alias("stops"),
@@ -152,10 +156,12 @@ def stop_counts_by_type(stops: DataFrame) -> DataFrame:
 
 
 def route_counts_by_type(routes: DataFrame) -> DataFrame:
+    """Distinct routes per snapshot, agency and route type (NULL a group)."""
     return routes.groupBy(DATE, "agency_id", "route_type").agg(F.countDistinct("route_id").alias("routes"))
 
 
 def duplicate_snapshot_loads(stops: DataFrame, routes: DataFrame) -> DataFrame:
+    """Snapshot days of either table with more rows than distinct ids."""
     def loads(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.groupBy(DATE).agg(
             F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("distinct_ids")

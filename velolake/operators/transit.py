@@ -29,6 +29,7 @@ def current_boardable_stops(stops: DataFrame) -> DataFrame:
 
 
 def station_nearest_stop(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each located bike station's nearest current boardable stop, its distance and a 400 m flag."""
     stations = station_dimension_latest(trips).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     points = stations.select(F.col("station_id").alias("pid"), "lat", "lng")
     near = nearest_points(points, current_boardable_stops(stops))

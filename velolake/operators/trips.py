@@ -23,6 +23,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
+    """The distinct rows of the trip table over its 14 columns (NULLs equal)."""
     return trips.select(*TRIP_COLUMNS).distinct()
 
 
@@ -37,6 +38,7 @@ def with_rider_class(trips: DataFrame) -> DataFrame:
 
 
 def monthly_ride_counts(trips: DataFrame) -> DataFrame:
+    """Distinct rides per month and rider class (NULL class a group)."""
     return (
         with_rider_class(distinct_trips(trips))
         .groupBy("yyyymm", "rider_class")
@@ -45,6 +47,7 @@ def monthly_ride_counts(trips: DataFrame) -> DataFrame:
 
 
 def daily_ride_counts(trips: DataFrame) -> DataFrame:
+    """Distinct rides and riding hours per calendar day of start."""
     d = distinct_trips(trips).where(F.col("start_time").isNotNull())
     secs = duration_seconds(F.col("start_time"), F.col("end_time"))
     valid = F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))
@@ -55,6 +58,7 @@ def daily_ride_counts(trips: DataFrame) -> DataFrame:
 
 
 def hourly_demand_profile(trips: DataFrame) -> DataFrame:
+    """Distinct rides per rider class, ISO weekday (1 Monday) and hour of start."""
     d = with_rider_class(distinct_trips(trips)).where(F.col("start_time").isNotNull())
     return d.groupBy(
         "rider_class",
@@ -64,6 +68,7 @@ def hourly_demand_profile(trips: DataFrame) -> DataFrame:
 
 
 def station_daily_flow(trips: DataFrame) -> DataFrame:
+    """Departures (by start day) and arrivals (by end day) per station, with net flow."""
     d = distinct_trips(trips)
     events = d.select(
         F.explode(
@@ -85,6 +90,7 @@ def station_daily_flow(trips: DataFrame) -> DataFrame:
 
 
 def od_pair_counts(trips: DataFrame) -> DataFrame:
+    """Distinct trips per month and station pair with the exact median duration in minutes."""
     keys = ["yyyymm", "start_station_id", "end_station_id"]
     d = distinct_trips(trips).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
     counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
@@ -94,6 +100,7 @@ def od_pair_counts(trips: DataFrame) -> DataFrame:
 
 
 def top_stations_per_month(trips: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` start stations of every month by departures, ties to the smaller id."""
     deps = (
         distinct_trips(trips)
         .where(F.col("start_station_id").isNotNull())
@@ -117,6 +124,7 @@ def valid_durations(trips: DataFrame) -> DataFrame:
 
 
 def trip_duration_stats(trips: DataFrame) -> DataFrame:
+    """Count, mean, extremes and exact median of durations per month and rider class."""
     keys = ["yyyymm", "rider_class"]
     d = valid_durations(trips)
     stats = d.groupBy(*keys).agg(
@@ -133,6 +141,7 @@ def trip_duration_stats(trips: DataFrame) -> DataFrame:
 
 
 def rideable_type_share(trips: DataFrame) -> DataFrame:
+    """Rides per month and bike type with their share of the month's typed rides."""
     d = distinct_trips(trips).where(F.col("rideable_type").isNotNull())
     counts = d.groupBy("yyyymm", "rideable_type").agg(F.count(F.lit(1)).alias("rides"))
     month_total = F.sum("rides").over(Window.partitionBy("yyyymm"))
@@ -140,6 +149,7 @@ def rideable_type_share(trips: DataFrame) -> DataFrame:
 
 
 def round_trip_share(trips: DataFrame) -> DataFrame:
+    """Trips and round trips (same start and end station) per month and rider class."""
     d = with_rider_class(distinct_trips(trips)).where(
         F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     )
@@ -151,6 +161,7 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
 
 
 def trip_distance_stats(trips: DataFrame) -> DataFrame:
+    """Haversine distance statistics per month and bike type over fully located trips."""
     coords = ["start_lat", "start_lng", "end_lat", "end_lng"]
     d = distinct_trips(trips).where(" AND ".join(f"{c} IS NOT NULL" for c in coords))
     km = haversine(F.col("start_lat"), F.col("start_lng"), F.col("end_lat"), F.col("end_lng"), EARTH_RADIUS_KM)
@@ -169,6 +180,7 @@ def copies_per_row(trips: DataFrame) -> DataFrame:
 
 
 def duplicate_load_audit(trips: DataFrame) -> DataFrame:
+    """Rows, distinct rows and the most copies of one row, per month."""
     return copies_per_row(trips).groupBy("yyyymm").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -192,6 +204,7 @@ def trips_one_per_ride_id(trips: DataFrame) -> DataFrame:
 
 
 def ride_id_conflicts(trips: DataFrame) -> DataFrame:
+    """Ride ids whose distinct rows differ, with the number of versions and months."""
     d = distinct_trips(trips).where(F.col("ride_id").isNotNull())
     return (
         d.groupBy("ride_id")
@@ -237,6 +250,7 @@ def implausible_trips(trips: DataFrame) -> DataFrame:
 
 
 def null_profile(trips: DataFrame) -> DataFrame:
+    """Rows and NULLs per month and column (empty text is not NULL)."""
     cols = TRIPS.names
     agg = trips.groupBy("yyyymm").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in cols]
@@ -245,6 +259,7 @@ def null_profile(trips: DataFrame) -> DataFrame:
 
 
 def rider_class_harmonize(trips: DataFrame) -> DataFrame:
+    """Every row of the trip table with its rider class."""
     return with_rider_class(trips.select(*TRIP_COLUMNS))
 
 
@@ -271,6 +286,7 @@ def _monthly_names(mentions: DataFrame) -> DataFrame:
 
 
 def station_name_periods(mentions: DataFrame) -> DataFrame:
+    """Maximal runs of months in which a station carried one (most frequent) name."""
     monthly = _monthly_names(mentions)
     w = Window.partitionBy("station_id").orderBy("yyyymm")
     changed = F.coalesce(F.lag("station_name").over(w) != F.col("station_name"), F.lit(True))
@@ -286,10 +302,12 @@ def station_name_periods(mentions: DataFrame) -> DataFrame:
 
 
 def station_name_history(trips: DataFrame) -> DataFrame:
+    """Name periods of every station id, from both ends of the distinct trips."""
     return station_name_periods(station_mentions(trips))
 
 
 def station_dimension_latest(trips: DataFrame) -> DataFrame:
+    """One row per station: current name, usual position, first and last month, volume."""
     mentions = station_mentions(trips)
     current = station_name_periods(mentions).where("is_current").select("station_id", "station_name")
     pairs = (

@@ -21,6 +21,7 @@ from velolake.sources.archives import FEED_NAME, TRIP_ARCHIVE_NAME, file_name
 
 
 def normalized_header(header: Column) -> Column:
+    """The header's names, each normalised."""
     return F.transform(header, normalize_name)
 
 
@@ -35,6 +36,7 @@ def alias_position(norm: Column, aliases: tuple[str, ...]) -> Column:
 
 
 def alias_name(norm: Column, aliases: tuple[str, ...]) -> Column:
+    """The first alias present in a normalised header, in alias order, else NULL."""
     expr = F.lit(None).cast("string")
     for a in reversed(aliases):
         expr = F.when(F.array_contains(norm, a), F.lit(a)).otherwise(expr)
@@ -55,6 +57,7 @@ def unbound_required(bound: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def raise_on_unbound(bound: DataFrame, spec: FeedSpec) -> None:
+    """Fail, naming the members, when a strict spec's column is missing."""
     if not spec.all_required:
         return
     rows = unbound_required(bound, spec).orderBy("path", "member").limit(100).collect()
@@ -122,6 +125,7 @@ def trip_reason(floor: str = END_TIME_FLOOR) -> Column:
 
 
 def trip_bound(headers: DataFrame) -> DataFrame:
+    """Trip bindings per member, with the month taken from the archive's name."""
     month = F.regexp_extract(file_name(F.col("path")), TRIP_ARCHIVE_NAME, 1)
     return bind_headers(headers, TRIPS).withColumn("yyyymm", month)
 
@@ -151,6 +155,7 @@ def conform_trips(records: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def trip_rejects(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Well-formed trip records dropped by the type and end-time rules, with the first reason."""
     return typed_trips(records, headers).where(F.col("reason").isNotNull()).select(
         "path", "member", "record_no", "reason"
     )
@@ -161,6 +166,7 @@ def _snapshot_date() -> Column:
 
 
 def gtfs_reason(spec: FeedSpec) -> Column:
+    """First typed column of a feed spec whose non-empty value does not parse, else NULL."""
     expr = F.lit(None).cast("string")
     for t in reversed([t for t in spec.targets if t.type_name != "string"]):
         expr = F.when(_bad(t.name), F.lit(f"bad_{t.name}")).otherwise(expr)
@@ -168,6 +174,7 @@ def gtfs_reason(spec: FeedSpec) -> Column:
 
 
 def typed_gtfs(records: DataFrame, headers: DataFrame, spec: FeedSpec, wanted: str) -> DataFrame:
+    """Typed records of one feed member kind, dated by the feed's name, with ``reason``."""
     bound = bind_headers(headers.where(F.col("wanted") == wanted), spec)
     raise_on_unbound(bound, spec)
     recs = records.where(F.col("wanted") == wanted)
@@ -176,11 +183,13 @@ def typed_gtfs(records: DataFrame, headers: DataFrame, spec: FeedSpec, wanted: s
 
 
 def conform_stops(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Kept stops records in the stop table's columns, dated."""
     typed = typed_gtfs(records, headers, STOPS, "stops.txt")
     return typed.where(F.col("reason").isNull()).select(*STOPS.names, "gtfs_snapshot_date")
 
 
 def conform_routes(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Kept routes records in the route table's columns, dated."""
     typed = typed_gtfs(records, headers, ROUTES, "routes.txt")
     return typed.where(F.col("reason").isNull()).select(*ROUTES.names, "gtfs_snapshot_date")
 

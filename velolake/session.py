@@ -18,6 +18,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A Parquet table of a folder of tables."""
     return spark.read.parquet(table_path(root, name))
 
 
@@ -50,6 +51,7 @@ def measure(df: DataFrame) -> tuple[int, int]:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` is within both broadcast bounds."""
     rows, nbytes = measure(df)
     return rows <= max_rows and nbytes <= max_bytes
 

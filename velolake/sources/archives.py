@@ -35,6 +35,7 @@ RECORD_DDL = (
 
 
 def file_name(path: Column) -> Column:
+    """The part of a path after its last ``/``."""
     return F.substring_index(path, "/", -1)
 
 
@@ -77,6 +78,7 @@ def archive_resolve(archives: DataFrame) -> DataFrame:
 
 
 def system_folders(archives: DataFrame, with_slash: bool) -> DataFrame:
+    """Distinct folders of the landed files, with or without the trailing ``/``."""
     path = F.col("path")
     folder = folder_with_slash(path) if with_slash else folder_of(path)
     return archives.select(folder.alias("folder")).distinct()
@@ -151,6 +153,7 @@ def archives_without_data(members: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def raise_on_empty_archives(empty: DataFrame) -> None:
+    """Fail before writing, naming archives that hold no CSV data member."""
     rows = empty.orderBy("path").limit(1000).collect()
     if rows:
         raise ValueError("archive(s) without a CSV member: " + ", ".join(r["path"] for r in rows))

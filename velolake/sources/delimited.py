@@ -53,6 +53,7 @@ def landed_headers(trip_archives: DataFrame, gtfs_feeds: DataFrame) -> DataFrame
 
 
 def landed_records(trip_archives: DataFrame, gtfs_feeds: DataFrame) -> DataFrame:
+    """Records of the trip data members and of the stops and routes members of feeds."""
     return member_records(trip_archives_named(trip_archives), TRIP_RULE).unionByName(
         member_records(gtfs_feeds, GTFS_RULE)
     )
@@ -83,6 +84,7 @@ def normalize_columns(headers: DataFrame) -> DataFrame:
 
 
 def csv_detect_delimiter(headers: DataFrame) -> DataFrame:
+    """Each member's delimiter, detected from its header line."""
     return headers.select("path", "member", "delimiter")
 
 

@@ -72,6 +72,7 @@ RECORD_SCHEMA = pa.schema(
 
 
 def base_name(member: str) -> str:
+    """The member's name after its last ``/``."""
     return member.rsplit("/", 1)[-1]
 
 
@@ -102,6 +103,7 @@ class MemberRule:
 
 
 def open_zip(content: bytes) -> zipfile.ZipFile | None:
+    """The archive, or None when the bytes are not a ZIP."""
     try:
         return zipfile.ZipFile(io.BytesIO(content))
     except (zipfile.BadZipFile, OSError, ValueError):
@@ -109,11 +111,13 @@ def open_zip(content: bytes) -> zipfile.ZipFile | None:
 
 
 def detect_delimiter(header_line: str) -> str:
+    """The most frequent of comma, semicolon, pipe and tab; ties in that order."""
     counts = [header_line.count(d) for d in DELIMITERS]
     return DELIMITERS[counts.index(max(counts))]
 
 
 def split_fields(text: str, delimiter: str) -> list[str]:
+    """Fields of one record, split at the delimiter outside double quotes; a doubled quote is a literal quote."""
     if text == "":
         return [""]
     try:
@@ -272,6 +276,7 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_headers(rule: MemberRule):
+    """An Arrow batch function yielding the header of every picked member."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = _Buffer(HEADER_SCHEMA)
         for path, content in _archives(batches):

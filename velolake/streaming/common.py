@@ -47,6 +47,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1)
 
 
 def state_dir(spark: SparkSession, label: str, location: str | None) -> str:
+    """The given folder, or a fresh one below the checkpoint folder."""
     return location or fresh_dir(spark, label)
 
 
