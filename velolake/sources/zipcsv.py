@@ -154,12 +154,15 @@ def _lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
             held = line
     if start:
         tail = start
-    if tail:
+    if tail in (b"", b"\r"):
+        # The stream ended with LF (then the held line is the last one) or with a lone
+        # CR line (itself the final empty line).
+        if held is not None and (tail == b"\r" or held not in (b"", b"\r")):
+            yield held
+    else:
         if held is not None:
             yield held
         yield tail
-    elif held is not None and held not in (b"", b"\r"):
-        yield held
 
 
 def _records(lines: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
