@@ -4,6 +4,8 @@ import datetime as dt
 import logging
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.fixtures import csv_text, write_landing
@@ -191,3 +193,20 @@ def test_unparseable_value_fails_when_asked(spark, tmp_path):
     assert rows.count() == 1
     rejects = spark.read.parquet(f"{lake}/bluebikes_rejects").collect()
     assert [(r.record_no, r.reason) for r in rejects] == [(1, "bad_start_time")]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=0, max_value=6), st.permutations(list(range(len(CURRENT)))))
+def test_member_split_and_column_order_do_not_change_rows(spark, tmp_path_factory, cut, order):
+    rows = [current_row(i) for i in range(6)]
+    one = {"all.csv": csv_text(CURRENT, rows)}
+    header = [CURRENT[i] for i in order]
+    two = {"p1.csv": csv_text(header, [[r[i] for i in order] for r in rows[:cut]]),
+           "p2/p2.csv": csv_text(CURRENT, rows[cut:])}
+    results = []
+    for members in (one, two):
+        folder = tmp_path_factory.mktemp("split")
+        write_landing(folder, "trip_archives",
+                      [("file:/landing/s/202401-bluebikes-tripdata.zip", members, dt.datetime(2024, 2, 1))])
+        results.append(sorted(tuple(r) for r in landing.conform_trips(spark, str(folder)).drop("member").collect()))
+    assert results[0] == results[1]
