@@ -128,10 +128,10 @@ def split_fields(text: str, delimiter: str) -> list[str]:
     return row if row is not None else [""]
 
 
-def _lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """Lines of a byte stream split at LF, BOM removed, like ``data.split(b"\\n")``.
+def _line_lists(chunks: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Lists of lines of a byte stream split at LF, BOM removed, like ``data.split(b"\\n")``.
 
-    The piece after the last LF is yielded only when it is not empty, and a final empty
+    The piece after the last LF is kept only when it is not empty, and a final empty
     line (LF LF or CRLF CRLF at the end) is dropped, so it never becomes a record. Only
     one chunk and one held-back line are in memory at a time.
     """
@@ -148,47 +148,72 @@ def _lines(chunks: Iterator[bytes]) -> Iterator[bytes]:
             start = None
         parts = (tail + chunk).split(b"\n")
         tail = parts.pop()
-        for line in parts:
-            if held is not None:
-                yield held
-            held = line
+        if parts:
+            out = parts[:-1] if held is None else [held, *parts[:-1]]
+            held = parts[-1]
+            if out:
+                yield out
     if start:
         tail = start
     if tail in (b"", b"\r"):
         # The stream ended with LF (then the held line is the last one) or with a lone
         # CR line (itself the final empty line).
         if held is not None and (tail == b"\r" or held not in (b"", b"\r")):
-            yield held
+            yield [held]
     else:
-        if held is not None:
-            yield held
-        yield tail
+        yield [tail] if held is None else [held, tail]
 
 
-def _records(lines: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
+def _strip_cr(line: bytes) -> bytes:
+    return line[:-1] if line.endswith(b"\r") else line
+
+
+def _record_lists(line_lists: Iterator[list[bytes]]) -> Iterator[list[tuple[bytes, bool]]]:
+    """Records of each list of lines: a line is a record unless a quote stays open.
+
+    Lists without any double quote (the common case) are taken whole; otherwise lines
+    are joined while the count of quotes is odd.
+    """
     pending: list[bytes] = []
     quotes = 0
-    for line in lines:
-        pending.append(line)
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            rec = b"\n".join(pending) if len(pending) > 1 else pending[0]
-            yield (rec[:-1] if rec.endswith(b"\r") else rec), True
-            pending = []
-            quotes = 0
+    for lines in line_lists:
+        if not pending and b'"' not in b"".join(lines):
+            yield [(line[:-1] if line.endswith(b"\r") else line, True) for line in lines]
+            continue
+        out = []
+        for line in lines:
+            q = line.count(b'"')
+            if not pending and not q & 1:
+                out.append((line[:-1] if line.endswith(b"\r") else line, True))
+                continue
+            pending.append(line)
+            quotes += q
+            if quotes % 2 == 0:
+                rec = b"\n".join(pending) if len(pending) > 1 else pending[0]
+                out.append((_strip_cr(rec), True))
+                pending = []
+                quotes = 0
+        if out:
+            yield out
     if pending:
-        rec = b"\n".join(pending)
-        yield (rec[:-1] if rec.endswith(b"\r") else rec), False
+        yield [(_strip_cr(b"\n".join(pending)), False)]
 
 
 def iter_raw_records(data: bytes) -> Iterator[tuple[bytes, bool]]:
     """Yield (record bytes without its line break, quotes balanced)."""
-    return _records(_lines(iter([data])))
+    for records in _record_lists(_line_lists(iter([data]))):
+        yield from records
+
+
+def member_record_lists(fh, chunk_size: int = READ_CHUNK) -> Iterator[list[tuple[bytes, bool]]]:
+    """Records of an open member in lists, read in chunks of ``chunk_size`` bytes."""
+    return _record_lists(_line_lists(iter(lambda: fh.read(chunk_size), b"")))
 
 
 def iter_member_records(fh, chunk_size: int = READ_CHUNK) -> Iterator[tuple[bytes, bool]]:
     """Records of an open member, read in chunks of ``chunk_size`` bytes."""
-    return _records(_lines(iter(lambda: fh.read(chunk_size), b"")))
+    for records in member_record_lists(fh, chunk_size):
+        yield from records
 
 
 def read_header(zf: zipfile.ZipFile, member: str) -> bytes:
@@ -244,6 +269,12 @@ class _Buffer:
             self.cols[f.name].append(v)
         self.n += 1
 
+    def extend(self, n: int, **columns) -> None:
+        """Append ``n`` rows given column-wise (each value a sequence of ``n`` items)."""
+        for name, values in columns.items():
+            self.cols[name].extend(values)
+        self.n += n
+
     def full(self) -> bool:
         return self.n >= BATCH_ROWS
 
@@ -308,13 +339,20 @@ def split_all(texts: list[str], delimiter: str) -> list[list[str]]:
     return [r if r else [""] for r in rows]
 
 
-def _slices(it: Iterator, n: int) -> Iterator[list]:
-    batch = []
-    for x in it:
-        batch.append(x)
-        if len(batch) >= n:
-            yield batch
-            batch = []
+def _rest(first: list, more: Iterator[list]) -> Iterator[list]:
+    if first:
+        yield first
+    yield from more
+
+
+def _slices(lists: Iterator[list], n: int) -> Iterator[list]:
+    """Re-cut a stream of lists into lists of about ``n`` items."""
+    batch: list = []
+    for items in lists:
+        batch.extend(items)
+        while len(batch) >= n:
+            yield batch[:n]
+            batch = batch[n:]
     if batch:
         yield batch
 
@@ -334,24 +372,36 @@ def read_records(rule: MemberRule):
                 continue
             for member, wanted in rule.pick(zf):
                 with zf.open(member) as fh:
-                    records = iter_member_records(fh)
-                    first = next(records, None)
-                    if first is None:
+                    lists = member_record_lists(fh)
+                    first_list = next(lists, None)
+                    if not first_list:
                         continue
-                    head_text, _ = _decode(first[0])
+                    head_text, _ = _decode(first_list[0][0])
                     delim = detect_delimiter(head_text.split("\n", 1)[0].rstrip("\r"))
                     expected = len(split_fields(head_text, delim))
                     no = 0
-                    for raw in _slices(records, SPLIT_BATCH):
+                    for raw in _slices(_rest(first_list[1:], lists), SPLIT_BATCH):
+                        k = len(raw)
                         decoded = [_decode(r) for r, _ in raw]
                         split = split_all([t for t, _ in decoded], delim)
-                        for (_, balanced), (text, valid), fields in zip(raw, decoded, split):
-                            no += 1
-                            bad = (not valid) or (not balanced) or len(fields) != expected
-                            out.add(path, member, wanted, no, None if bad else fields, len(fields),
-                                    expected, bad, text if bad else None)
-                            if out.full():
-                                yield out.flush()
+                        counts = [len(f) for f in split]
+                        bad = [(not ok) or (not balanced) or c != expected
+                               for (_, balanced), (_, ok), c in zip(raw, decoded, counts)]
+                        out.extend(
+                            k,
+                            path=[path] * k,
+                            member=[member] * k,
+                            wanted=[wanted] * k,
+                            record_no=range(no + 1, no + k + 1),
+                            fields=[None if b else f for b, f in zip(bad, split)],
+                            n_fields=counts,
+                            expected=[expected] * k,
+                            malformed=bad,
+                            record=[t if b else None for b, (t, _) in zip(bad, decoded)],
+                        )
+                        no += k
+                        if out.full():
+                            yield out.flush()
         if out.n:
             yield out.flush()
 
