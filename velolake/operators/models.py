@@ -84,9 +84,9 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 def fit_rider_model(labeled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(log prior per class, log likelihood per feature value and class)."""
-    priors = labeled.groupBy("rider_class").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    priors = cut_lineage(priors.select("rider_class", "n", F.log(F.col("n") / total).alias("log_prior")))
+    counts_per_class = cut_lineage(labeled.groupBy("rider_class").agg(F.count(F.lit(1)).alias("n")))
+    total = counts_per_class.agg(F.sum("n")).first()[0] or 0
+    priors = counts_per_class.select("rider_class", "n", F.log(F.col("n") / F.lit(max(total, 1))).alias("log_prior"))
     counts = labeled.select("rider_class", F.explode("features").alias("f")).groupBy("f", "rider_class").agg(
         F.count(F.lit(1)).alias("k")
     )
@@ -134,7 +134,7 @@ def rider_class_imputation(trips: DataFrame) -> DataFrame:
     return predict_rider_class(todo, priors, lik).select(*TRIP_COLUMNS, "predicted_class", "confidence")
 
 
-def holdout_split(rows: DataFrame, share: float, seed: int) -> Column:
+def holdout_split(share: float, seed: int) -> Column:
     """A reproducible held-out flag from a hash of the whole row."""
     h = F.xxhash64(*[F.col(c) for c in TRIP_COLUMNS], F.lit(seed))
     return F.pmod(h, F.lit(1000)) < F.lit(int(share * 1000))
@@ -143,7 +143,7 @@ def holdout_split(rows: DataFrame, share: float, seed: int) -> Column:
 def rider_class_holdout_accuracy(trips: DataFrame, share: float = 0.2, seed: int = 7) -> DataFrame:
     """Accuracy of the rider-class model on a held-out share of the labelled trips."""
     d = trip_features(with_rider_class(distinct_trips(trips))).where(F.col("rider_class").isNotNull())
-    test = holdout_split(d, share, seed)
+    test = holdout_split(share, seed)
     priors, lik = fit_rider_model(d.where(~test))
     scored = predict_rider_class(d.where(test), priors, lik)
     base = priors.orderBy(F.desc("n")).select("rider_class").first()[0]
