@@ -106,7 +106,17 @@ def typed_records(records: DataFrame, bound: DataFrame, spec: FeedSpec, lineage:
     staged = joined.select("path", "member", "record_no", "malformed", *lineage, *raws)
     for t in spec.targets:
         typed.append(parse_as(F.col(f"raw_{t.name}"), t.type_name).alias(t.name))
-    return staged.select("*", *typed)
+    return parsed_once(staged.select("*", *typed))
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-element generator so their values are computed once.
+
+    Catalyst would otherwise copy the parsing expressions into every predicate that
+    uses them (including the broadcast join's condition), evaluating each regex and
+    cast two or three times per record; predicates on a generator's output stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def _bad(t: str) -> Column:
