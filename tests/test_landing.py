@@ -122,3 +122,74 @@ def test_trip_quarantine_summary(spark, folder, trips_brute):
     want = pd.DataFrame([(m, r, n, len(p)) for (m, r), (n, p) in groups.items()],
                         columns=["yyyymm", "reason", "records", "archives"])
     assert_same_rows(landing.trip_quarantine_summary(spark, folder).toPandas(), want)
+
+
+def _backfill_brute(folder):
+    chosen = {v[0] for (f, m), v in brute.resolve(folder).items() if "202201" <= m <= "202412"}
+    kept, _, _ = brute.trip_rows(folder, chosen)
+    return kept
+
+
+def _row_key(r):
+    return tuple(r[c] for c in TRIP_COLUMNS)
+
+
+def test_archive_duplicate_records(spark, folder):
+    per_archive = {}
+    for r in _backfill_brute(folder):
+        per_archive.setdefault(r["path"], []).append((r["member"], _row_key(r)))
+    want = []
+    for path, rows in per_archive.items():
+        members_of_row = {}
+        for member, key in rows:
+            members_of_row.setdefault(key, set()).add(member)
+        want.append((path, len(rows), len(members_of_row), sum(1 for m in members_of_row.values() if len(m) >= 2)))
+    got = landing.archive_duplicate_records(spark, folder).toPandas()
+    assert_same_rows(got, pd.DataFrame(want, columns=["path", "rows", "distinct_rows", "cross_member_rows"]))
+
+
+def test_late_trip_rows(spark, folder):
+    counts = {}
+    for r in _backfill_brute(folder):
+        if r["start_time"] is not None:
+            sm = r["start_time"].strftime("%Y%m")
+            if sm != r["yyyymm"]:
+                counts[(r["yyyymm"], sm)] = counts.get((r["yyyymm"], sm), 0) + 1
+    want = pd.DataFrame([(*k, v) for k, v in counts.items()], columns=["yyyymm", "start_month", "rows"])
+    assert_same_rows(landing.late_trip_rows(spark, folder).toPandas(), want)
+
+
+def test_lake_vs_archive_months(spark, folder):
+    lake = pd.read_parquet(f"{folder}/bike_trips.parquet")
+    lake_rows = [tuple(None if pd.isna(v) else v for v in r) for r in lake[TRIP_COLUMNS].astype(object).itertuples(index=False)]
+    lake_rows = [tuple(v.to_pydatetime() if isinstance(v, pd.Timestamp) else v for v in r) for r in lake_rows]
+    fresh = [_row_key(r) for r in _backfill_brute(folder)]
+    months = {r[-1] for r in lake_rows} | {r[-1] for r in fresh}
+    lake_set, fresh_set = set(lake_rows), set(fresh)
+    want = []
+    for m in months:
+        ls = {r for r in lake_set if r[-1] == m}
+        want.append((m, sum(1 for r in lake_rows if r[-1] == m), len(ls), sum(1 for r in fresh if r[-1] == m),
+                     len(ls & {r for r in fresh_set if r[-1] == m})))
+    got = landing.lake_vs_archive_months(spark, folder).toPandas()
+    assert_same_rows(got, pd.DataFrame(want, columns=["yyyymm", "lake_rows", "lake_distinct", "archive_rows",
+                                                      "common_rows"]))
+
+
+def test_layout_timeline(spark, folder):
+    layouts = {}
+    for a in brute.landed(folder, "trip_archives"):
+        if not brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1]):
+            continue
+        found = set()
+        for member, _ in brute.members_of(a["content"], gtfs=False):
+            header, _, _ = brute.parse_member(a["content"], member)
+            found.add(",".join(brute.normalize(h) for h in header))
+        layouts[a["path"]] = "|".join(sorted(found))
+    rows = sorted(((f, m, layouts[v[0]]) for (f, m), v in brute.resolve(folder).items()))
+    want, prev = [], {}
+    for f, m, lay in rows:
+        want.append((f, m, lay, f in prev and prev[f] != lay))
+        prev[f] = lay
+    got = landing.layout_timeline(spark, folder).toPandas()
+    assert_same_rows(got, pd.DataFrame(want, columns=["folder", "yyyymm", "layout", "changed"]))
