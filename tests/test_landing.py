@@ -193,3 +193,90 @@ def test_layout_timeline(spark, folder):
         prev[f] = lay
     got = landing.layout_timeline(spark, folder).toPandas()
     assert_same_rows(got, pd.DataFrame(want, columns=["folder", "yyyymm", "layout", "changed"]))
+
+
+BIGINT = __import__("re").compile(r"^-?(0|[1-9][0-9]*)$")
+DOUBLE = __import__("re").compile(r"^[+-]?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+
+
+def _infer(values):
+    vals = [v for v in values if v != ""]
+    if not vals:
+        return "string"
+    if all(BIGINT.match(v) and -(2**63) <= int(v) < 2**63 for v in vals):
+        return "bigint"
+    if all(DOUBLE.match(v) for v in vals):
+        return "double"
+    if all(brute.parse_ts(v) not in (None, "bad") for v in vals):
+        return "timestamp_ntz"
+    return "string"
+
+
+def test_csv_infer_types(spark, folder):
+    want = []
+    for table, gtfs in (("trip_archives", False), ("gtfs_feeds", True)):
+        for a in brute.landed(folder, table):
+            if not gtfs and not brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1]):
+                continue
+            for member, _ in brute.members_of(a["content"], gtfs=gtfs):
+                header, _, recs = brute.parse_member(a["content"], member)
+                good = [f for _, f, _, _ in recs if f is not None]
+                for i, h in enumerate(header):
+                    want.append((a["path"], member, i + 1, brute.normalize(h), _infer([f[i] for f in good])))
+    got = landing.csv_infer_types(spark, folder).toPandas()
+    assert_same_rows(got, pd.DataFrame(want, columns=["path", "member", "position", "column_name", "inferred_type"]))
+
+
+def test_resolve_aliases_and_names(spark, folder):
+    layouts, raw_names = set(), set()
+    for table, gtfs in (("trip_archives", False), ("gtfs_feeds", True)):
+        for a in brute.landed(folder, table):
+            if not gtfs and not brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1]):
+                continue
+            for member, _ in brute.members_of(a["content"], gtfs=gtfs):
+                header, _, _ = brute.parse_member(a["content"], member)
+                raw_names.update(header)
+                if not gtfs:
+                    layouts.add(tuple(brute.normalize(h) for h in header))
+    want = []
+    for lay in layouts:
+        for target, aliases in brute.TRIP_ALIASES.items():
+            name = next((al for al in aliases if al in lay), None)
+            want.append((",".join(lay), target, name, None if name is None else lay.index(name) + 1))
+    got = landing.resolve_aliases(spark, folder).toPandas()
+    assert_same_rows(got, pd.DataFrame(want, columns=["layout", "target", "source_name", "source_position"]))
+    names = pd.DataFrame([(r, brute.normalize(r)) for r in raw_names], columns=["raw_name", "normalized"])
+    assert_same_rows(landing.normalize_columns(spark, folder).toPandas(), names)
+
+
+def test_member_inventories(spark, folder):
+    import io
+    import zipfile
+
+    want_suffix, want_name = [], []
+    for a in brute.landed(folder, "trip_archives"):
+        if not brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1]):
+            continue
+        for info in zipfile.ZipFile(io.BytesIO(a["content"])).infolist():
+            if info.is_dir():
+                continue
+            n = info.filename
+            want_suffix.append((a["path"], n, info.file_size,
+                                n.lower().endswith(".csv") and not n.split("/")[-1].startswith("._")))
+    for f in brute.landed(folder, "gtfs_feeds"):
+        found = dict((w, m) for m, w in brute.members_of(f["content"], gtfs=True))
+        want_name += [(f["path"], w, found.get(w), w in found) for w in ("stops.txt", "routes.txt")]
+    assert_same_rows(landing.zip_members_by_suffix(spark, folder).toPandas(),
+                     pd.DataFrame(want_suffix, columns=["path", "member", "uncompressed_bytes", "selected"]))
+    assert_same_rows(landing.zip_members_by_name(spark, folder).toPandas(),
+                     pd.DataFrame(want_name, columns=["path", "wanted", "member", "found"]))
+
+
+def test_stop_history_with_feeds(spark, folder):
+    new, _ = brute.gtfs_rows(folder, "stops.txt")
+    new = pd.DataFrame(new)
+    history = pd.read_parquet(f"{folder}/stop_history.parquet")
+    dates = set(new.gtfs_snapshot_date)
+    kept = history[~history.gtfs_snapshot_date.isin(dates)]
+    want = pd.concat([kept, new[history.columns]])
+    assert_same_rows(landing.stop_history_with_feeds(spark, folder).toPandas(), want)
