@@ -38,7 +38,7 @@ def _pick(ranked: DataFrame, keys: list[str], rank: str) -> DataFrame:
 
 
 def exact_median(df: DataFrame, keys: list[str], value: Column, bounded_groups: bool = False,
-                 small_group: int = SMALL_GROUP) -> DataFrame:
+                 small_group: int = SMALL_GROUP, size_bound: DataFrame | None = None) -> DataFrame:
     """``keys`` plus ``median``: the exact median of ``value`` per group (NULLs ignored).
 
     For an even count it is the mean of the two middle values. Groups with no value are
@@ -48,10 +48,13 @@ def exact_median(df: DataFrame, keys: list[str], value: Column, bounded_groups:
     sorts more than ``small_group`` values plus a band. ``bounded_groups`` says the key
     domain is small by construction (such as month by rider class), so per-group tables
     are broadcast; otherwise the joins are left to Spark, whose adaptive execution
-    broadcasts them when the measured size allows.
+    broadcasts them when the measured size allows. ``size_bound`` may give rows with the
+    same keys whose group counts are at least those of ``df`` (such as the rows before
+    de-duplication); the size probe then counts those instead of computing ``df``.
     """
     vals = df.select(*keys, value.cast("double").alias("v")).where(F.col("v").isNotNull())
-    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    probe = vals if size_bound is None else size_bound.select(*keys)
+    largest = probe.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
     if largest is None or largest <= small_group:
         return _ranked_median(vals, keys)
     sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))

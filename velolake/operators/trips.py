@@ -95,7 +95,9 @@ def od_pair_counts(trips: DataFrame) -> DataFrame:
     d = distinct_trips(trips).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
     counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
     minutes = duration_seconds(F.col("start_time"), F.col("end_time")) / 60.0
-    medians = exact_median(d, keys, minutes)
+    # Group sizes before de-duplication bound those after it, without the distinct shuffle.
+    raw = trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    medians = exact_median(d, keys, minutes, size_bound=raw)
     return counts.join(medians, keys, "left").select(*keys, "trips", F.col("median").alias("median_minutes"))
 
 
@@ -133,8 +135,10 @@ def trip_duration_stats(trips: DataFrame) -> DataFrame:
         F.min("duration").alias("min_seconds"),
         F.max("duration").alias("max_seconds"),
     )
-    # Month by rider class (three classes) is a small key domain.
-    med = exact_median(d, keys, F.col("duration"), bounded_groups=True)
+    # Month by rider class (three classes) is a small key domain; group sizes before
+    # de-duplication bound those after it.
+    raw = with_rider_class(trips)
+    med = exact_median(d, keys, F.col("duration"), bounded_groups=True, size_bound=raw)
     return join_null_safe(stats, med, keys, "left").select(
         *keys, "trips", "mean_seconds", "min_seconds", "max_seconds", F.col("median").alias("median_seconds")
     )
