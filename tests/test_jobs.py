@@ -210,3 +210,18 @@ def test_member_split_and_column_order_do_not_change_rows(spark, tmp_path_factor
                       [("file:/landing/s/202401-bluebikes-tripdata.zip", members, dt.datetime(2024, 2, 1))])
         results.append(sorted(tuple(r) for r in landing.conform_trips(spark, str(folder)).drop("member").collect()))
     assert results[0] == results[1]
+
+
+def test_gtfs_unparseable_value_fails_when_asked(spark, tmp_path):
+    # Made-up feed with one non-numeric route type.
+    routes = csv_text(["route_id", "agency_id", "route_short_name", "route_long_name", "route_type"],
+                      [["1", "1", "1", "One", "3"], ["2", "1", "2", "Two", "bus"]])
+    write_landing(tmp_path, "gtfs_feeds", [("file:/landing/gtfs/a/transit_gtfs_2024-01-01.zip",
+                                           {"routes.txt": routes}, dt.datetime(2024, 1, 1))])
+    lake = tmp_path / "lake"
+    with pytest.raises(ValueError, match="bad_route_type"):
+        ingest.ingest_gtfs(spark, str(tmp_path), run_date="2024-01-01", lake=str(lake), database="t_gfail",
+                           on_error="fail")
+    assert not (lake / "mbta").exists()
+    out = ingest.ingest_gtfs(spark, str(tmp_path), run_date="2024-01-01", lake=str(lake), database="t_gdrop")
+    assert {r.table_name: r.rows for r in out.collect()} == {"mbta_routes": 1}

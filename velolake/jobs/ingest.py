@@ -131,12 +131,16 @@ def load_report(spark: SparkSession, root: str, lake: str | None = None, databas
 
 
 def ingest_gtfs(spark: SparkSession, root: str, run_date: str = FEED_RUN_DATE, lake: str | None = None,
-                database: str = K.DEFAULT_DATABASE) -> DataFrame:
+                database: str = K.DEFAULT_DATABASE, on_error: str = "drop") -> DataFrame:
     """Weekly transit run for ``run_date``: publish a dated snapshot and append it.
 
     Each feed's members are parsed once (the records are persisted for the two tables);
     feeds lacking a stops or routes member are found from the header pass and logged.
+    With ``on_error="fail"`` a record whose typed value does not parse fails the run
+    before anything is written; by default such records are dropped.
     """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
     lake = lake or fresh_dir(spark, "lake")
     feeds = read_table(spark, root, "gtfs_feeds")
     todays = feeds.where(A.file_name(F.col("path")) == F.lit(f"transit_gtfs_{run_date}.zip"))
@@ -147,6 +151,11 @@ def ingest_gtfs(spark: SparkSession, root: str, run_date: str = FEED_RUN_DATE, l
     records = D.member_records(todays, D.GTFS_RULE).persist(StorageLevel.MEMORY_AND_DISK)
     published = []
     try:
+        if on_error == "fail":
+            bad = C.gtfs_rejects(records, headers).where(F.col("reason") != "malformed").limit(10).collect()
+            if bad:
+                raise ValueError("unparseable feed values: " + "; ".join(
+                    f"{r['path']}!{r['member']} record {r['record_no']}: {r['reason']}" for r in bad))
         for spec, conform in ((STOPS, C.conform_stops), (ROUTES, C.conform_routes)):
             rows = conform(records, headers)
             path, counts = K.lake_write_snapshot(rows, lake, spec.name, [run_date])
