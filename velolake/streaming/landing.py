@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.operators.stops import stop_snapshot_diff
+from velolake.operators.stops import snapshot_steps, stop_snapshot_diff
 from velolake.plans import conform as C
 from velolake.plans.specs import ROUTES, STOPS, TRIP_COLUMNS, TRIP_SCHEMA_DDL
 from velolake.session import checked_broadcast, cut_lineage
@@ -161,18 +161,21 @@ def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = No
 STORE_DDL = ("agency string, stop_id string, stop_name string, stop_lat double, stop_lon double, "
              "location_type bigint, parent_station string, gtfs_snapshot_date date, part string")
 CHANGE_DDL = "agency string, gtfs_snapshot_date date, stop_id string, change string, part string"
+SNAPSHOT_DDL = "agency string, gtfs_snapshot_date date, batch bigint"
 
 
 def feed_stop_changes_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int = 1) -> DataFrame:
     """As feeds land, how each agency's stops changed against its previous snapshot.
 
-    Stops of every landed snapshot are kept in a store partitioned by agency and date.
-    A batch recomputes the diffs of the snapshots it brings and of the snapshot that
-    follows each of them (its predecessor may have changed), and replaces exactly those
-    partitions of the change log.
+    Stops of every landed snapshot are kept in a store partitioned by agency and date,
+    and a small registry lists the snapshots seen. A batch recomputes the diffs of the
+    snapshots it brings and of the snapshot that follows each of them (its predecessor
+    may have changed), reading from the store only those snapshots and their
+    predecessors, and replaces exactly those partitions of the change log. Work per
+    batch follows the batch, not the history.
     """
     base = state_dir(spark, "stop-changes", location)
-    store, changes = f"{base}/stop_store", f"{base}/stop_changes"
+    store, changes, registry = f"{base}/stop_store", f"{base}/stop_changes", f"{base}/snapshots"
     files = stream_table(spark, root, "gtfs_feeds", max_files)
     part = F.concat_ws("_", _folder_key(F.col("agency")), F.date_format("gtfs_snapshot_date", "yyyyMMdd"))
 
@@ -186,22 +189,26 @@ def feed_stop_changes_stream(spark: SparkSession, root: str, location: str | Non
             "agency", "stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station",
             "gtfs_snapshot_date").withColumn("part", part)
         stops = cut_lineage(stops)
-        new_parts = [r[0] for r in stops.select("part").distinct().collect()]
-        if not new_parts:
+        new_keys = cut_lineage(stops.select("agency", "gtfs_snapshot_date").distinct())
+        if new_keys.isEmpty():
             return
-        write_partitions(stops, store, "part", new_parts)
-        history = spark.read.schema(STORE_DDL).parquet(store)
-        new_keys = stops.select("agency", "gtfs_snapshot_date").distinct()
+        write_partitions(stops, store, "part", [r[0] for r in new_keys.select(part).collect()])
+        write_partitions(new_keys.withColumn("batch", F.lit(batch_id).cast("bigint")), registry, "batch",
+                         [str(batch_id)])
+        # One row per snapshot seen: small, so its steps and the key lists stay small.
+        known = spark.read.schema(SNAPSHOT_DDL).parquet(registry).select("agency", "gtfs_snapshot_date").distinct()
+        steps = cut_lineage(snapshot_steps(known, scope=("agency",)))
+        mine = steps.join(F.broadcast(new_keys), ["agency", "gtfs_snapshot_date"])
+        following = mine.where(F.col("next_date").isNotNull()).select(
+            "agency", F.col("next_date").alias("gtfs_snapshot_date"))
+        affected = cut_lineage(new_keys.unionByName(following).distinct())
+        before = steps.join(F.broadcast(affected), ["agency", "gtfs_snapshot_date"]).where(
+            F.col("prev_date").isNotNull()).select("agency", F.col("prev_date").alias("gtfs_snapshot_date"))
+        needed = [r[0] for r in affected.unionByName(before).distinct().select(part).collect()]
+        history = spark.read.schema(STORE_DDL).parquet(store).where(F.col("part").isin(*needed))
         diffs = stop_snapshot_diff(history.drop("part"), scope=("agency",))
-        dates = history.select("agency", "gtfs_snapshot_date").distinct()
-        following = (new_keys.alias("k").join(dates.alias("d"), "agency")
-                     .where(F.col("d.gtfs_snapshot_date") > F.col("k.gtfs_snapshot_date"))
-                     .groupBy("agency", F.col("k.gtfs_snapshot_date").alias("after"))
-                     .agg(F.min(F.col("d.gtfs_snapshot_date")).alias("gtfs_snapshot_date"))
-                     .select("agency", "gtfs_snapshot_date"))
-        affected = cut_lineage(new_keys.unionByName(following).distinct().withColumn("part", part))
-        out = diffs.join(F.broadcast(affected), ["agency", "gtfs_snapshot_date"])
-        write_partitions(out, changes, "part", [r[0] for r in affected.select("part").collect()])
+        out = diffs.join(F.broadcast(affected), ["agency", "gtfs_snapshot_date"]).withColumn("part", part)
+        write_partitions(out, changes, "part", [r[0] for r in affected.select(part).collect()])
 
     _run(files, handle, base)
     return _read_or_empty(spark, changes, CHANGE_DDL).select("agency", "gtfs_snapshot_date", "stop_id", "change")
