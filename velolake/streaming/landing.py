@@ -23,7 +23,7 @@ from velolake.session import checked_broadcast, cut_lineage
 from velolake.sinks.lake import write_partitions
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
-from velolake.streaming.common import drain, state_dir, stream_table
+from velolake.streaming.common import drain, state_dir, stream_table, upsert_by_partition
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def archive_arrival_monitor(spark: SparkSession, root: str, location: str | None
     return _read_or_empty(spark, table, ARRIVAL_DDL).select("path", "yyyymm", "arrived", "days_after_month", "late")
 
 
-SEEN_DDL = "path string, folder string, yyyymm string, kind string, modificationTime timestamp, batch bigint"
+SEEN_DDL = "path string, modificationTime timestamp, folder string, yyyymm string, kind string"
 
 
 def _folder_key(folder):
@@ -86,8 +86,8 @@ def _folder_key(folder):
 def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int = 1) -> DataFrame:
     """Conform trip archives as they land; a preferred or re-landed archive replaces its month.
 
-    Progress is the stream checkpoint plus a registry of every archive seen, kept beside
-    the output. Per folder and month the winner over all archives seen so far is the
+    Progress is the stream checkpoint plus a registry of every archive seen (one row per
+    path, partitioned by month), kept beside the output. Per folder and month the winner over all archives seen so far is the
     bluebikes name, else the hubway name, the latest landing of a name winning; a batch
     conforms the winners it carries and replaces that folder's month partition.
     """
@@ -96,12 +96,18 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
     files = stream_table(spark, root, "trip_archives", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        named = A.trip_archive_names(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        write_partitions(named, registry, "batch", [str(batch_id)])
-        seen = spark.read.schema(SEEN_DDL).parquet(registry)
+        named = cut_lineage(A.trip_archive_names(batch))
+        months = [r[0] for r in named.select("yyyymm").distinct().collect()]
+        if not months:
+            return
+        # The registry holds one row per archive path, partitioned by month: a batch
+        # upserts its archives and reads back only the months it touched.
+        upsert_by_partition(named, registry, ["path"], "yyyymm")
+        seen = spark.read.schema(SEEN_DDL).parquet(registry).where(F.col("yyyymm").isin(*months))
         touched = named.select("folder", "yyyymm").distinct()
         rank = F.struct((F.col("kind") == A.PREFERRED_KIND).alias("preferred"), F.col("modificationTime"), F.col("path"))
-        winners = seen.join(touched, ["folder", "yyyymm"]).groupBy("folder", "yyyymm").agg(F.max(rank).alias("w"))
+        winners = seen.join(F.broadcast(touched), ["folder", "yyyymm"]).groupBy("folder", "yyyymm").agg(
+            F.max(rank).alias("w"))
         winners = cut_lineage(winners.select("folder", "yyyymm", F.col("w.path").alias("path")))
         mine = batch.join(checked_broadcast(winners.select("path", "folder", "yyyymm")), "path")
         if mine.isEmpty():
