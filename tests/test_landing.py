@@ -98,6 +98,17 @@ def test_archive_inventory_balances(spark, folder):
     inv = landing.archive_inventory(spark, folder).toPandas()
     assert (inv["records"] == inv["malformed"] + inv["rejected"] + inv["kept"]).all()
     kept, rejects, malformed = brute.trip_rows(folder)
+    members = {}
+    for a in brute.landed(folder, "trip_archives"):
+        if brute.ARCHIVE.match(a["path"].rsplit("/", 1)[1]):
+            import io
+            import zipfile
+
+            infos = zipfile.ZipFile(io.BytesIO(a["content"])).infolist()
+            sel = [i for i in infos if not i.is_dir() and i.filename.lower().endswith(".csv")
+                   and not i.filename.split("/")[-1].startswith("._")]
+            members[a["path"]] = (len(sel), sum(i.file_size for i in sel))
+    assert {p: (c, b) for p, c, b in zip(inv.path, inv.csv_members, inv.uncompressed_bytes)} == members
     assert inv["kept"].sum() == len(kept)
     assert inv["rejected"].sum() == len(rejects)
     assert inv["malformed"].sum() == len(malformed)

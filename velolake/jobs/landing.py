@@ -181,12 +181,15 @@ def archive_inventory(spark: SparkSession, root: str) -> DataFrame:
     archives = _archives(spark, root)
     named = A.trip_archive_names(archives).select("path", "yyyymm")
     chosen = A.archive_resolve(archives).select(F.col("chosen_path").alias("path"), F.lit(True).alias("chosen"))
-    members = A.zip_members_by_suffix(archives).groupBy("path").agg(
-        F.count(F.when(F.col("selected"), 1)).alias("csv_members"),
-        F.coalesce(F.sum(F.when(F.col("selected"), F.col("uncompressed_bytes"))), F.lit(0)).alias("uncompressed_bytes"),
-    )
     headers, records = trip_inputs(D.trip_archives_named(archives))
-    typed = C.typed_trips(records, headers, keep_malformed=True)
+    # The materialised header binding lists every selected member with its size, so the
+    # member counts need no pass of their own over the archive bytes.
+    binding = C.trip_binding(headers)
+    members = binding.groupBy("path").agg(
+        F.count(F.lit(1)).alias("csv_members"),
+        F.coalesce(F.sum("uncompressed_bytes"), F.lit(0)).alias("uncompressed_bytes"),
+    )
+    typed = C.typed_trips(records, headers, keep_malformed=True, binding=binding)
     counts = typed.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason") == "malformed", 1)).alias("malformed"),

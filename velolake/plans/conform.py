@@ -47,7 +47,7 @@ def bind_headers(headers: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per member: ``pos_<target>`` columns giving the field that feeds each target."""
     norm = normalized_header(F.col("header"))
     cols = [alias_position(norm, t.aliases).alias(f"pos_{t.name}") for t in spec.targets]
-    return headers.select("path", "member", "wanted", *cols)
+    return headers.select("path", "member", "wanted", "uncompressed_bytes", *cols)
 
 
 def unbound_required(bound: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -27,7 +27,8 @@ FEED_NAME = r"^transit_gtfs_(\d{4}-\d{2}-\d{2})\.zip$"
 GTFS_MEMBERS = ("stops.txt", "routes.txt")
 
 MEMBER_DDL = "path string, member string, entry_no int, uncompressed_bytes bigint"
-HEADER_DDL = "path string, member string, wanted string, header_line string, delimiter string, header array<string>"
+HEADER_DDL = ("path string, member string, uncompressed_bytes bigint, wanted string, header_line string, "
+              "delimiter string, header array<string>")
 RECORD_DDL = (
     "path string, member string, wanted string, record_no bigint, fields array<string>, "
     "n_fields int, expected int, malformed boolean, record string"

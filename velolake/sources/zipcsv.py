@@ -49,6 +49,7 @@ HEADER_SCHEMA = pa.schema(
     [
         ("path", pa.string()),
         ("member", pa.string()),
+        ("uncompressed_bytes", pa.int64()),
         ("wanted", pa.string()),
         ("header_line", pa.string()),
         ("delimiter", pa.string()),
@@ -319,7 +320,7 @@ def read_headers(rule: MemberRule):
                 continue
             for member, wanted in rule.pick(zf):
                 line, delim, fields = header_of(read_header(zf, member))
-                out.add(path, member, wanted, line, delim, fields)
+                out.add(path, member, zf.getinfo(member).file_size, wanted, line, delim, fields)
                 if out.full():
                     yield out.flush()
         if out.n:
