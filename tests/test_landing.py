@@ -291,3 +291,12 @@ def test_stop_history_with_feeds(spark, folder):
     kept = history[~history.gtfs_snapshot_date.isin(dates)]
     want = pd.concat([kept, new[history.columns]])
     assert_same_rows(landing.stop_history_with_feeds(spark, folder).toPandas(), want)
+
+
+def test_gtfs_feed_inventory_balances(spark, folder):
+    inv = landing.gtfs_feed_inventory(spark, folder).toPandas()
+    assert (inv["records"] == inv["malformed"] + inv["rejected"] + inv["loaded"]).all()
+    loaded = sum(len(brute.gtfs_rows(folder, w)[0]) for w in ("stops.txt", "routes.txt"))
+    dropped = sum(len(brute.gtfs_rows(folder, w)[1]) for w in ("stops.txt", "routes.txt"))
+    assert inv["loaded"].sum() == loaded
+    assert (inv["malformed"] + inv["rejected"]).sum() == dropped

@@ -153,6 +153,26 @@ def trip_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.countDistinct("path").alias("archives"))
 
 
+def gtfs_feed_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed feed: stops and routes members, bytes, records read, malformed, rejected, loaded."""
+    feeds = _feeds(spark, root)
+    named = A.feed_names(feeds).select("path", "gtfs_snapshot_date")
+    headers, records = _feed_inputs(spark, root)
+    members = headers.groupBy("path").agg(
+        F.count(F.lit(1)).alias("members"), F.coalesce(F.sum("uncompressed_bytes"), F.lit(0)).alias("uncompressed_bytes"))
+    read = records.groupBy("path").agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("malformed"), 1)).alias("malformed"))
+    typed = [C.typed_gtfs(records, headers, spec, wanted).select("path", "reason")
+             for spec, wanted in ((C.STOPS, "stops.txt"), (C.ROUTES, "routes.txt"))]
+    outcome = typed[0].unionByName(typed[1]).groupBy("path").agg(
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("loaded"))
+    out = named.join(members, "path", "left").join(read, "path", "left").join(outcome, "path", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("path", "gtfs_snapshot_date", *[F.coalesce(c, zero).alias(c) for c in
+                      ["members", "uncompressed_bytes", "records", "malformed", "rejected", "loaded"]])
+
+
 def _feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     feeds = D.gtfs_feeds_named(_feeds(spark, root))
     return D.member_headers(feeds, D.GTFS_RULE), D.member_records(feeds, D.GTFS_RULE)
