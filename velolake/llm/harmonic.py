@@ -82,15 +82,16 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with at most ``BATCH_BYTES`` of text each, or a single longer text."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    start = 0
-    while start < batch.num_rows:
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + BATCH_BYTES, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with at most ``BATCH_BYTES`` of column ``text`` each, or a single longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            done = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, done + BATCH_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
 
 
 def cut_documents(docs: DataFrame, path: str, end_id: int, capacity: int, keep_ids: bool) -> DataFrame:
@@ -98,7 +99,7 @@ def cut_documents(docs: DataFrame, path: str, end_id: int, capacity: int, keep_i
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = word_tokenizer(path)
-        for batch in (part for whole in batches for part in _slices(whole)):
+        for batch in text_slices(batches):
             ids, bounds = own.encode(pc.fill_null(batch["text"], ""))
             rows = []
             for doc, begin, end in zip(batch["id"].to_pylist(), bounds, bounds[1:]):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import additive_model, bpe_stream, harmonic, line_rules, secrets, sharding, simhash, voronoi
+from velolake.llm import additive_model, bpe_stream, harmonic, line_rules, pitman_yor, secrets, sharding, simhash, surrogates, voronoi
 from velolake.session import read_table
 
 # Score from which a document counts as good.
@@ -64,11 +64,32 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return voronoi.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def quality_held_out() -> Column:
+    """Whether a document's label is kept for testing the quality model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> additive_model.AdditiveModel:
+    """The quality model of ``docs`` fitted on the labels that are not held out."""
+    return additive_model.fit(docs, labels.where(~quality_held_out()).select("doc_id", "quality"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from three quarters of the labels."""
     docs = read_table(spark, root, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "quality")
-    score = additive_model.fit(docs, labels).score(F.col("text"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    score = quality_model(docs, read_table(spark, root, "labels")).score(F.col("text"))
+    scored = docs.select("doc_id", quality_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int"))
+
+
+def private_text_replaced(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+    """Every document's text with personal data replaced by keyed surrogates."""
+    return surrogates.replace_private(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = pitman_yor.score_documents(docs, ~held_out)
+    return scored.withColumn("held_out", held_out)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.operators.graph import connected_components
-from velolake.session import cut_lineage
+from velolake.session import cut_lineage, small_lookup
 
 BITS = 64
 SEED = 42
@@ -116,3 +116,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = grouped.join(smallest, "component").select("fp", "component_id")
     return marked.join(named, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                         max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate component, the one with the smallest id.
+
+    Of rows that repeat an id one stays; rows without an id all stay. See :func:`near_duplicates`.
+    """
+    known = docs.where(F.col(id_col).isNotNull())
+    found = cut_lineage(near_duplicates(known, id_col, text_col, shingle, max_bits).select(F.col(id_col).alias("_id"), "component_id"))
+    gone = found.where(F.col("_id") != F.col("component_id")).select("_id").distinct()
+    kept = docs.join(small_lookup(gone), F.col(id_col) == F.col("_id"), "left_anti")
+    repeated = found.groupBy("_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    single = kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
+    return single.unionByName(kept.where(F.col(id_col).isNull()))
