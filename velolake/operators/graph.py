@@ -40,7 +40,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
              max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Weighted PageRank with uniform teleport; dangling nodes spread their rank evenly.
 
-    Iterates until the total absolute change is below ``tol``. Returns ``station_id,
+    Iterates until the total absolute change is below ``tol`` and raises if ``max_rounds`` do not suffice. Returns ``station_id,
     pagerank`` summing to 1.
     """
     nodes = cut_lineage(nodes.select("station_id"))
@@ -73,33 +73,44 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         ranks = new.drop("old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank changed by {delta} in round {max_rounds}, still above {tol}")
     return ranks.select("station_id", F.col("r").alias("pagerank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node with the smallest id of its component, by min-label propagation.
+def _link_digest(links: DataFrame) -> tuple:
+    """Row count and order-free digest of a table of links, to see whether a round changed it."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    ``edges`` holds undirected pairs ``a, b``. Each round every node takes the smallest
-    label among itself and its neighbours; the loop stops when no label changes.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of the undirected ``edges`` (columns ``a, b``, any ordered type).
+
+    Star contraction: in each round every node first hands its larger neighbours, then
+    itself and its smaller ones, to the smallest node it knows. Distances shrink
+    geometrically, so long chains take a logarithmic number of rounds, and the loop ends
+    only when a round leaves the links unchanged: a star around each component's smallest
+    node. Returns ``node, component``; links from a node to itself only keep the node.
+    Rows with a NULL end are ignored.
     """
-    sym = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    sym = cut_lineage(sym.where(F.col("a") != F.col("b")).distinct())
-    labels = cut_lineage(nodes.select("station_id", F.col("station_id").alias("label")))
-    for _ in range(max_rounds):
-        offered = sym.join(labels.withColumnRenamed("station_id", "b"), "b").groupBy(
-            F.col("a").alias("station_id")
-        ).agg(F.min("label").alias("offer"))
-        new = labels.join(offered, "station_id", "left").select(
-            "station_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        )
-        new = cut_lineage(new)
-        changed = new.where("moved").limit(1).count() > 0
-        labels = new.select("station_id", "label")
-        if not changed:
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = cut_lineage(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = _link_digest(links)
+    while state[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = cut_lineage(large.distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        moved = large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = cut_lineage(moved.unionByName(least.withColumnRenamed("m", "b")).distinct())
+        before, state = state, _link_digest(links)
+        if state == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("station_id", F.col("label").alias("component_id"), "component_size")
+    roots = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def station_flow_pagerank(trips: DataFrame) -> DataFrame:
@@ -113,4 +124,8 @@ def station_components(trips: DataFrame) -> DataFrame:
     pairs = trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()).select(
         F.col("start_station_id").alias("a"), F.col("end_station_id").alias("b")
     ).distinct()
-    return connected_components(station_nodes(trips), pairs)
+    alone = station_nodes(trips).select(F.col("station_id").alias("a"), F.col("station_id").alias("b"))
+    labels = cut_lineage(connected_components(pairs.unionByName(alone)))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("station_id"), F.col("component").alias("component_id"), "component_size")
