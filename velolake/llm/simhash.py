@@ -57,20 +57,34 @@ def fingerprint(text: Column, shingle: int) -> Column:
     return hashed(text.cast("binary"))
 
 
-def deletion_keys(fp: Column, max_bits: int) -> Column:
-    """Array of index keys of a fingerprint: each segment with each of its bits deleted in turn."""
+def segments(max_bits: int) -> list[tuple[int, int]]:
+    """Bit ranges of which two fingerprints within ``max_bits`` share one up to a single bit."""
     parts = max(2, max_bits // 2 + 1)
     cuts = [BITS * i // parts for i in range(parts + 1)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def deletion_keys(fp: Column, max_bits: int) -> Column:
+    """Array of index keys of a fingerprint: each segment with each of its bits deleted in turn.
+
+    A key holds the segment's other bits, and above them the number of the deleted bit.
+    """
     keys = []
-    for low, high in zip(cuts, cuts[1:]):
+    for low, high in segments(max_bits):
         for bit in range(low, high):
             mask = ((1 << (high - low)) - 1) & ~(1 << (bit - low))
-            keys.append(F.shiftrightunsigned(fp, low).bitwiseAND(F.lit(mask)) + F.lit(bit << (high - low)))
+            keys.append(F.shiftrightunsigned(fp, low).bitwiseAND(F.lit(mask)) + F.lit(bit << BITS // 2))
     return F.array(*keys)
 
 
-def _differing(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+def first_shared_bit(difference: Column, max_bits: int) -> Column:
+    """The deleted bit of the first key that two fingerprints with this XOR share."""
+    found = F.lit(None).cast("int")
+    for low, high in reversed(segments(max_bits)):
+        part = F.shiftrightunsigned(difference, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+        place = F.when(part == 0, low).otherwise(F.bit_count(part - 1) + low)
+        found = F.when(F.bit_count(part) <= 1, place).otherwise(found)
+    return found
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
@@ -82,15 +96,17 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits % 2:
         raise ValueError("max_bits must be even: groups are joined at points half way between two fingerprints")
     keys = fingerprints.select("fp", F.explode(deletion_keys(F.col("fp"), max_bits)).alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = cut_lineage(keys.join(shared, "key"))
-    few = members.where(F.col("n") <= PAIRED_GROUP).select("key", "fp")
+    crowds = small_lookup(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > PAIRED_GROUP).select("key"))
+    few = keys.join(crowds, "key", "left_anti")
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    # A pair is taken at the first key it shares; where that one is crowded, both are among the crowded below.
     pairs = few.select("key", F.col("fp").alias("a")).join(few.select("key", F.col("fp").alias("b")), "key").where(
-        (F.col("a") < F.col("b")) & (_differing("a", "b") <= max_bits)).select("a", "b").distinct()
+        (F.col("a") < F.col("b")) & (F.bit_count(difference) <= max_bits)
+        & (F.shiftrightunsigned("key", BITS // 2) == first_shared_bit(difference, max_bits))).select("a", "b")
 
     reach = [sum(1 << bit for bit in bits) for k in range(max_bits // 2 + 1) for bits in combinations(range(BITS), k)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in reach]
-    crowded = members.where(F.col("n") > PAIRED_GROUP).select("fp").distinct()
+    crowded = keys.join(crowds, "key", "left_semi").select("fp").distinct()
     points = crowded.select("fp", F.explode(F.transform(F.lit(signed), lambda m: F.col("fp").bitwiseXOR(m))).alias("point"))
     # A point is reached by at most len(reach) fingerprints, so these sets are bounded.
     meeting = points.groupBy("point").agg(F.collect_set("fp").alias("fps")).where(F.size("fps") > 1)
