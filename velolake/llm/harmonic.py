@@ -8,6 +8,7 @@ are packed together, largest first.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,8 +26,10 @@ from velolake.session import cut_lineage, small_lookup
 
 # Tokens a bin may waste before a document is cut instead.
 SLACK = 64
-# Remembered words per worker, and text bytes tokenised at once.
-MEMORY, BATCH_BYTES = 300_000, 8 << 20
+# Remembered words per worker (no more are added beyond), and text bytes tokenised at once.
+MEMORY, BATCH_BYTES = 500_000, 8 << 20
+# Words are encoded in lines of this many, separated by a private-use character.
+LINE_WORDS, MARK = 200, "\uE000"
 
 PIECES = "id long, start long, length int, ids_crc32 long, doc_tokens long, class int, ids binary"
 
@@ -46,31 +49,54 @@ def cuts(length: int, capacity: int, slack: int = SLACK) -> list[tuple[int, int]
 
 
 class WordTokenizer:
-    """Token ids of many texts, for vocabularies that no token of which spans white space."""
+    """Token ids of many texts, for lower-case vocabularies whose tokens end at white space and punctuation."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, np.ndarray] = {}
-
-    def _remember(self, words: list[str]) -> None:
-        fresh = [w for w in words if w not in self.known]
-        if len(self.known) + len(fresh) > MEMORY:
-            self.known, fresh = {}, words
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4")
+        self.mark = np.array(self._ids([MARK])[0], "<u4")
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _fresh(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, encoded as lines of many words with a mark between them."""
+        size, out = len(self.mark), []
+        lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        for line, found in zip(lines, self._ids([f" {MARK} ".join(line) for line in lines])):
+            ids = np.array(found, "<u4")
+            marked = np.ones(max(len(ids) - size + 1, 0), bool)
+            for at, part in enumerate(self.mark):
+                marked &= ids[at:at + len(marked)] == part
+            ends = np.flatnonzero(marked)
+            packed, starts = ids.tobytes(), [0, *(4 * (ends + size)).tolist()]
+            out += [packed[a:b] for a, b in zip(starts, [*(4 * ends).tolist(), len(packed)])]
+        return out
+
+    def _packed(self, words: list[str]) -> list[bytes]:
+        """Packed ids of distinct words; the first ones met stay in memory."""
+        known = self.known
+        fresh = [w for w in words if w not in known and MARK not in w]
+        found = dict(zip(fresh, self._fresh(fresh)))
+        for word in words:
+            if MARK in word:
+                found[word] = np.array(self._ids([word])[0], "<u4").tobytes()
+        if len(known) < MEMORY:
+            known.update(found)
+        return [known[w] if w in known else found[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (one more entry for the end)."""
-        split = pc.ascii_split_whitespace(texts)
+        # Fewer distinct words: one case, and no full stop or comma at their ends. Both leave the ids
+        # alone, but for special tokens, which are only recognised as written.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self._remember(words)
-        found = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.concatenate([*found, np.empty(0, "<u4")])
-        by_word = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), ids)
+        found = self._packed(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        by_word = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), np.frombuffer(b"".join(found), "<u4"))
         placed = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
         offsets = split.offsets.to_numpy()
         return by_word.take(coded.indices).flatten().to_numpy(), placed[offsets - offsets[0]]
@@ -78,7 +104,8 @@ class WordTokenizer:
 
 @lru_cache(2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a vocabulary file, built once per worker."""
+    """The tokenizer of a vocabulary file, built once per worker; Spark's tasks use the cores already."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 

@@ -16,7 +16,7 @@ from velolake.llm.expressions import bind
 from velolake.session import cut_lineage, small_lookup
 
 # Rows numbered by one task within a shard.
-SLOT_BLOCK = 50_000
+SLOT_BLOCK = 5_000
 
 Tree = Mapping[str, "Tree | tuple[int, float]"]
 
