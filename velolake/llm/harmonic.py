@@ -27,7 +27,7 @@ from velolake.session import cut_lineage, small_lookup
 # Tokens a bin may waste before a document is cut instead.
 SLACK = 64
 # Remembered words per worker (no more are added beyond), and text bytes tokenised at once.
-MEMORY, BATCH_BYTES = 500_000, 8 << 20
+MEMORY, BATCH_BYTES = 150_000, 5 << 20
 # Words are encoded in lines of this many, separated by a private-use character.
 LINE_WORDS, MARK = 200, "\uE000"
 

@@ -25,8 +25,13 @@ PATTERNS = [
 ]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+# Words of one case or camel case, with short numbers, joined or set apart by signs.
+ORDINARY = (r"^(?:[A-Z]?[a-z]++(?:[_/=+-]?+(?:[A-Z]?+[a-z]++|[0-9]{1,4}+(?![0-9])))*+"
+            r"|[A-Z]++(?:[_/=+-][A-Z]++)*+)$")
 # Natural-log evidence a string needs to be reported as random.
 MIN_RATIO = 12.0
+# Weight of the single-character chances in those of character pairs.
+BACK_OFF = 10.0
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -65,8 +70,9 @@ def spans(found: Column, kind: str, rank: int, accepted: Callable[[Column], Colu
 def ratio_table(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from labelled strings.
 
-    ``samples`` has ``value`` and ``random`` (boolean). Counts are smoothed by one; the result
-    has one entry per pair of ``ALPHABET`` characters, whatever the number of samples.
+    ``samples`` has ``value`` and ``random`` (boolean). Rare pairs lean on how common their
+    second character is. The result has one entry per pair of ``ALPHABET`` characters, whatever
+    the number of samples.
     """
     size = len(ALPHABET)
     place = lambda c: F.instr(F.lit(ALPHABET), c) - 1
@@ -74,12 +80,17 @@ def ratio_table(samples: DataFrame) -> list[float]:
         F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.col("value").substr(i, F.lit(2)))).alias("pair"))
     counted = pairs.groupBy("random", "pair").count().select(
         "random", (place(F.substring("pair", 1, 1)) * size + place(F.substring("pair", 2, 1))).alias("at"), "count")
-    seen = {True: [1.0] * size * size, False: [1.0] * size * size}
+    seen = {True: [0.0] * size * size, False: [0.0] * size * size}
     for label, at, n in counted.where("at >= 0").collect():
         seen[label][at] += n
-    rows = {k: [sum(v[i * size:(i + 1) * size]) for i in range(size)] for k, v in seen.items()}
-    return [math.log(seen[True][at] / rows[True][at // size]) - math.log(seen[False][at] / rows[False][at // size])
-            for at in range(size * size)]
+
+    def chances(pairs: list[float]) -> list[float]:
+        total = sum(pairs) + size
+        second = [(sum(pairs[i::size]) + 1) / total for i in range(size)]
+        first = [sum(pairs[i * size:(i + 1) * size]) for i in range(size)]
+        return [(n + BACK_OFF * second[at % size]) / (first[at // size] + BACK_OFF) for at, n in enumerate(pairs)]
+
+    return [math.log(a / b) for a, b in zip(chances(seen[True]), chances(seen[False]))]
 
 
 def log_ratio(value: Column, table: Column) -> Column:
@@ -94,8 +105,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One row per document: id, ``base`` and ``added`` spans, each ``start, rank, end, kind``.
 
     ``base`` holds the pattern matches. The models learn random strings from the matched values
-    of 16 characters or more and identifiers from all other such strings, and add spans of kind
-    ``random`` that overlap no base span. NULL texts count as empty; repeated rows each get a
+    of 16 characters or more, and identifiers from other such strings that have the form of one,
+    and add spans of kind ``random`` that hold a letter and overlap no base span. NULL texts count as empty; repeated rows each get a
     row; an empty table gives no rows; other columns of ``docs`` are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -105,14 +116,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     secret = F.concat(*[F.filter(F.col(kind)["values"], at_least(least)) for kind, _, _, least in PATTERNS])
     long_secret = F.filter(secret, lambda v: v.rlike(f"^{CANDIDATE}$"))
     samples = found.select(F.explode(long_secret).alias("value")).select("value", F.lit(True).alias("random")).unionByName(
-        found.select(F.explode(F.array_except(F.col("candidates")["values"], secret)).alias("value")).select(
-            "value", F.lit(False).alias("random")))
+        found.select(F.explode(F.array_except(F.col("candidates")["values"], secret)).alias("value")).where(
+            F.col("value").rlike(ORDINARY)).select("value", F.lit(False).alias("random")))
     table = F.lit(ratio_table(samples))
     base = F.concat(*[spans(F.col(kind), kind, rank, at_least(least))
                       for rank, (kind, _, _, least) in enumerate(PATTERNS)])
-    added = spans(F.col("candidates"), "random", len(PATTERNS), lambda v: log_ratio(v, table) > min_ratio)
-    apart = bind(F.col("base"), lambda b: F.filter("added", lambda s: ~F.exists(
-        b, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))))
+    added = spans(F.col("candidates"), "random", len(PATTERNS), lambda v: v.rlike("[A-Za-z]") & (log_ratio(v, table) > min_ratio))
+    apart = F.filter("added", lambda s: ~F.exists("base", lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"])))
     return found.select("id", F.sort_array(base).alias("base"), added.alias("added")).select(
         F.col("id").alias(id_col), "base", apart.alias("added"))
 
