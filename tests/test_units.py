@@ -6,9 +6,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute
+from velolake.functions import parse
 from velolake.functions.months import month_plan
 from velolake.functions.text import normalize_name, rider_class
+from velolake.operators.graph import connected_components
 from velolake.sources import zipcsv
+from velolake.sources.archives import raise_on_missing, spread
 
 
 @pytest.mark.parametrize("start,as_of,cap,want", [
@@ -129,3 +132,37 @@ def test_row_digest_separates_rows_like_distinct(spark):
     df = spark.createDataFrame(rows, "x string, y string, z double")
     keys = df.select(row_digest(df, ["x", "y", "z"]).alias("k")).distinct().count()
     assert keys == df.distinct().count() == 3
+
+
+def test_split_fields_follows_the_record_cutters_quotes():
+    # Made-up records with quotes, delimiters and carriage returns in odd places.
+    long = "x," * 100_000
+    cases = {f'a,"{long}",b': ["a", long, "b"], "a\rb,c": ["a\rb", "c"], 'a "b,c" d,e': ["a b,c d", "e"],
+             '"a""b",""': ['a"b', ""], "": [""], ",": ["", ""], '"a\n",b': ["a\n", "b"]}
+    assert {text: zipcsv.split_fields(text, ",") for text in cases} == cases
+    assert all(brute.split(text, ",") == fields for text, fields in cases.items())
+
+
+def test_values_with_a_trailing_line_break_do_not_parse(spark):
+    rows = spark.createDataFrame([("2024-01-01 00:00:00\n", "42.1\n", "7\n")], "t string, d string, n string")
+    parsed = rows.select(parse.parse_timestamp(F.col("t")), parse.parse_double(F.col("d")), parse.parse_long(F.col("n")))
+    assert tuple(parsed.first()) == (None, None, None)
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    apart = spark.createDataFrame([(900, 900), (901, 902), (902, 901)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(chain.union(apart)).collect()}
+    assert found == {n: 1 for n in range(1, 301)} | {900: 900, 901: 901, 902: 901}
+
+
+def test_one_task_does_not_get_all_archives(spark):
+    rows = spark.range(400).select(F.format_string("a%d.zip", "id").alias("path")).coalesce(1)
+    per_task = spread(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) < 100
+
+
+def test_every_missing_month_is_named(spark):
+    rows = spark.range(1100).select(F.format_string("f%d", "id").alias("folder"), F.explode(F.array(F.lit("202401"), F.lit("202402"))).alias("yyyymm"))
+    with pytest.raises(FileNotFoundError, match="202401.*202402"):
+        raise_on_missing(rows)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
-DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-INTEGER_SHAPE = r"^[+-]?\d+$"
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
+DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+INTEGER_SHAPE = r"^[+-]?\d+\z"
 
 
 def empty_to_null(c: Column) -> Column:

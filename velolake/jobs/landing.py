@@ -85,7 +85,7 @@ def zip_members_by_suffix(spark: SparkSession, root: str) -> DataFrame:
     """Members of every pattern-named trip archive, marking the CSV data to load."""
     archives = _archives(spark, root)
     members = A.zip_members_by_suffix(archives)
-    for r in A.archives_without_data(members, archives).limit(1000).collect():
+    for r in A.archives_without_data(members, archives).toLocalIterator():
         log.error("archive without a CSV member, a load of it fails: %s", r["path"])
     return members
 

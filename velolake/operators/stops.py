@@ -171,7 +171,7 @@ def duplicate_snapshot_loads(stops: DataFrame, routes: DataFrame) -> DataFrame:
     return both.where(F.col("rows") > F.col("distinct_ids"))
 
 
-def stop_hierarchy_roots(stops: DataFrame, max_depth: int = 64) -> DataFrame:
+def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:
     """Follow ``parent_station`` links to the top within each snapshot.
 
     One join per link level; hierarchies are shallow (entrance, platform, station), so a
@@ -185,7 +185,7 @@ def stop_hierarchy_roots(stops: DataFrame, max_depth: int = 64) -> DataFrame:
         F.lit(None).cast("string").alias("root_id"), F.lit(False).alias("dangling"), F.lit(False).alias("cyclic"),
     )
     done_parts = []
-    for _ in range(max_depth + 1):
+    while True:  # every chain ends at a top, a missing parent or a cycle
         step = state.join(links, [DATE, "cur"], "left")
         # `next` NULL: cur is a top-level stop. Parent absent from the snapshot: dangling.
         parent_exists = links.select(DATE, F.col("cur").alias("next"), F.lit(True).alias("exists"))
@@ -210,8 +210,6 @@ def stop_hierarchy_roots(stops: DataFrame, max_depth: int = 64) -> DataFrame:
         )
         if state.isEmpty():
             break
-    else:
-        raise RuntimeError(f"parent_station chains deeper than {max_depth} links")
     done = reduce(DataFrame.unionByName, done_parts)
     return done.select(
         DATE, "stop_id", "root_id",

@@ -60,7 +60,7 @@ def raise_on_unbound(bound: DataFrame, spec: FeedSpec) -> None:
     """Fail, naming the members, when a strict spec's column is missing."""
     if not spec.all_required:
         return
-    rows = unbound_required(bound, spec).orderBy("path", "member").limit(100).collect()
+    rows = list(unbound_required(bound, spec).orderBy("path", "member").toLocalIterator())
     if rows:
         raise ValueError(
             f"{spec.name}: required column missing in "

@@ -108,28 +108,23 @@ def chosen_archives(archives: DataFrame, months: list[str]) -> DataFrame:
 
 def raise_on_missing(missing: DataFrame) -> None:
     """Fail before any write, naming the planned months some folder has no archive for."""
-    rows = missing.orderBy("yyyymm", "folder").limit(1000).collect()
-    if rows:
-        months = sorted({r["yyyymm"] for r in rows})
-        raise FileNotFoundError(
-            "no trip archive for planned month(s) " + ", ".join(months)
-            + " in " + ", ".join(sorted({r["folder"] for r in rows}))
-        )
+    by_month = missing.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("folders"), F.min("folder").alias("first"))
+    months = by_month.orderBy("yyyymm").collect()  # one row per planned month
+    if months:
+        raise FileNotFoundError("no trip archive for planned month(s) " + ", ".join(
+            f"{m.yyyymm} (in {m.folders} folder(s), such as {m.first})" for m in months))
 
 
 def spread(archives: DataFrame) -> DataFrame:
-    """Spread archives over tasks before inflating them, when the scan does not already.
+    """Spread archives over tasks before inflating them.
 
-    One archive never splits, so parallelism comes from many archives. A file listing
-    (one split per file or per packed group of small files) already gives that; a table
-    holding many archives in few files does not, and is hash-partitioned on the path.
-    That shuffle moves compressed bytes, the cheapest form of the data.
+    One archive never splits, so parallelism comes from many archives, while a scan may hand
+    them all to one task (a table file with a single row group). Dealing them out by path moves
+    compressed bytes, the cheapest form of the data.
     """
     spark = archives.sparkSession
-    n = max(1, spark.sparkContext.defaultParallelism)
-    if archives.rdd.getNumPartitions() >= n:
-        return archives
-    return archives.repartition(n, "path")
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return archives.repartition(tasks, "path")
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -155,9 +150,9 @@ def archives_without_data(members: DataFrame, archives: DataFrame) -> DataFrame:
 
 def raise_on_empty_archives(empty: DataFrame) -> None:
     """Fail before writing, naming archives that hold no CSV data member."""
-    rows = empty.orderBy("path").limit(1000).collect()
-    if rows:
-        raise ValueError("archive(s) without a CSV member: " + ", ".join(r["path"] for r in rows))
+    paths = [r["path"] for r in empty.select("path").orderBy("path").toLocalIterator()]
+    if paths:
+        raise ValueError("archive(s) without a CSV member: " + ", ".join(paths))
 
 
 def feed_names(feeds: DataFrame) -> DataFrame:
@@ -192,7 +187,9 @@ def zip_members_by_name(feeds: DataFrame, wanted: tuple[str, ...] = GTFS_MEMBERS
 
 def warn_absent_members(found: DataFrame) -> list[tuple[str, str]]:
     """Log a warning per feed lacking a wanted member; returns the (path, name) pairs."""
-    rows = found.where(~F.col("found")).select("path", "wanted").orderBy("path", "wanted").limit(10000).collect()
+    rows = found.where(~F.col("found")).select("path", "wanted").orderBy("path", "wanted").toLocalIterator()
+    absent = []
     for r in rows:
         log.warning("feed %s has no %s; that table is skipped for it", r["path"], r["wanted"])
-    return [(r["path"], r["wanted"]) for r in rows]
+        absent.append((r["path"], r["wanted"]))
+    return absent

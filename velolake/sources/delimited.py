@@ -90,9 +90,9 @@ def csv_detect_delimiter(headers: DataFrame) -> DataFrame:
 
 # Shapes for type inference. Integers and decimals reject leading zeros so that
 # identifier-like text such as `040777` stays text.
-BIGINT_SHAPE = r"^-?(0|[1-9][0-9]*)$"
-DOUBLE_SHAPE = r"^[+-]?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+BIGINT_SHAPE = r"^-?(0|[1-9][0-9]*)\z"
+DOUBLE_SHAPE = r"^[+-]?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def csv_infer_types(headers: DataFrame, records: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ unbalanced, or its bytes are not valid UTF-8.
 
 from __future__ import annotations
 
-import csv
 import io
 import sys
 import zipfile
@@ -118,15 +117,27 @@ def detect_delimiter(header_line: str) -> str:
 
 
 def split_fields(text: str, delimiter: str) -> list[str]:
-    """Fields of one record, split at the delimiter outside double quotes; a doubled quote is a literal quote."""
-    if text == "":
-        return [""]
-    try:
-        row = next(csv.reader([text], delimiter=delimiter, quotechar='"', doublequote=True), None)
-    except csv.Error:
-        # A bare carriage return outside quotes: fall back to a plain split.
+    """Fields of one record, split at the delimiter outside double quotes; a doubled quote is a literal quote.
+
+    Quotes open and close wherever they stand, the rule by which records are cut.
+    """
+    if '"' not in text:
         return text.split(delimiter)
-    return row if row is not None else [""]
+    parts = text.split('"')
+    fields, field = [], []
+    for i, part in enumerate(parts):
+        if i % 2:  # inside quotes
+            field.append(part)
+        elif part == "" and 0 < i < len(parts) - 1:  # a quote closed and opened again
+            field.append('"')
+        else:
+            first, *more = part.split(delimiter)
+            field.append(first)
+            for piece in more:
+                fields.append("".join(field))
+                field = [piece]
+    fields.append("".join(field))
+    return fields
 
 
 def _line_lists(chunks: Iterator[bytes]) -> Iterator[list[bytes]]:
@@ -330,14 +341,8 @@ def read_headers(rule: MemberRule):
 
 
 def split_all(texts: list[str], delimiter: str) -> list[list[str]]:
-    """Split many records with one C-level reader; empty records give one empty field."""
-    try:
-        rows = list(csv.reader(texts, delimiter=delimiter, quotechar='"', doublequote=True))
-    except csv.Error:
-        return [split_fields(t, delimiter) for t in texts]
-    if len(rows) != len(texts):
-        return [split_fields(t, delimiter) for t in texts]
-    return [r if r else [""] for r in rows]
+    """Fields of many records."""
+    return [split_fields(t, delimiter) for t in texts]
 
 
 def _rest(first: list, more: Iterator[list]) -> Iterator[list]:

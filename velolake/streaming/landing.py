@@ -68,7 +68,7 @@ def archive_arrival_monitor(spark: SparkSession, root: str, location: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = cut_lineage(archive_arrivals(batch).withColumn("batch", F.lit(batch_id).cast("bigint")))
-        for r in arrivals.where("late").select("path", "days_after_month").limit(1000).collect():
+        for r in arrivals.where("late").select("path", "days_after_month").toLocalIterator():
             log.warning("late archive %s arrived %d days after its month", r["path"], r["days_after_month"])
         write_partitions(arrivals, table, "batch", [str(batch_id)])
 

@@ -8,7 +8,7 @@ result tables, so each micro-batch rewrites only the partitions it touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.functions.text import rider_class
@@ -22,10 +22,16 @@ def row_digest(df: DataFrame, columns: list[str]):
     The JSON form names every non-NULL field, so rows that differ in any column (or in
     which columns are NULL) get different text; SHA-256 over it makes collisions
     negligible at any table size. Floating-point ``-0.0`` is folded into ``0.0`` first,
-    as Spark's own grouping does.
+    as Spark's own grouping does, and times are written out to the microsecond.
     """
     kinds = dict(df.dtypes)
-    fields = [(F.col(c) + F.lit(0.0)).alias(c) if kinds[c] in ("double", "float") else F.col(c) for c in columns]
+
+    def written(c: str) -> Column:
+        if kinds[c].startswith("timestamp"):
+            return F.col(c).cast("string").alias(c)
+        return (F.col(c) + F.lit(0.0)).alias(c) if kinds[c] in ("double", "float") else F.col(c)
+
+    fields = [written(c) for c in columns]
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
