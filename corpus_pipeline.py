@@ -38,8 +38,8 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4096 tokens, with their token ids."""
-    return harmonic.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), end_id=2, keep_ids=True)
+    """The place of every piece of the documents in sequences of 4096 tokens."""
+    return harmonic.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), end_id=2)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
