@@ -27,9 +27,11 @@ from velolake.session import cut_lineage, small_lookup
 # Tokens a bin may waste before a document is cut instead.
 SLACK = 64
 # Remembered words per worker (no more are added beyond), and text bytes tokenised at once.
-MEMORY, BATCH_BYTES = 150_000, 5 << 20
+MEMORY, BATCH_BYTES = 100_000, 2 << 20
 # Words are encoded in lines of this many, separated by a private-use character.
 LINE_WORDS, MARK = 200, "\uE000"
+# Such lines encoded in one call; the library's results are far larger than the ids.
+LINES_AT_ONCE = 32
 
 PIECES = "id long, start long, length int, ids_crc32 long, doc_tokens long, class int, ids binary"
 
@@ -64,8 +66,8 @@ class WordTokenizer:
     def _fresh(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word, encoded as lines of many words with a mark between them."""
         size, out = len(self.mark), []
-        lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
-        for line, found in zip(lines, self._ids([f" {MARK} ".join(line) for line in lines])):
+        lines = [f" {MARK} ".join(words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        for found in (ids for i in range(0, len(lines), LINES_AT_ONCE) for ids in self._ids(lines[i:i + LINES_AT_ONCE])):
             ids = np.array(found, "<u4")
             marked = np.ones(max(len(ids) - size + 1, 0), bool)
             for at, part in enumerate(self.mark):
