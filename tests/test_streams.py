@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.fixtures import csv_text, write_landing, zip_bytes
 from velolake.jobs import analyses, landing
 from velolake.operators.stops import stop_snapshot_diff
 from velolake.sources.archives import folder_of
@@ -46,6 +47,31 @@ def test_ingest_trips_stream_restarts(spark, sf, tmp_path):
     assert_same_rows(got, landing.backfill_rows(spark, sf).toPandas())
 
 
+def trip_archive(*rides: str) -> bytes:
+    """A made-up archive of the given rides."""
+    header = ["ride_id", "started_at", "ended_at"]
+    return zip_bytes({"trips.csv": csv_text(header, [[r, "2024-01-05 08:00:00", "2024-01-05 08:10:00"] for r in rides])})
+
+
+def test_latest_readable_version_of_an_archive_is_loaded(spark, tmp_path):
+    state, path = str(tmp_path / "state"), "file:/landing/bikes/sys0001/202401-bluebikes-tripdata.zip"
+
+    def land(step: int, *versions: bytes) -> list[str]:
+        folder = tmp_path / f"step{step}"
+        folder.mkdir()
+        write_landing(folder, "trip_archives", [(path, v, dt.datetime(2024, 2, step, i)) for i, v in enumerate(versions)])
+        target = tmp_path / "trip_archives.parquet"
+        target.mkdir(exist_ok=True)
+        pq.write_table(pq.read_table(folder / "trip_archives.parquet"), target / f"part-{step}.parquet")
+        rows = SL.ingest_trips_stream(spark, str(tmp_path), location=state)
+        return sorted(r.ride_id for r in rows.collect())
+
+    assert land(1, trip_archive("old1", "old2"), trip_archive("new")) == ["new"]
+    # Cut off during its upload: the month loaded before stays.
+    assert land(2, trip_archive("cut1", "cut2")[:60]) == ["new"]
+    assert land(3, trip_archive("later")) == ["later"]
+
+
 def test_monthly_counts_stream_dedupes_across_batches(spark, sf, tmp_path):
     state = str(tmp_path / "state")
     root = land_in_pieces(sf, "bike_trips", tmp_path, pieces=5, upto=2)

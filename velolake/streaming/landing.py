@@ -76,6 +76,12 @@ def archive_arrival_monitor(spark: SparkSession, root: str, location: str | None
     return _read_or_empty(spark, table, ARRIVAL_DDL).select("path", "yyyymm", "arrived", "days_after_month", "late")
 
 
+def latest_landings(files: DataFrame) -> DataFrame:
+    """The last landed version of each path; a version listed twice counts once."""
+    last = files.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    return files.join(last, ["path", "modificationTime"]).dropDuplicates(["path"])
+
+
 SEEN_DDL = "path string, modificationTime timestamp, folder string, yyyymm string, kind string"
 
 
@@ -89,14 +95,20 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
     Progress is the stream checkpoint plus a registry of every archive seen (one row per
     path, partitioned by month), kept beside the output. Per folder and month the winner over all archives seen so far is the
     bluebikes name, else the hubway name, the latest landing of a name winning; a batch
-    conforms the winners it carries and replaces that folder's month partition.
+    conforms the winners it carries and replaces that folder's month partition. An archive
+    without a readable CSV member is logged as an error and leaves its month as it was.
     """
     base = state_dir(spark, "trip-stream", location)
     registry, lake = f"{base}/seen_archives", f"{base}/bluebikes"
     files = stream_table(spark, root, "trip_archives", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        named = cut_lineage(A.trip_archive_names(batch))
+        landed = latest_landings(batch)
+        members = A.zip_members_by_suffix(landed).where("selected").select("path", F.lit(True).alias("readable")).distinct()
+        checked = cut_lineage(A.trip_archive_names(landed).join(members, "path", "left"))
+        for r in checked.where("readable IS NULL").select("path").toLocalIterator():
+            log.error("archive %s has no readable CSV member; its month stays as loaded before", r["path"])
+        named = checked.where("readable").drop("readable")
         months = [r[0] for r in named.select("yyyymm").distinct().collect()]
         if not months:
             return
@@ -109,7 +121,9 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
         winners = seen.join(F.broadcast(touched), ["folder", "yyyymm"]).groupBy("folder", "yyyymm").agg(
             F.max(rank).alias("w"))
         winners = cut_lineage(winners.select("folder", "yyyymm", F.col("w.path").alias("path")))
-        mine = batch.join(checked_broadcast(winners.select("path", "folder", "yyyymm")), "path")
+        # A winner of this batch, not an earlier one whose path landed again unreadable.
+        current = winners.join(named.select("path"), "path", "left_semi")
+        mine = landed.join(checked_broadcast(current.select("path", "folder", "yyyymm")), "path")
         if mine.isEmpty():
             return
         headers = D.member_headers(mine, D.TRIP_RULE)
@@ -141,7 +155,7 @@ def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = No
     files = stream_table(spark, root, "gtfs_feeds", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feeds = D.gtfs_feeds_named(batch)
+        feeds = D.gtfs_feeds_named(latest_landings(batch))
         headers = cut_lineage(D.member_headers(feeds, D.GTFS_RULE))
         records = D.member_records(feeds, D.GTFS_RULE).persist(StorageLevel.MEMORY_AND_DISK)
         keys = cut_lineage(A.feed_names(feeds).select("path", _folder_key(F.col("path")).alias("file_key")))
@@ -186,7 +200,7 @@ def feed_stop_changes_stream(spark: SparkSession, root: str, location: str | Non
     part = F.concat_ws("_", _folder_key(F.col("agency")), F.date_format("gtfs_snapshot_date", "yyyyMMdd"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        feeds = D.gtfs_feeds_named(batch)
+        feeds = D.gtfs_feeds_named(latest_landings(batch))
         headers = D.member_headers(feeds, D.GTFS_RULE)
         records = D.member_records(feeds, D.GTFS_RULE)
         agencies = F.broadcast(cut_lineage(A.feed_names(feeds).select("path", "agency")))
