@@ -225,3 +225,11 @@ def test_gtfs_unparseable_value_fails_when_asked(spark, tmp_path):
     assert not (lake / "mbta").exists()
     out = ingest.ingest_gtfs(spark, str(tmp_path), run_date="2024-01-01", lake=str(lake), database="t_gdrop")
     assert {r.table_name: r.rows for r in out.collect()} == {"mbta_routes": 1}
+
+
+def test_planned_month_without_rows_gets_an_empty_partition(spark, tmp_path):
+    path = f"{tmp_path}/lake"
+    trips = spark.createDataFrame([("a", "202401")], "v string, yyyymm string")
+    assert K.write_partitions(trips, path, "yyyymm", ["202401", "202402"]) == {"202401": 1, "202402": 0}
+    assert spark.read.parquet(f"{path}/yyyymm=202402").count() == 0
+    assert spark.read.schema("v string, yyyymm string").parquet(path).count() == 1

@@ -41,7 +41,7 @@ def write_partitions(df: DataFrame, path: str, column: str, values: list[str]) -
     """Replace the partitions ``values`` of ``column`` under ``path``; keep all others.
 
     Partitions that receive rows are replaced by dynamic overwrite. A planned partition
-    that now has no rows is overwritten with an empty file, so it is empty, not stale.
+    without rows gets an empty file, so it exists and holds nothing stale.
     Rows per planned partition are counted during the write itself and returned.
     """
     obs = Observation(f"write {path}")
@@ -55,25 +55,12 @@ def write_partitions(df: DataFrame, path: str, column: str, values: list[str]) -
     )
     counts = {str(v): int(obs.get.get(str(v), 0)) for v in values}
     spark = df.sparkSession
-    stale = [v for v, n in counts.items() if n == 0 and v in existing_partitions(spark, path, column)]
     empty_schema = StructType([f for f in df.schema.fields if f.name != column])
-    for v in stale:
+    for v in (v for v, n in counts.items() if n == 0):
         spark.createDataFrame([], empty_schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={v}")
     return counts
 
 
-def existing_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
-    """Values of ``column`` that have a partition folder under ``path`` (one listing call)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return set()
-    prefix = f"{column}="
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    return {n[len(prefix):] for n in names if n.startswith(prefix)}
-
-
 def lake_write_monthly(df: DataFrame, lake: str, months: list[str], dataset: str = "bluebikes") -> tuple[str, dict[str, int]]:
     """Publish trips under ``<lake>/<dataset>/yyyymm=M/``, replacing the planned months."""
     path = f"{lake.rstrip('/')}/{dataset}"
