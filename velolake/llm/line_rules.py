@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed together with their host, and the distinct documents that hold
 each are counted. Lines above the limit are removed, and a document that loses most of its text
-with them is rejected. Copies of one document count once: they share their smallest line hash,
-by which documents are told apart. Each text is read once, into measures and line hashes.
+with them is rejected. Exact copies of one document count once: documents are told apart by the
+hash of their whole text. Each text is read once, into measures and line hashes.
 """
 
 from __future__ import annotations
@@ -82,9 +82,8 @@ def judge_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     read = cut_lineage(docs.select(
         F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
         text_measures(text).alias("m"), keyed.alias("lines")))
-    lines = read.select("_row", F.array_min("lines.key").alias("document"), F.explode("lines").alias("line")).select(
-        "_row", "document", "line.*")
-    common = lines.select("key", "document").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(
+    lines = read.select("_row", "text_key", F.explode("lines").alias("line")).select("_row", "text_key", "line.*")
+    common = lines.select("key", "text_key").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > max_documents).select("key")
     hits = lines.join(small_lookup(common), "key").groupBy("_row").agg(
         F.sum("chars").alias("lost"), F.collect_set("key").alias("boilerplate"))
