@@ -1,8 +1,8 @@
 """Secrets in texts: credential patterns, and random-looking strings found by character models.
 
 Two first-order Markov models over characters, one of random strings and one of ordinary
-identifiers, are counted from labelled samples; a string is reported when its log-likelihood
-ratio between them exceeds a threshold. Texts are read once, into the strings found and the
+identifiers, are counted from labelled samples; every stretch of a string is reported whose
+log-likelihood ratio between them exceeds a threshold, whatever words surround it. Texts are read once, into the strings found and the
 gaps between them, from which positions follow.
 """
 
@@ -34,6 +34,7 @@ MIN_RATIO = 12.0
 BACK_OFF = 10.0
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+PARTS = "array<struct<start:int,end:int>>"
 
 
 def at_least(length: int) -> Callable[[Column], Column]:
@@ -52,17 +53,24 @@ def matches(text: Column, pattern: str, group: int) -> Column:
                           F.array().cast("array<int>").alias("gaps")))
 
 
-def spans(found: Column, kind: str, rank: int, accepted: Callable[[Column], Column]) -> Column:
-    """Spans (code points, end exclusive) of the matches whose value is ``accepted``."""
+def whole(accepted: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """The whole value as its only part where it is ``accepted``, else no part."""
+    return lambda value: F.when(accepted(value), F.array(F.struct(F.lit(0).alias("start"), F.lit(None).cast("int").alias("end")))).otherwise(
+        F.array().cast(PARTS))
+
+
+def spans(found: Column, kind: str, rank: int, parts: Callable[[Column], Column]) -> Column:
+    """Spans (code points, end exclusive) of the ``parts`` of each match; an end of NULL is the match's own."""
     steps = F.transform(found["values"], lambda v, i: F.struct(
-        F.get(found["gaps"], i).alias("gap"), F.get(found["lengths"], i).alias("size"), accepted(v).alias("ok")))
+        F.get(found["gaps"], i).alias("gap"), F.get(found["lengths"], i).alias("size"), parts(v).alias("parts")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
 
     def step(state: Column, m: Column) -> Column:
         begin = state["at"] + m["gap"]
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), (begin + m["size"]).alias("end"), F.lit(kind).alias("kind"))
-        return F.struct((begin + m["size"]).alias("at"),
-                        F.when(m["ok"], F.concat(state["out"], F.array(span).cast(SPANS))).otherwise(state["out"]).alias("out"))
+        found_parts = F.transform(m["parts"], lambda p: F.struct(
+            (begin + p["start"]).alias("start"), F.lit(rank).alias("rank"),
+            (begin + F.coalesce(p["end"], m["size"])).alias("end"), F.lit(kind).alias("kind")))
+        return F.struct((begin + m["size"]).alias("at"), F.concat(state["out"], found_parts.cast(SPANS)).alias("out"))
 
     return F.aggregate(steps, start, step, lambda state: state["out"])
 
@@ -93,12 +101,53 @@ def ratio_table(samples: DataFrame) -> list[float]:
     return [math.log(a / b) for a, b in zip(chances(seen[True]), chances(seen[False]))]
 
 
-def log_ratio(value: Column, table: Column) -> Column:
-    """Evidence that a string is random rather than an identifier, summed over its character pairs."""
+def random_stretches(value: Column, table: Column, min_ratio: float) -> Column:
+    """The stretches of a string whose evidence of being random exceeds ``min_ratio``.
+
+    Evidence is summed over character pairs. A stretch starts anew where its sum is used up, and
+    ends at its highest sum once ``min_ratio`` of that is lost again.
+    """
+    none = F.array().cast(PARTS)
     places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    return bind(places, lambda p: F.aggregate(
-        F.sequence(F.lit(1), F.size(p) - 1), F.lit(0.0),
-        lambda total, i: total + F.coalesce(F.get(table, F.get(p, i - 1) * len(ALPHABET) + F.get(p, i)), F.lit(0.0))))
+    gains = bind(places, lambda p: F.transform(F.slice(p, 2, F.size(p)), lambda c, i: F.coalesce(
+        F.get(table, F.get(p, i) * len(ALPHABET) + c), F.lit(0.0))))
+
+    def state(at: Column, total: Column, start: Column, best: Column, end: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), total.alias("total"), start.alias("start"), best.alias("best"), end.alias("end"), out.alias("out"))
+
+    def closed(s: Column) -> Column:
+        return F.when(s["best"] > min_ratio, F.concat(s["out"], F.array(F.struct(
+            s["start"].alias("start"), s["end"].alias("end"))).cast(PARTS))).otherwise(s["out"])
+
+    def step(s: Column, gain: Column) -> Column:
+        at, total = s["at"] + 1, s["total"] + gain
+        return F.when((total <= 0) | (s["best"] - total >= min_ratio), state(at, F.lit(0.0), at, F.lit(0.0), at, closed(s))).when(
+            total > s["best"], state(at, total, s["start"], total, at + 1, s["out"])).otherwise(
+            state(at, total, s["start"], s["best"], s["end"], s["out"]))
+
+    zero = F.lit(0)
+    return F.aggregate(gains, state(zero, F.lit(0.0), zero, F.lit(0.0), zero, none), step, closed)
+
+
+def own_span(value: Column, part: Column) -> Column:
+    """A stretch without the signs that set it apart, and with all of the letters and digits it begins or ends in."""
+    inner = value.substr(part["start"] + 1, part["end"] - part["start"])
+    signs = F.when(part["start"] > 0, F.length(F.regexp_extract(inner, "^[+/_=-]*", 0))).otherwise(0)
+    after = F.when(part["end"] < F.length(value), F.length(F.regexp_extract(inner, "[+/_-]*$", 0))).otherwise(0)
+    start, end = part["start"] + signs, part["end"] - after
+    before = F.length(F.regexp_extract(value.substr(F.lit(1), start), "[A-Za-z0-9]*$", 0))
+    behind = F.length(F.regexp_extract(value.substr(end + 1, F.length(value)), "^[A-Za-z0-9]*(?:={1,2}$)?", 0))
+    return F.struct((start - before).alias("start"), (end + behind).alias("end"))
+
+
+def random_parts(value: Column, table: Column, min_ratio: float) -> Column:
+    """The parts of a string that look random and hold a letter, in order and apart from each other."""
+    found = F.array_sort(F.transform(random_stretches(value, table, min_ratio), lambda part: own_span(value, part)))
+    joined = F.aggregate(found, F.array().cast(PARTS), lambda out, p: F.when(
+        F.get(out, F.size(out) - 1)["end"] > p["start"], F.concat(F.slice(out, 1, F.size(out) - 1), F.array(F.struct(
+            F.get(out, F.size(out) - 1)["start"].alias("start"), F.greatest(F.get(out, F.size(out) - 1)["end"], p["end"]).alias("end"))))
+    ).otherwise(F.concat(out, F.array(p))).cast(PARTS))
+    return F.filter(joined, lambda p: value.substr(p["start"] + 1, p["end"] - p["start"]).rlike("[A-Za-z]"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -106,8 +155,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``base`` holds the pattern matches. The models learn random strings from the matched values
     of 16 characters or more, and identifiers from other such strings that have the form of one,
-    and add spans of kind ``random`` that hold a letter and overlap no base span. NULL texts count as empty; repeated rows each get a
-    row; an empty table gives no rows; other columns of ``docs`` are not read.
+    and add spans of kind ``random`` that hold a letter and overlap no base span. NULL texts
+    count as empty; repeated rows each get a row; an empty table gives no rows; other columns of
+    ``docs`` are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = cut_lineage(docs.select(F.col(id_col).alias("id"), *[
@@ -119,9 +169,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         found.select(F.explode(F.array_except(F.col("candidates")["values"], secret)).alias("value")).where(
             F.col("value").rlike(ORDINARY)).select("value", F.lit(False).alias("random")))
     table = F.lit(ratio_table(samples))
-    base = F.concat(*[spans(F.col(kind), kind, rank, at_least(least))
+    base = F.concat(*[spans(F.col(kind), kind, rank, whole(at_least(least)))
                       for rank, (kind, _, _, least) in enumerate(PATTERNS)])
-    added = spans(F.col("candidates"), "random", len(PATTERNS), lambda v: v.rlike("[A-Za-z]") & (log_ratio(v, table) > min_ratio))
+    added = spans(F.col("candidates"), "random", len(PATTERNS), lambda v: random_parts(v, table, min_ratio))
     apart = F.filter("added", lambda s: ~F.exists("base", lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"])))
     return found.select("id", F.sort_array(base).alias("base"), added.alias("added")).select(
         F.col("id").alias(id_col), "base", apart.alias("added"))
