@@ -1,8 +1,9 @@
 """Secrets in texts: credential patterns, and random-looking strings found by character models.
 
-Two first-order Markov models over characters, one of random strings and one of ordinary
-identifiers, are counted from labelled samples; every stretch of a string is reported whose
-log-likelihood ratio between them exceeds a threshold, whatever words surround it. Texts are read once, into the strings found and the
+First-order Markov models over characters, one of ordinary identifiers and one of random strings
+for each alphabet that keys are written in, are counted from labelled samples; every stretch of a
+string is reported whose log-likelihood ratio between a random model and the ordinary one exceeds
+a threshold, whatever words surround it. Texts are read once, into the strings found and the
 gaps between them, from which positions follow.
 """
 
@@ -24,6 +25,14 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 ]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+# Digits among letters as in random strings; the form of words alone would let these pass.
+MINGLED = r"(?:[0-9]++[A-Za-z]++){3}"
+# Characters of random strings, the narrower alphabets first.
+KEY_ALPHABETS = {
+    "hex": "0123456789abcdef", "upper hex": "0123456789ABCDEF",
+    "lower": ALPHABET[:26] + ALPHABET[52:62], "upper": ALPHABET[26:62],
+    "mixed": ALPHABET[:62], "base64": ALPHABET[:64], "url base64": ALPHABET[:62] + "_-",
+}
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 # Words of one case or camel case, with short numbers, joined or set apart by signs.
 ORDINARY = (r"^(?:[A-Z]?[a-z]++(?:[_/=+-]?+(?:[A-Z]?+[a-z]++|[0-9]{1,4}+(?![0-9])))*+"
@@ -32,6 +41,10 @@ ORDINARY = (r"^(?:[A-Z]?[a-z]++(?:[_/=+-]?+(?:[A-Z]?+[a-z]++|[0-9]{1,4}+(?![0-9]
 MIN_RATIO = 12.0
 # Weight of the single-character chances in those of character pairs.
 BACK_OFF = 10.0
+# Weight of equal chances in a random model: samples of an alphabet refine it, and none are needed.
+EVEN = 1000.0
+# Evidence against a random string from a character outside its alphabet.
+OUTSIDE = -6.0
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 PARTS = "array<struct<start:int,end:int>>"
@@ -75,30 +88,40 @@ def spans(found: Column, kind: str, rank: int, parts: Callable[[Column], Column]
     return F.aggregate(steps, start, step, lambda state: state["out"])
 
 
-def ratio_table(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each character pair, from labelled strings.
+def ratio_tables(samples: DataFrame) -> list[list[float]]:
+    """Log-likelihood ratio of each character pair, from labelled strings, for each of ``KEY_ALPHABETS``.
 
-    ``samples`` has ``value`` and ``random`` (boolean). Rare pairs lean on how common their
-    second character is. The result has one entry per pair of ``ALPHABET`` characters, whatever
-    the number of samples.
+    ``samples`` has ``value`` and ``random`` (boolean). A random string counts for the narrowest
+    alphabet that holds it. Rare pairs of identifiers lean on how common their second character
+    is. A table has one entry per pair of ``ALPHABET`` characters, whatever the number of samples.
     """
     size = len(ALPHABET)
     place = lambda c: F.instr(F.lit(ALPHABET), c) - 1
-    pairs = samples.select("random", F.explode(F.transform(
+    model = F.when(~F.col("random"), "ordinary")
+    for name, letters in KEY_ALPHABETS.items():
+        model = model.when(F.translate("value", letters, "") == "", name)
+    pairs = samples.select(model.alias("model"), F.explode(F.transform(
         F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.col("value").substr(i, F.lit(2)))).alias("pair"))
-    counted = pairs.groupBy("random", "pair").count().select(
-        "random", (place(F.substring("pair", 1, 1)) * size + place(F.substring("pair", 2, 1))).alias("at"), "count")
-    seen = {True: [0.0] * size * size, False: [0.0] * size * size}
-    for label, at, n in counted.where("at >= 0").collect():
-        seen[label][at] += n
+    counted = pairs.where("model is not null").groupBy("model", "pair").count().select(
+        "model", (place(F.substring("pair", 1, 1)) * size + place(F.substring("pair", 2, 1))).alias("at"), "count")
+    seen = {name: [0.0] * size * size for name in ["ordinary", *KEY_ALPHABETS]}
+    for name, at, n in counted.where("at >= 0").collect():
+        seen[name][at] += n
 
-    def chances(pairs: list[float]) -> list[float]:
-        total = sum(pairs) + size
-        second = [(sum(pairs[i::size]) + 1) / total for i in range(size)]
-        first = [sum(pairs[i * size:(i + 1) * size]) for i in range(size)]
-        return [(n + BACK_OFF * second[at % size]) / (first[at // size] + BACK_OFF) for at, n in enumerate(pairs)]
+    firsts = {name: [sum(n[i * size:(i + 1) * size]) for i in range(size)] for name, n in seen.items()}
+    total = sum(seen["ordinary"]) + size
+    second = [(sum(seen["ordinary"][i::size]) + 1) / total for i in range(size)]
+    ordinary = [(n + BACK_OFF * second[at % size]) / (firsts["ordinary"][at // size] + BACK_OFF) for at, n in enumerate(seen["ordinary"])]
 
-    return [math.log(a / b) for a, b in zip(chances(seen[True]), chances(seen[False]))]
+    def ratio(name: str, at: int) -> float:
+        letters = KEY_ALPHABETS[name]
+        if ALPHABET[at % size] not in letters:
+            return OUTSIDE
+        if ALPHABET[at // size] not in letters:
+            return 0.0
+        return math.log((seen[name][at] + EVEN / len(letters)) / (firsts[name][at // size] + EVEN) / ordinary[at])
+
+    return [[ratio(name, at) for at in range(size * size)] for name in KEY_ALPHABETS]
 
 
 def random_stretches(value: Column, table: Column, min_ratio: float) -> Column:
@@ -130,19 +153,22 @@ def random_stretches(value: Column, table: Column, min_ratio: float) -> Column:
 
 
 def own_span(value: Column, part: Column) -> Column:
-    """A stretch without the signs that set it apart, and with all of the letters and digits it begins or ends in."""
+    """A stretch fitted to whole words: one that it mostly covers, or lies in, is taken in, another left out."""
     inner = value.substr(part["start"] + 1, part["end"] - part["start"])
-    signs = F.when(part["start"] > 0, F.length(F.regexp_extract(inner, "^[+/_=-]*", 0))).otherwise(0)
-    after = F.when(part["end"] < F.length(value), F.length(F.regexp_extract(inner, "[+/_-]*$", 0))).otherwise(0)
-    start, end = part["start"] + signs, part["end"] - after
-    before = F.length(F.regexp_extract(value.substr(F.lit(1), start), "[A-Za-z0-9]*$", 0))
-    behind = F.length(F.regexp_extract(value.substr(end + 1, F.length(value)), "^[A-Za-z0-9]*(?:={1,2}$)?", 0))
-    return F.struct((start - before).alias("start"), (end + behind).alias("end"))
-
-
-def random_parts(value: Column, table: Column, min_ratio: float) -> Column:
-    """The parts of a string that look random and hold a letter, in order and apart from each other."""
-    found = F.array_sort(F.transform(random_stretches(value, table, min_ratio), lambda part: own_span(value, part)))
+    size = lambda text, pattern: F.length(F.regexp_extract(text, pattern, 0))
+    head, before = size(inner, "^[A-Za-z0-9]*"), size(value.substr(F.lit(1), part["start"]), "[A-Za-z0-9]*$")
+    tail, behind = size(inner, "[A-Za-z0-9]*$"), size(value.substr(part["end"] + 1, F.length(value)), "^[A-Za-z0-9]*(?:={1,2}$)?")
+    cut_head = (head < F.length(inner)) & ((before > head) | ((head == 0) & (part["start"] > 0)))
+    cut_tail = (tail < F.length(inner)) & ((behind > tail) | ((tail == 0) & (part["end"] < F.length(value))))
+    start = part["start"] + F.when(cut_head, size(inner, "^[A-Za-z0-9]*[+/_=-]+")).otherwise(-before)
+    end = part["end"] + F.when(cut_tail, -size(inner, "[+/_=-]+[A-Za-z0-9]*$")).otherwise(behind)
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def random_parts(value: Column, tables: list[Column], min_ratio: float) -> Column:
+    """The parts of a string that look random by any table and hold a letter, in order and apart from each other."""
+    stretches = F.concat(*[random_stretches(value, table, min_ratio) for table in tables])
+    found = F.array_sort(F.transform(stretches, lambda part: own_span(value, part)))
     joined = F.aggregate(found, F.array().cast(PARTS), lambda out, p: F.when(
         F.get(out, F.size(out) - 1)["end"] > p["start"], F.concat(F.slice(out, 1, F.size(out) - 1), F.array(F.struct(
             F.get(out, F.size(out) - 1)["start"].alias("start"), F.greatest(F.get(out, F.size(out) - 1)["end"], p["end"]).alias("end"))))
@@ -153,9 +179,9 @@ def random_parts(value: Column, table: Column, min_ratio: float) -> Column:
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
     """One row per document: id, ``base`` and ``added`` spans, each ``start, rank, end, kind``.
 
-    ``base`` holds the pattern matches. The models learn random strings from the matched values
-    of 16 characters or more, and identifiers from other such strings that have the form of one,
-    and add spans of kind ``random`` that hold a letter and overlap no base span. NULL texts
+    ``base`` holds the pattern matches. The models learn random strings from the distinct matched
+    values of 16 characters or more that are no identifiers, and identifiers from other such
+    strings that have the form of one, and add spans of kind ``random`` that hold a letter and overlap no base span. NULL texts
     count as empty; repeated rows each get a row; an empty table gives no rows; other columns of
     ``docs`` are not read.
     """
@@ -165,13 +191,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         matches(text, CANDIDATE, 0).alias("candidates")))
     secret = F.concat(*[F.filter(F.col(kind)["values"], at_least(least)) for kind, _, _, least in PATTERNS])
     long_secret = F.filter(secret, lambda v: v.rlike(f"^{CANDIDATE}$"))
-    samples = found.select(F.explode(long_secret).alias("value")).select("value", F.lit(True).alias("random")).unionByName(
+    samples = found.select(F.explode(long_secret).alias("value")).where(~F.col("value").rlike(ORDINARY)).distinct().select("value", F.lit(True).alias("random")).unionByName(
         found.select(F.explode(F.array_except(F.col("candidates")["values"], secret)).alias("value")).where(
-            F.col("value").rlike(ORDINARY)).select("value", F.lit(False).alias("random")))
-    table = F.lit(ratio_table(samples))
+            F.col("value").rlike(ORDINARY) & ~F.col("value").rlike(MINGLED)).select("value", F.lit(False).alias("random")))
+    # As text the tables are one constant each, not one for every entry.
+    tables = [F.split(F.lit(",".join(map(repr, table))), ",").cast("array<double>") for table in ratio_tables(samples)]
     base = F.concat(*[spans(F.col(kind), kind, rank, whole(at_least(least)))
                       for rank, (kind, _, _, least) in enumerate(PATTERNS)])
-    added = spans(F.col("candidates"), "random", len(PATTERNS), lambda v: random_parts(v, table, min_ratio))
+    added = spans(F.col("candidates"), "random", len(PATTERNS), lambda v: random_parts(v, tables, min_ratio))
     apart = F.filter("added", lambda s: ~F.exists("base", lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"])))
     return found.select("id", F.sort_array(base).alias("base"), added.alias("added")).select(
         F.col("id").alias(id_col), "base", apart.alias("added"))
