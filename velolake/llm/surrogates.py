@@ -3,7 +3,8 @@
 Every distinct entity of the corpus (an address, a number, a name) draws one surrogate from a
 keyed hash. Draws that meet another entity's surrogate or a value that really occurs are drawn
 again, so different entities stay different, and all mentions of one entity, however they are
-spaced or capitalised, read alike. Each mention keeps its own format.
+spaced or capitalised, read alike. Each mention keeps its own format. People are found by their
+titles; the words of their names are then replaced wherever the same document has them.
 """
 
 from __future__ import annotations
@@ -17,8 +18,17 @@ from velolake.session import cut_lineage, small_lookup
 # Titles that announce a person, by gender, in the languages covered.
 MALE_TITLES = ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "господин", "г-н"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Signora", "госпожа", "г-жа"]
-TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
-NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+OTHER_TITLES = ["Dr", "Doctor", "Prof", "Professor", "Mx", "Rev", "Doktor", "Docteur", "Professeur", "Doctora", "Dra", "Profesor", "Profesora",
+                "Dott", "Dottore", "Dottoressa", "доктор", "профессор", "д-р"]
+TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+BLANK = r"[\x20\x09\x{A0}]{1,3}"
+# A capitalised word of two letters or more, without a possessive ending.
+NAME = r"(?<!\p{L})\p{Lu}(?=[\p{L}'’])\p{L}*+(?:['’-]\p{L}{2,}+)*+"
+INITIAL = r"\p{Lu}(?:\.(?:-?\p{Lu}\.)*+|(?![\p{L}'’]))"
+PARTICLE = r"(?:von|van|der|den|zu|de|del|della|la|le|di|da|du|dos)"
+NAME_WORD = rf"(?:{PARTICLE}{BLANK})*+(?:{NAME}|{INITIAL})"
+# Titles, then all words of the name.
+PERSON = rf"(?<!\p{{L}})((?:(?:{TITLES})\.?{BLANK})++)({NAME_WORD}(?:{BLANK}{NAME_WORD})*+)"
 # Characters before the @ of an address: ASCII letters, digits and signs, and all letters beyond ASCII.
 LOCAL = r"A-Za-z0-9._%+\-\x{C0}-\x{FFFF}"
 
@@ -30,11 +40,10 @@ PATTERNS = {
              r"|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": rf"(?<=\x20)(?=\p{{Lu}})(?:(?<=(?<!\p{{L}})(?:{TITLES})\.?\x20)|(?<=(?<!\p{{L}})(?:{TITLES})\.?\x20{NAME}\x20)){NAME}",
 }
 ENTITY = "|".join(PATTERNS.values())
 # Every text with an entity matches this quick test.
-HINT = rf"@|[0-9](?:[^\p{{L}}\n]{{0,3}}[0-9]){{3}}|(?<!\p{{L}})(?:{TITLES})\.?\x20\p{{Lu}}|[A-Z]{{2}}[0-9]{{2}}"
+HINT = rf"@|[0-9](?:[^\p{{L}}\n]{{0,3}}[0-9]){{3}}|(?<!\p{{L}})(?:{TITLES})\.?{BLANK}\p{{L}}|[A-Z]{{2}}[0-9]{{2}}"
 
 # Syllables of surrogate names and their endings by gender, for each script.
 SYLLABLES = {
@@ -48,27 +57,48 @@ MAX_DRAWS = 100
 COUNTRY = r"^\+[0-9]{1,3}(?=[ .(-])"
 
 
+MENTIONS = "array<struct<place:int,value:string,kind:string,canonical:string,gender:string>>"
+
+
+def people(text: Column) -> Column:
+    """The words of all names that follow a title, as mentions without a place."""
+    titles, names = (F.regexp_extract_all(text, F.lit(PERSON), F.lit(group)) for group in (1, 2))
+
+    def one(name: Column, title: Column) -> Column:
+        has = lambda listed: title.rlike(rf"(?<!\p{{L}})(?:{'|'.join(listed)})(?!\p{{L}})")
+        gender = F.when(has(FEMALE_TITLES), "female").when(has(MALE_TITLES), "male").otherwise("")
+        return bind(F.regexp_extract_all(name, F.lit(NAME), F.lit(0)), lambda words: F.transform(words, lambda word, i: F.struct(
+            F.lit(None).cast("int").alias("place"), word.alias("value"), F.lit("name").alias("kind"), F.lower(word).alias("canonical"),
+            F.when(i < F.size(words) - 1, gender).otherwise("").alias("gender"))))
+
+    return F.flatten(F.zip_with(names, titles, one))
+
+
 def mentions(text: Column) -> Column:
-    """The entities of a text in order, each with its type, canonical value and, for given names, gender."""
-    values, gaps = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.split(text, ENTITY, -1)
-
-    def described(found: Column) -> Column:
-        def one(value: Column, i: Column) -> Column:
-            before, after = F.get(found["gaps"], i), F.get(found["gaps"], i + 1)
-            kind = F.when(value.contains("@"), "email")
-            for name, pattern in list(PATTERNS.items())[1:-1]:
-                kind = kind.when(value.rlike(f"^(?:{pattern})$"), name)
-            kind = kind.otherwise("name")
-            digits = F.regexp_replace(F.regexp_replace(value, COUNTRY, ""), "[^0-9]", "")
-            canonical = F.when(kind.isin("phone", "card", "id"), digits).when(
-                kind == "iban", F.regexp_replace(value, " ", "")).otherwise(F.lower(value))
-            given = (kind == "name") & (after == " ") & F.coalesce(F.get(found["values"], i + 1).rlike(f"^{NAME}$"), F.lit(False))
-            gender = F.when(given & before.rlike(rf"(?:{'|'.join(FEMALE_TITLES)})\.? $"), "female").when(given, "male").otherwise("")
-            return F.struct(i.alias("place"), value.alias("value"), kind.alias("kind"), canonical.alias("canonical"), gender.alias("gender"))
-        return F.transform(found["values"], one)
-
-    none = F.array().cast("array<struct<place:int,value:string,kind:string,canonical:string,gender:string>>")
-    return F.when(text.rlike(HINT), bind(F.struct(values.alias("values"), gaps.alias("gaps")), described)).otherwise(none)
+    """The entities of a text, each with its type, canonical value and, for given names, gender.
+
+    All but names have their place in order.
+    """
+
+    def one(value: Column, i: Column) -> Column:
+        kind = F.when(value.contains("@"), "email")
+        for name, pattern in list(PATTERNS.items())[1:-1]:
+            kind = kind.when(value.rlike(f"^(?:{pattern})$"), name)
+        kind = kind.otherwise("id")
+        digits = F.regexp_replace(F.regexp_replace(value, COUNTRY, ""), "[^0-9]", "")
+        canonical = F.when(kind.isin("phone", "card", "id"), digits).when(
+            kind == "iban", F.regexp_replace(value, " ", "")).otherwise(F.lower(value))
+        return F.struct(i.alias("place"), value.alias("value"), kind.alias("kind"), canonical.alias("canonical"), F.lit("").alias("gender"))
+
+    placed = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), one)
+    return F.when(text.rlike(HINT), F.concat(placed.cast(MENTIONS), people(text).cast(MENTIONS))).otherwise(F.array().cast(MENTIONS))
+
+
+def rename(text: Column, names: Column) -> Column:
+    """``text`` with every capitalised word that is a key of ``names`` replaced by its value."""
+    found = F.regexp_extract_all(text, F.lit(NAME), F.lit(0))
+    return bind(found, lambda words: F.array_join(F.transform(F.split(text, NAME, -1), lambda gap, i: F.concat(gap, F.coalesce(
+        in_format(F.get(words, i), F.lit("name"), F.try_element_at(names, F.lower(F.get(words, i)))), F.get(words, i), F.lit("")))), ""))
 
 
 def _refill(form: Column, digits: Column) -> Column:
@@ -152,9 +182,11 @@ def replace_private(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
     entities = cut_lineage(found.groupBy("kind", "canonical").agg(F.max("gender").alias("gender")))
     named = found.join(small_lookup(assign_surrogates(entities, key), 200_000), ["kind", "canonical"])
     written = F.struct("place", in_format(F.col("value"), F.col("kind"), F.col("surrogate")).alias("new"))
-    by_document = named.groupBy("_id", "_text_key").agg(F.sort_array(F.collect_list(written))["new"].alias("_new"))
+    by_document = named.groupBy("_id", "_text_key").agg(
+        F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), written)))["new"].alias("_new"),
+        F.map_from_entries(F.collect_set(F.when(F.col("place").isNull(), F.struct("canonical", "surrogate")))).alias("_names"))
     joined = docs.withColumn("_key", F.xxhash64(text)).join(
         small_lookup(by_document, 200_000), F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
     filled = F.array_join(F.transform(F.split(text, ENTITY, -1), lambda gap, i: F.concat(
-        gap, F.coalesce(F.get(F.col("_new"), i), F.lit("")))), "")
+        F.when(F.size("_names") > 0, rename(gap, F.col("_names"))).otherwise(gap), F.coalesce(F.get(F.col("_new"), i), F.lit("")))), "")
     return joined.withColumn(text_col, F.when(F.col("_new").isNotNull(), filled).otherwise(text)).select(*docs.columns)
