@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
@@ -19,3 +19,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a string column, in order."""
     return F.array_remove(F.split(text, BLANKS, -1), "")
+
+
+def free_name(base: str, *tables: DataFrame) -> str:
+    """``base``, with underscores before it until none of the tables has a column of that name."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while base.lower() in taken:
+        base = f"_{base}"
+    return base

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.llm import additive_model, bpe_stream, harmonic, line_rules, pitman_yor, secrets, sharding, simhash, surrogates, voronoi
+from velolake.llm import (additive_model, alignment, bpe_stream, decontamination, harmonic, line_rules, pitman_yor, secrets,
+                           sharding, simhash, surrogates, voronoi, whitening)
 from velolake.session import read_table
 
 # Score from which a document counts as good.
@@ -93,3 +94,26 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = pitman_yor.score_documents(docs, ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates on the first eight principal components, with variance 1."""
+    whole = whitening.whiten(read_table(spark, root, "embeddings"), components=8, scale=1024, shift=100_000)
+    places = F.arrays_zip("whitened", "explained")
+    return whole.select("vec_id", "n", "deviation", "identity_error", F.posexplode(places).alias("place", "at")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they come from."""
+    found = decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", F.col("n_words").cast("long"), F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str, byte_path: str | None = None, piece_path: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece-based tokenizer match in every document."""
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), byte_path or tokenizer_file("byte_bpe_50k.json"),
+                                      piece_path or tokenizer_file("piece_bpe_32k.model"))
