@@ -70,7 +70,7 @@ def test_removal_cuts_passages_and_drops_bare_documents(docs, items):
     left = decontamination.remove_passages(docs, items, max_share=0.7)
     assert left.columns == docs.columns
     got = {r.doc_id: r.text for r in left.collect()}
-    assert 2 not in got and 12 not in got  # nearly every word lies in a passage
+    assert 1 not in got and 2 not in got  # nearly every word lies in a passage
     assert got[4] == "and été ÉTÉ 中文"  # only A-Z have a lower case here
     assert got[0] == TEXTS[0] and got[6] is None and got[7] == "" and got[8] == "..."
     assert got[9] == "so " and got[10] == "an "
