@@ -107,7 +107,7 @@ def delimiter(header_text: str) -> str:
     return best
 
 
-def members_of(content: bytes, gtfs: bool) -> list[tuple[str, str | None]]:
+def members_of(content: bytes, gtfs: bool, wanted=("stops.txt", "routes.txt")) -> list[tuple[str, str | None]]:
     zf = zipfile.ZipFile(io.BytesIO(content))
     names = [i.filename for i in zf.infolist() if not i.filename.endswith("/")]
     if not gtfs:
@@ -115,7 +115,7 @@ def members_of(content: bytes, gtfs: bool) -> list[tuple[str, str | None]]:
     last = {}
     for n in names:
         last[n.lower()] = n
-    return [(last[w], w) for w in ("stops.txt", "routes.txt") if w in last]
+    return [(last[w], w) for w in wanted if w in last]
 
 
 def parse_member(content: bytes, member: str):
@@ -169,7 +169,29 @@ def parse_int(v):
     return int(v)
 
 
-def trip_rows(root: str, paths: set[str] | None = None):
+def parse_day(v):
+    """A date written YYYYMMDD."""
+    if v is None:
+        return None
+    try:
+        return dt.date(int(v[:4]), int(v[4:6]), int(v[6:])) if re.fullmatch(r"[0-9]{8}", v) else "bad"
+    except ValueError:
+        return "bad"
+
+
+def bike_rides(root: str) -> dict:
+    """Distinct rides of the chosen archives per folder and named bike."""
+    rides = {}
+    aliases = {**TRIP_ALIASES, "bike_id": ["bikeid", "bike_id"]}
+    for row in trip_rows(root, {path for path, *_ in resolve(root).values()}, aliases)[0]:
+        if row["bike_id"] and row["start_time"]:
+            bike = rides.setdefault((row["path"].rsplit("/", 1)[0], row["bike_id"]), {})
+            key = {k: v for k, v in row.items() if k not in ("path", "member")}
+            bike[tuple(key.values())] = key
+    return {k: list(v.values()) for k, v in rides.items()}
+
+
+def trip_rows(root: str, paths: set[str] | None = None, targets: dict[str, list[str]] = TRIP_ALIASES):
     """(kept rows with lineage, rejects, malformed) over pattern-named archives."""
     kept, rejects, malformed = [], [], []
     for a in landed(root, "trip_archives"):
@@ -184,7 +206,7 @@ def trip_rows(root: str, paths: set[str] | None = None):
             header, _, recs = parsed
             norm = [normalize(h) for h in header]
             pos = {}
-            for t, aliases in TRIP_ALIASES.items():
+            for t, aliases in targets.items():
                 pos[t] = next((norm.index(al) for al in aliases if al in norm), None)
             for no, fields, n, text in recs:
                 if fields is None:
@@ -243,13 +265,15 @@ def gtfs_rows(root: str, wanted: str):
                       ("location_type", "i"), ("parent_station", "s")],
         "routes.txt": [("route_id", "s"), ("agency_id", "s"), ("route_short_name", "s"), ("route_long_name", "s"),
                        ("route_type", "i")],
+        "calendar.txt": [("service_id", "s"), *((day, "i") for day in (
+            "monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")), ("start_date", "t"), ("end_date", "t")],
     }[wanted]
     kept, rejects = [], []
     for f in landed(root, "gtfs_feeds"):
         m = FEED.match(f["path"].rsplit("/", 1)[1])
         if not m:
             continue
-        for member, w in members_of(f["content"], gtfs=True):
+        for member, w in members_of(f["content"], True, (wanted,)):
             if w != wanted:
                 continue
             header, _, recs = parse_member(f["content"], member)
@@ -262,13 +286,15 @@ def gtfs_rows(root: str, wanted: str):
                 for col, kind in spec:
                     v = fields[norm.index(col)]
                     v = None if v == "" else v
-                    val = {"s": lambda x: x, "d": parse_dec, "i": parse_int}[kind](v)
+                    val = {"s": lambda x: x, "d": parse_dec, "i": parse_int, "t": parse_day}[kind](v)
                     if val == "bad" and reason is None:
                         reason = f"bad_{col}"
                     row[col] = val
                 if reason:
                     rejects.append((f["path"], member, no, reason))
                 else:
+                    if wanted == "calendar.txt":
+                        row["agency"] = f["path"].rsplit("/", 1)[0]
                     row["gtfs_snapshot_date"] = dt.date.fromisoformat(m.group(1))
                     kept.append(row)
     return kept, rejects

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velolake.operators import fleet as B
 from velolake.operators import graph as G
 from velolake.operators import models as M
 from velolake.operators import sketches as K
@@ -217,3 +218,13 @@ def rider_class_imputation(spark: SparkSession, root: str) -> DataFrame:
 def station_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's departures per station from the monthly history."""
     return M.station_demand_forecast(_trips(spark, root))
+
+
+def bikes_in_use_peak(spark: SparkSession, root: str) -> DataFrame:
+    """The most bikes out at the same moment of each day, for sizing the fleet."""
+    return B.bikes_in_use_peak(_trips(spark, root))
+
+
+def station_rebalancing_need(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes to add to or remove from each station at each day's end."""
+    return B.station_rebalancing_need(_trips(spark, root), read_table(spark, root, "docks"))

@@ -8,14 +8,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.months import month_of, month_plan
+from velolake.operators.fleet import bike_relocations as relocations
 from velolake.operators.merge import replace_months, upsert_by_ride_id
 from velolake.plans import conform as C
-from velolake.plans.specs import TRIP_COLUMNS
+from velolake.plans.specs import BIKE_TRIPS, TRIP_COLUMNS
 from velolake.session import checked_broadcast, cut_lineage, materialize_small, read_table
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
@@ -25,6 +27,8 @@ log = logging.getLogger(__name__)
 # The multi-year backfill: every month since the first landed month, no cap.
 BACKFILL_START = "202201"
 BACKFILL_RUN_DATE = "2025-01-06"
+# How archives before the ISO times write them: month first, without leading zeros.
+OLDER_TIME_FORMATS = ("M/d/yyyy H:mm",)
 # The pre-load check of missing months looks back one month before the landed range.
 MISSING_CHECK_START = "202112"
 MISSING_CHECK_RUN_DATE = "2025-02-01"
@@ -43,16 +47,19 @@ def trip_inputs(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     return D.member_headers(archives, D.TRIP_RULE), D.member_records(archives, D.TRIP_RULE)
 
 
-def chosen_archive_rows(archives: DataFrame, months: list[str], fail_on_missing: bool = True) -> DataFrame:
+def chosen_archive_rows(archives: DataFrame, months: list[str], fail_on_missing: bool = True,
+                        listing: DataFrame | None = None) -> DataFrame:
     """Rows (with bytes) of the archive chosen for every folder and planned month.
 
     The per-folder, per-month choice is computed once from a path-only scan and
     materialised; it serves both the missing-month check and the broadcast semi-join
-    that picks the archives' bytes.
+    that picks the archives' bytes. ``listing`` may name all landed files where ``archives``
+    holds those of ``months`` only.
     """
-    resolved, small = materialize_small(A.archive_resolve(archives))
+    listing = archives if listing is None else listing
+    resolved, small = materialize_small(A.archive_resolve(listing))
     if fail_on_missing:
-        A.raise_on_missing(A.missing_months(archives, months, resolved))
+        A.raise_on_missing(A.missing_months(listing, months, resolved))
     chosen = resolved.where(F.col("yyyymm").isin(*months)).select(F.col("chosen_path").alias("path"))
     return archives.join(F.broadcast(chosen) if small else chosen, "path", "left_semi")
 
@@ -139,6 +146,12 @@ def conform_trips(spark: SparkSession, root: str) -> DataFrame:
     return C.conform_trips(records, headers)
 
 
+def conform_trips_time_formats(spark: SparkSession, root: str, time_formats: Sequence[str] = OLDER_TIME_FORMATS) -> DataFrame:
+    """As :func:`conform_trips`, but times may also be written in the given formats."""
+    headers, records = trip_inputs(D.trip_archives_named(_archives(spark, root)))
+    return C.conform_trips(records, headers, time_formats)
+
+
 def trip_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed trip records dropped for a bad time or coordinate, or an early end."""
     headers, records = trip_inputs(D.trip_archives_named(_archives(spark, root)))
@@ -286,6 +299,14 @@ def lake_vs_archive_months(spark: SparkSession, root: str) -> DataFrame:
                                   for c in ["lake_rows", "lake_distinct", "archive_rows", "common_rows"]])
 
 
+def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes moved between rides, from the chosen archives whose header names the bike."""
+    months = month_plan(BACKFILL_START, BACKFILL_RUN_DATE, 0)
+    headers, records = trip_inputs(chosen_archive_rows(_archives(spark, root), months))
+    rides = C.typed_trips(records, headers, spec=BIKE_TRIPS).where(F.col("reason").isNull())
+    return relocations(rides.withColumn("folder", A.folder_of(F.col("path"))))
+
+
 def trips_replace_partitions(spark: SparkSession, root: str) -> DataFrame:
     """The trip table after replacing every month the backfill brings."""
     return replace_months(read_table(spark, root, "bike_trips"), backfill_rows(spark, root))

@@ -27,13 +27,16 @@ def replace_months(existing: DataFrame, new: DataFrame) -> DataFrame:
     return kept.select(*TRIP_COLUMNS).unionByName(new.select(*TRIP_COLUMNS))
 
 
-def _best_per_ride(rows: DataFrame) -> DataFrame:
-    """One row per ride id: greatest month, latest end (NULL last), greatest start station."""
+def best_per_ride(rows: DataFrame, *further: str) -> DataFrame:
+    """One row per ride id: greatest month, latest end (NULL last), greatest start station.
+
+    ``further`` names columns to keep beside the trip columns.
+    """
     others = [c for c in TRIP_COLUMNS if c not in ("ride_id", "yyyymm", "end_time", "start_station_id")]
-    best = F.max(F.struct("yyyymm", "end_time", "start_station_id", *others)).alias("b")
+    best = F.max(F.struct("yyyymm", "end_time", "start_station_id", *others, *further)).alias("b")
     return rows.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(best).select(
-        "ride_id", *[F.col(f"b.{c}").alias(c) for c in TRIP_COLUMNS if c != "ride_id"]
-    ).select(*TRIP_COLUMNS)
+        "ride_id", *[F.col(f"b.{c}").alias(c) for c in [*TRIP_COLUMNS, *further] if c != "ride_id"]
+    ).select(*TRIP_COLUMNS, *further)
 
 
 def upsert_by_ride_id(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -41,8 +44,8 @@ def upsert_by_ride_id(target: DataFrame, source: DataFrame) -> DataFrame:
 
     Rows without a ride id, on either side, are carried unchanged with all copies.
     """
-    src = _best_per_ride(source.select(*TRIP_COLUMNS))
-    tgt = _best_per_ride(target.select(*TRIP_COLUMNS))
+    src = best_per_ride(source.select(*TRIP_COLUMNS))
+    tgt = best_per_ride(target.select(*TRIP_COLUMNS))
     untouched = tgt.join(src.select("ride_id"), "ride_id", "left_anti")
     no_id = target.select(*TRIP_COLUMNS).where(F.col("ride_id").isNull()).unionByName(
         source.select(*TRIP_COLUMNS).where(F.col("ride_id").isNull())

@@ -8,6 +8,7 @@ of layouts or files, and no per-layout branches are needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from velolake.functions.parse import empty_to_null, is_bad, parse_as
 from velolake.functions.text import normalize_name
 from velolake.plans.specs import END_TIME_FLOOR, ROUTES, STOPS, TRIPS, FeedSpec
 from velolake.session import small_lookup
-from velolake.sources.archives import FEED_NAME, TRIP_ARCHIVE_NAME, file_name
+from velolake.sources.archives import FEED_NAME, TRIP_ARCHIVE_NAME, file_name, folder_of
 
 
 def normalized_header(header: Column) -> Column:
@@ -88,13 +89,14 @@ def resolve_aliases(headers: DataFrame, spec: FeedSpec = TRIPS) -> DataFrame:
 
 
 def typed_records(records: DataFrame, bound: DataFrame, spec: FeedSpec, lineage: list[Column],
-                  keep_malformed: bool = False) -> DataFrame:
+                  keep_malformed: bool = False, time_formats: Sequence[str] = ()) -> DataFrame:
     """Records with raw text and typed value of every target.
 
     Columns: path, member, record_no, malformed, ``<lineage>``, ``raw_<t>`` and ``<t>``
     per target. Malformed records are dropped unless ``keep_malformed`` (their fields are
     NULL). ``bound`` is the per-member binding table, one row per member, prepared by the
-    caller (materialised once and broadcast when its row count is proven small).
+    caller (materialised once and broadcast when its row count is proven small). ``time_formats``
+    are read beside ISO times.
     """
     cols = ["path", "member", "record_no", "malformed", "fields"]
     good = records.select(*cols) if keep_malformed else records.where(~F.col("malformed")).select(*cols)
@@ -105,7 +107,7 @@ def typed_records(records: DataFrame, bound: DataFrame, spec: FeedSpec, lineage:
         raws.append(raw.alias(f"raw_{t.name}"))
     staged = joined.select("path", "member", "record_no", "malformed", *lineage, *raws)
     for t in spec.targets:
-        typed.append(parse_as(F.col(f"raw_{t.name}"), t.type_name).alias(t.name))
+        typed.append(parse_as(F.col(f"raw_{t.name}"), t.type_name, time_formats).alias(t.name))
     return parsed_once(staged.select("*", *typed))
 
 
@@ -134,32 +136,37 @@ def trip_reason(floor: str = END_TIME_FLOOR) -> Column:
     )
 
 
-def trip_bound(headers: DataFrame) -> DataFrame:
+def trip_bound(headers: DataFrame, spec: FeedSpec = TRIPS) -> DataFrame:
     """Trip bindings per member, with the month taken from the archive's name."""
     month = F.regexp_extract(file_name(F.col("path")), TRIP_ARCHIVE_NAME, 1)
-    return bind_headers(headers, TRIPS).withColumn("yyyymm", month)
+    return bind_headers(headers, spec).withColumn("yyyymm", month)
 
 
-def trip_binding(headers: DataFrame) -> DataFrame:
+def trip_binding(headers: DataFrame, spec: FeedSpec = TRIPS) -> DataFrame:
     """The per-member trip binding, materialised and broadcast when proven small."""
-    return small_lookup(trip_bound(headers))
+    return small_lookup(trip_bound(headers, spec))
 
 
 def typed_trips(records: DataFrame, headers: DataFrame, keep_malformed: bool = False,
-                binding: DataFrame | None = None) -> DataFrame:
+                binding: DataFrame | None = None, time_formats: Sequence[str] = (),
+                spec: FeedSpec = TRIPS) -> DataFrame:
     """Typed trip records with ``reason`` (NULL when kept, ``malformed`` for bad records).
 
-    ``binding`` may pass a prepared :func:`trip_binding` of ``headers``.
+    ``binding`` may pass a prepared :func:`trip_binding` of ``headers``, and ``spec`` the trip
+    targets with further ones.
     """
-    binding = trip_binding(headers) if binding is None else binding
-    staged = typed_records(records, binding, TRIPS, [F.col("yyyymm")], keep_malformed)
+    binding = trip_binding(headers, spec) if binding is None else binding
+    staged = typed_records(records, binding, spec, [F.col("yyyymm")], keep_malformed, time_formats)
     reason = F.when(F.col("malformed"), F.lit("malformed")).otherwise(trip_reason())
     return staged.withColumn("reason", reason)
 
 
-def conform_trips(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Kept trip records in the 14-column schema, with ``path`` and ``member`` lineage."""
-    return typed_trips(records, headers).where(F.col("reason").isNull()).select(
+def conform_trips(records: DataFrame, headers: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Kept trip records in the 14-column schema, with ``path`` and ``member`` lineage.
+
+    Times are ISO, or in one of ``time_formats`` such as ``M/d/yyyy H:mm``.
+    """
+    return typed_trips(records, headers, time_formats=time_formats).where(F.col("reason").isNull()).select(
         "path", "member", *TRIPS.names, "yyyymm"
     )
 
@@ -192,6 +199,12 @@ def typed_gtfs(records: DataFrame, headers: DataFrame, spec: FeedSpec, wanted: s
     return staged.withColumn("reason", gtfs_reason(spec))
 
 
+def conform_member(records: DataFrame, headers: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Kept records of any feed member in its spec's columns, with the agency's folder and the date."""
+    typed = typed_gtfs(records, headers, spec, spec.member).where(F.col("reason").isNull())
+    return typed.select(folder_of(F.col("path")).alias("agency"), *spec.names, "gtfs_snapshot_date")
+
+
 def conform_stops(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Kept stops records in the stop table's columns, dated."""
     typed = typed_gtfs(records, headers, STOPS, "stops.txt")
@@ -204,11 +217,11 @@ def conform_routes(records: DataFrame, headers: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNull()).select(*ROUTES.names, "gtfs_snapshot_date")
 
 
-def gtfs_rejects(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """Stops and routes records not loaded: malformed, or the first unparseable typed value."""
+def gtfs_rejects(records: DataFrame, headers: DataFrame, specs: Sequence[FeedSpec] = (STOPS, ROUTES)) -> DataFrame:
+    """Records of the feed members not loaded: malformed, or the first unparseable typed value."""
     malformed = records.where("malformed").select("path", "member", "record_no", F.lit("malformed").alias("reason"))
     parts = [malformed]
-    for spec, wanted in ((STOPS, "stops.txt"), (ROUTES, "routes.txt")):
-        typed = typed_gtfs(records, headers, spec, wanted)
+    for spec in specs:
+        typed = typed_gtfs(records, headers, spec, spec.member)
         parts.append(typed.where(F.col("reason").isNotNull()).select("path", "member", "record_no", "reason"))
     return reduce(DataFrame.unionByName, parts)

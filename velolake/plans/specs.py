@@ -22,6 +22,8 @@ class FeedSpec:
     targets: tuple[Target, ...]
     # Every target must be bound to a header column, or the load fails.
     all_required: bool
+    # The feed member that holds the records, by its lower-cased path; none for trips.
+    member: str = ""
 
     @property
     def names(self) -> list[str]:
@@ -50,6 +52,9 @@ TRIP_ALIASES = [
 
 TRIPS = FeedSpec("bluebikes_trips", tuple(Target(n, t, a) for n, t, a in TRIP_ALIASES), all_required=False)
 
+# The trip targets and the bike that was ridden, which older archives name.
+BIKE_TRIPS = FeedSpec("bike_trips", (*TRIPS.targets, Target("bike_id", "string", ("bikeid", "bike_id"))), all_required=False)
+
 # GTFS stops and routes: bound by their own (normalised) header names, all required.
 STOPS = FeedSpec(
     "mbta_stops",
@@ -65,6 +70,7 @@ STOPS = FeedSpec(
         ]
     ),
     all_required=True,
+    member="stops.txt",
 )
 
 ROUTES = FeedSpec(
@@ -80,6 +86,29 @@ ROUTES = FeedSpec(
         ]
     ),
     all_required=True,
+    member="routes.txt",
+)
+
+# The days on which a feed's services run. Feeds write its dates as YYYYMMDD.
+CALENDAR = FeedSpec(
+    "calendar",
+    tuple(
+        Target(n, t, (n,))
+        for n, t in [
+            ("service_id", "string"),
+            ("monday", "bigint"),
+            ("tuesday", "bigint"),
+            ("wednesday", "bigint"),
+            ("thursday", "bigint"),
+            ("friday", "bigint"),
+            ("saturday", "bigint"),
+            ("sunday", "bigint"),
+            ("start_date", "date"),
+            ("end_date", "date"),
+        ]
+    ),
+    all_required=True,
+    member="calendar.txt",
 )
 
 TRIP_COLUMNS = TRIPS.names + ["yyyymm"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.functions.months import months_column
@@ -35,6 +35,23 @@ RECORD_DDL = (
 )
 
 
+def landing_folder(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """The files below a folder as a landing table; with ``names``, only files so called.
+
+    Names compare exactly, and files count whatever their modification time. Bytes are read only
+    where ``content`` is used, and a file may hold at most 2 GB.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if names is not None:
+        files = files.option("pathGlobFilter", "{" + ",".join(names) + "}")
+    return files.load(folder)
+
+
+def archive_file_names(months: list[str]) -> list[str]:
+    """The names under which the archives of ``months`` may land."""
+    return [f"{month}-{kind}-tripdata.zip" for month in months for kind in (PREFERRED_KIND, FALLBACK_KIND)]
+
+
 def file_name(path: Column) -> Column:
     """The part of a path after its last ``/``."""
     return F.substring_index(path, "/", -1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.text import normalize_name
 from velolake.sources import zipcsv
+from velolake.sources.zipcsv import MemberRule
 from velolake.sources.archives import (
     FEED_NAME,
     GTFS_MEMBERS,
@@ -21,16 +22,16 @@ from velolake.sources.archives import (
     spread,
 )
 
-TRIP_RULE = zipcsv.MemberRule()
-GTFS_RULE = zipcsv.MemberRule(GTFS_MEMBERS)
+TRIP_RULE = MemberRule()
+GTFS_RULE = MemberRule(GTFS_MEMBERS)
 
 
-def member_headers(archives: DataFrame, rule: zipcsv.MemberRule) -> DataFrame:
+def member_headers(archives: DataFrame, rule: MemberRule) -> DataFrame:
     """Header of every picked member; inflates only the first record of each."""
     return spread(archives.select("path", "content")).mapInArrow(zipcsv.read_headers(rule), HEADER_DDL)
 
 
-def member_records(archives: DataFrame, rule: zipcsv.MemberRule) -> DataFrame:
+def member_records(archives: DataFrame, rule: MemberRule) -> DataFrame:
     """Every record after the header of every picked member, malformed ones flagged."""
     return spread(archives.select("path", "content")).mapInArrow(zipcsv.read_records(rule), RECORD_DDL)
 
