@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velolake.llm.expressions import free_name
 from velolake.operators.graph import connected_components
 from velolake.session import cut_lineage, small_lookup
 
@@ -136,16 +137,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                          max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate component, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay. See :func:`near_duplicates`.
+    Rows are told apart by id and text, so different texts under one id are judged each for itself,
+    and rows without an id come last but take part like any other. Of rows equal in both, one stays.
+    See :func:`near_duplicates`.
     """
-    known = docs.where(F.col(id_col).isNotNull())
-    found = cut_lineage(near_duplicates(known, id_col, text_col, shingle, max_bits).select(F.col(id_col).alias("_id"), "component_id"))
-    gone = found.where(F.col("_id") != F.col("component_id")).select("_id").distinct()
-    kept = docs.join(small_lookup(gone), F.col(id_col) == F.col("_id"), "left_anti")
-    repeated = found.groupBy("_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    single = kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-    return single.unionByName(kept.where(F.col(id_col).isNull()))
+    key = free_name("row_key", docs)
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                                          F.md5(F.col(text_col).cast("binary")).alias("text")))
+    found = cut_lineage(near_duplicates(keyed, key, text_col, shingle, max_bits))
+    gone = found.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(F.to_json(key).alias("gone")).distinct()
+    kept = keyed.withColumn(key, F.to_json(key)).join(small_lookup(gone), F.col(key) == F.col("gone"), "left_anti")
+    if not found.groupBy(key).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([key])
+    return kept.select(*docs.columns)

@@ -59,10 +59,11 @@ def assign_groups(data: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     return data.mapInPandas(nearest, "id long, v array<double>, d int, group int, radius double")
 
 
-def groups_needed(queries: DataFrame, pivots: dict[int, np.ndarray], summary: dict[int, np.ndarray], k: int) -> DataFrame:
+def groups_needed(queries: DataFrame, pivots: dict[int, np.ndarray], summary: dict[int, np.ndarray], k: int,
+                  copies: int) -> DataFrame:
     """Each query once per group that can hold one of its ``k`` best vectors.
 
-    ``summary[d]`` has a row ``size, radius`` per pivot.
+    ``summary[d]`` has a row ``size, radius`` per pivot, and no id has more than ``copies`` rows.
     """
 
     def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,10 +72,10 @@ def groups_needed(queries: DataFrame, pivots: dict[int, np.ndarray], summary: di
             middle, spread = q @ pivots[d].T, np.sqrt((q * q).sum(1))[:, None] * radius
             low = np.where(size > 0, middle - spread, -np.inf)
             order = np.argsort(-low, axis=1)
-            # One more than k, as the query itself may be among the members.
-            enough = (np.cumsum(size[order], axis=1) > k).argmax(1)
+            # More than k, as the rows of the query itself may be among the members.
+            enough = (np.cumsum(size[order], axis=1) >= k + copies).argmax(1)
             floor = np.take_along_axis(low, order, 1)[np.arange(len(q)), enough]
-            floor = np.where(size.sum() > k, floor, -np.inf)
+            floor = np.where(size.sum() >= k + copies, floor, -np.inf)
             at, group = np.nonzero((middle + spread >= floor[:, None] - 1e-6) & (size > 0))
             yield rows.iloc[at].assign(group=group.astype("int32"))
 
@@ -90,10 +91,11 @@ def _best(k: int):
             for start in range(0, len(queries), 256):
                 part = queries.iloc[start:start + 256]
                 scores = _matrix(part) @ x.T
-                for query, row in zip(part["id"], scores):
-                    edge = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else -np.inf
-                    at = np.flatnonzero(row >= edge)
-                    at = at[ids[at] != query]
+                own = np.searchsorted(ids, part["id"], "left"), np.searchsorted(ids, part["id"], "right")
+                for query, row, first, end in zip(part["id"], scores, *own):
+                    row[first:end] = -np.inf
+                    edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+                    at = np.flatnonzero((row >= edge) & (row > -np.inf))
                     at = at[np.argsort(-row[at], kind="stable")[:k]]
                     out += zip([query] * len(at), ids[at], row[at].astype(np.int64))
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
@@ -118,12 +120,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
     for d, group, size, radius in grouped.groupBy("d", "group").agg(F.count(F.lit(1)), F.max("radius")).collect():
         summary[d][group] = size, radius
     n_queries = asked.count()
+    copies = data.groupBy("id").count().agg(F.max("count")).first()[0] or 1
 
     # Large groups are dealt over blocks, and so are the queries that meet them.
     block = F.pmod(F.xxhash64("id"), F.lit(int(max([s[:, 0].max() for s in summary.values()], default=0)) // DATA_BLOCK + 1))
     blocks = int(max([s[:, 0].max() for s in summary.values()], default=0)) // DATA_BLOCK + 1
     rows = n_queries // QUERY_BLOCK + 1
-    left = groups_needed(asked.where(F.col("d").isin(list(pivots))), pivots, summary, k).select(
+    left = groups_needed(asked.where(F.col("d").isin(list(pivots))), pivots, summary, k, copies).select(
         "*", F.pmod(F.xxhash64("id"), F.lit(rows)).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     right = grouped.select("id", "v", "d", "group", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("part"), block.alias("block"))
     keys = ["d", "group", "part", "block"]
