@@ -52,7 +52,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` following the changed texts."""
+    """``docs`` with ``n_chars``, if it has that column, following the changed texts."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
