@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from velolake.jobs import analyses, landing
+from velolake.jobs import analyses, deliveries, landing
 from velolake.operators.quantiles import exact_median
 
 SCALES = ["sf0.01", "odd"]
@@ -190,7 +190,7 @@ def test_heavy_hitters_bounds(spark, folder, trips):
 
 
 def test_replace_months(spark, folder):
-    got = landing.trips_replace_partitions(spark, folder).toPandas()
+    got = deliveries.trips_replace_partitions(spark, folder).toPandas()
     new = landing.backfill_rows(spark, folder).toPandas()
     old = pd.read_parquet(f"{folder}/bike_trips.parquet")
     keep = old[~old.yyyymm.isin(set(new.yyyymm))]
@@ -198,7 +198,7 @@ def test_replace_months(spark, folder):
 
 
 def test_upsert_by_ride_id(spark, folder):
-    got = landing.trips_upsert_by_ride_id(spark, folder).toPandas()
+    got = deliveries.trips_upsert_by_ride_id(spark, folder).toPandas()
     src = landing.backfill_rows(spark, folder).toPandas()
     tgt = pd.read_parquet(f"{folder}/bike_trips.parquet")
     ids_src = set(src.ride_id.dropna())

@@ -95,7 +95,7 @@ def test_merge_equals_the_upsert_and_survives_a_crash(spark, data_root, tmp_path
     table, rows = read_table(spark, root, "bike_trips"), landing.backfill_rows(spark, root)
     deliveries.start_trip_table(spark, store, table)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(deliveries, "_publish_months", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        patch.setattr(V, "replace_partitions", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
         deliveries.merge_delivery(spark, store, 1, rows)
     assert bag(deliveries.merged_trips(spark, store)) == bag(table) and deliveries.merge_report(spark, store).count() == 0
     deliveries.merge_delivery(spark, store, 1, rows)

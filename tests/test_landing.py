@@ -290,7 +290,7 @@ def test_stop_history_with_feeds(spark, folder):
     dates = set(new.gtfs_snapshot_date)
     kept = history[~history.gtfs_snapshot_date.isin(dates)]
     want = pd.concat([kept, new[history.columns]])
-    assert_same_rows(landing.stop_history_with_feeds(spark, folder).toPandas(), want)
+    assert_same_rows(deliveries.stop_history_with_feeds(spark, folder).toPandas(), want)
 
 
 def test_gtfs_feed_inventory_balances(spark, folder):

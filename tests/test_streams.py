@@ -136,3 +136,17 @@ def test_archive_arrival_monitor(spark, sf, tmp_path):
     got["arrived"] = pd.to_datetime(got["arrived"]).dt.tz_localize(None)
     assert_same_rows(got, pd.DataFrame(rows, columns=["path", "yyyymm", "arrived", "days_after_month", "late"]))
     assert got["late"].any()
+
+
+def test_damaged_archive_does_not_stop_the_stream(spark, tmp_path, caplog):
+    """An archive whose list of files is whole but whose data is not (made up for the test)."""
+    from tests.test_jobs import CURRENT, current_row
+
+    good = {"t.csv": csv_text(CURRENT, [current_row(i) for i in range(50)])}
+    damaged = bytearray(zip_bytes(good))
+    damaged[60:200] = bytes(140)
+    write_landing(tmp_path, "trip_archives", [
+        ("file:/landing/sys1/202401-bluebikes-tripdata.zip", good, dt.datetime(2024, 2, 1)),
+        ("file:/landing/sys1/202402-bluebikes-tripdata.zip", bytes(damaged), dt.datetime(2024, 3, 1))])
+    assert SL.ingest_trips_stream(spark, str(tmp_path)).count() == 50
+    assert any("202402" in m for m in caplog.messages)

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.jobs.landing import backfill_rows
+from velolake.jobs.landing import backfill_rows, ingest_gtfs_stops
 from velolake.operators.merge import best_per_ride
 from velolake.plans import conform as C
 from velolake.plans.specs import TRIP_COLUMNS, TRIP_SCHEMA_DDL
@@ -94,18 +94,7 @@ MERGE_DDL = "delivery int, yyyymm string, inserted bigint, updated bigint, uncha
 
 def start_trip_table(spark: SparkSession, store: str, trips: DataFrame) -> None:
     """Fill a new trip table for merges; does nothing if it was filled before."""
-    if V.has_source(spark, store, "0"):
-        return
-    rows = trips.select(*TRIP_COLUMNS, F.lit(0).alias("delivery"), F.col("yyyymm").alias("partition"))
-    _publish_months(spark, store, rows, trips.select(F.col("yyyymm").alias("partition")).distinct(), 0, V.new_write())
-
-
-def _publish_months(spark: SparkSession, store: str, rows: DataFrame, months: DataFrame, delivery: int, write: str) -> None:
-    current = V.latest_versions(V.version_log(spark, store)).select("partition", "version")
-    numbered = months.join(current, "partition", "left").select("partition", (F.coalesce("version", F.lit(0)) + 1).alias("version"))
-    # The entry without a month records the delivery even if no month changed.
-    entries = numbered.unionByName(spark.range(1).select(F.lit(None).cast("string").alias("partition"), F.lit(0).alias("version")))
-    V.publish(rows, store, entries.select("*", F.lit(str(delivery)).alias("source"), F.current_timestamp().alias("published_at")), write)
+    V.start(trips.select(*TRIP_COLUMNS, F.lit(0).alias("delivery")), store, "yyyymm")
 
 
 def _row(prefix: str = "") -> Column:
@@ -165,8 +154,8 @@ def merge_delivery(spark: SparkSession, store: str, delivery: int, rows: DataFra
     report = changes.groupBy("yyyymm").agg(*map(count, ("inserted", "updated", "unchanged", "without_id")))
     write = V.new_write()
     V.write_beside(report.select(F.lit(delivery).alias("delivery"), "*"), store, "merges", write)
-    _publish_months(spark, store, merged.join(months, "yyyymm", "left_semi").withColumn("partition", F.col("yyyymm")), months.select(
-        F.col("yyyymm").alias("partition")), delivery, write)
+    changed = merged.join(months, "yyyymm", "left_semi").withColumn("partition", F.col("yyyymm"))
+    V.replace_partitions(changed, store, months.select(F.col("yyyymm").alias("partition")), str(delivery), write)
 
 
 def merged_trips(spark: SparkSession, store: str) -> DataFrame:
@@ -179,6 +168,43 @@ def merge_report(spark: SparkSession, store: str) -> DataFrame:
     return V.read_beside(spark, store, "merges", MERGE_DDL)
 
 
+def trips_upsert_by_ride_id(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The trip table after the backfill's rows were merged into it by ride id, in place."""
+    store = store or fresh_dir(spark, "trips")
+    start_trip_table(spark, store, read_table(spark, root, "bike_trips"))
+    merge_delivery(spark, store, 1, backfill_rows(spark, root))
+    return merged_trips(spark, store)
+
+
+def _replaced(table: DataFrame, new: DataFrame, store: str, column: str) -> DataFrame:
+    """``table`` in a store, with those partitions replaced that ``new`` has rows for."""
+    V.start(table, store, column)
+    new = cut_lineage(new.select(*table.columns, F.col(column).cast("string").alias("partition")))
+    V.replace_partitions(new, store, new.select("partition").distinct(), "replaced")
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)
+    return V.read_latest(table.sparkSession, store, ddl).select(*table.columns)
+
+
+def trips_replace_partitions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The trip table after every month that the backfill brings was replaced in place."""
+    trips = read_table(spark, root, "bike_trips").select(*TRIP_COLUMNS)
+    return _replaced(trips, backfill_rows(spark, root), store or fresh_dir(spark, "trips"), "yyyymm")
+
+
+def trips_dedupe_exact(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The trip table without the identical copies of repeated appends; only months with copies are rewritten."""
+    trips = read_table(spark, root, "bike_trips").select(*TRIP_COLUMNS)
+    counted = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    months = small_lookup(counted.where("copies > 1").select("yyyymm").distinct())
+    return _replaced(trips, counted.join(months, "yyyymm", "left_semi"), store or fresh_dir(spark, "trips"), "yyyymm")
+
+
+def stop_history_with_feeds(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stop history with the landed snapshots, each replacing its date in place."""
+    history = read_table(spark, root, "stop_history")
+    return _replaced(history, ingest_gtfs_stops(spark, root), store or fresh_dir(spark, "stops"), "gtfs_snapshot_date")
+
+
 def station_months(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per month and station over distinct trips; stations without an id are skipped."""
     ends = F.explode(F.array(F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("out")),

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from velolake.functions.months import month_of, month_plan
 from velolake.operators.fleet import bike_relocations as relocations
-from velolake.operators.merge import replace_months, upsert_by_ride_id
 from velolake.plans import conform as C
-from velolake.plans.specs import BIKE_TRIPS, TRIP_COLUMNS
-from velolake.session import checked_broadcast, cut_lineage, materialize_small, read_table
+from velolake.plans.specs import BIKE_TRIPS, ROUTES, STOPS, TRIP_COLUMNS, FeedSpec
+from velolake.session import cut_lineage, materialize_small, read_table
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
 
@@ -191,16 +190,23 @@ def _feed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return D.member_headers(feeds, D.GTFS_RULE), D.member_records(feeds, D.GTFS_RULE)
 
 
+def _landed_member(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    """One member of every landed feed, typed and dated; feeds without it are logged and skipped."""
+    feeds, rule = D.gtfs_feeds_named(_feeds(spark, root)), D.MemberRule((spec.member,))
+    headers = cut_lineage(D.member_headers(feeds, rule))
+    absent = feeds.select("path").join(headers.select("path"), "path", "left_anti")
+    A.warn_absent_members(absent.select("path", F.lit(spec.member).alias("wanted"), F.lit(False).alias("found")))
+    return C.conform_member(D.member_records(feeds, rule), headers, spec).drop("agency")
+
+
 def ingest_gtfs_stops(spark: SparkSession, root: str) -> DataFrame:
     """Stops of every landed feed as typed, dated snapshots."""
-    headers, records = _feed_inputs(spark, root)
-    return C.conform_stops(records, headers)
+    return _landed_member(spark, root, STOPS)
 
 
 def ingest_gtfs_routes(spark: SparkSession, root: str) -> DataFrame:
     """Routes of every landed feed as typed, dated snapshots."""
-    headers, records = _feed_inputs(spark, root)
-    return C.conform_routes(records, headers)
+    return _landed_member(spark, root, ROUTES)
 
 
 def gtfs_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -307,33 +313,6 @@ def bike_relocations(spark: SparkSession, root: str) -> DataFrame:
     return relocations(rides.withColumn("folder", A.folder_of(F.col("path"))))
 
 
-def trips_replace_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table after replacing every month the backfill brings."""
-    return replace_months(read_table(spark, root, "bike_trips"), backfill_rows(spark, root))
-
-
-def trips_upsert_by_ride_id(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table after upserting the backfill's rows by ride id."""
-    return upsert_by_ride_id(read_table(spark, root, "bike_trips"), backfill_rows(spark, root))
-
-
-def trips_dedupe_exact(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table without the identical copies repeated appends left."""
-    from velolake.operators.merge import dedupe_exact
-
-    return dedupe_exact(read_table(spark, root, "bike_trips"))
-
-
-def stop_history_with_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Stop history with the landed snapshots, replacing any snapshot date already present."""
-    history = read_table(spark, root, "stop_history")
-    new = ingest_gtfs_stops(spark, root)
-    cols = history.columns
-    dates = cut_lineage(new.select("gtfs_snapshot_date").distinct())
-    kept = history.join(checked_broadcast(dates), "gtfs_snapshot_date", "left_anti")
-    return kept.select(*cols).unionByName(new.select(*cols))
-
-
 def route_to_tables(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse table and write mode of each published feed object."""
     from velolake.sinks.lake import route_to_tables as route

@@ -22,10 +22,15 @@ BASE_CELL_DEG = 0.005
 METERS_PER_DEG_LAT = EARTH_RADIUS_M * math.pi / 180.0
 
 
+def _columns(deg: float) -> int:
+    """Grid columns of equal width, at least ``deg`` each, so that none is cut off at the 180th meridian."""
+    return max(1, math.floor(360.0 / deg))
+
+
 def _cell(lat: Column, lng: Column, deg: float) -> tuple[Column, Column]:
-    ncols = max(1, math.ceil(360.0 / deg))
+    ncols = _columns(deg)
     y = F.floor((lat + 90.0) / deg).cast("long")
-    x = F.pmod(F.floor((lng + 180.0) / deg).cast("long"), F.lit(ncols))
+    x = F.pmod(F.floor((lng + 180.0) / (360.0 / ncols)).cast("long"), F.lit(ncols))
     return y, x
 
 
@@ -54,7 +59,7 @@ def nearest_points(points: DataFrame, targets: DataFrame, base_deg: float = BASE
     while True:
         ty, tx = _cell(F.col("tlat"), F.col("tlng"), deg)
         cells = targets.select("tid", "tlat", "tlng", ty.alias("cy"), tx.alias("cx"))
-        ncols = max(1, math.ceil(360.0 / deg))
+        ncols = _columns(deg)
         py, px = _cell(F.col("lat"), F.col("lng"), deg)
         offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                             for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
@@ -84,11 +89,11 @@ def radius_cells(targets: DataFrame, radius_m: float, deg: float) -> DataFrame:
     lat, lng = F.col("tlat"), F.col("tlng")
     cos_edge = F.greatest(F.cos(F.radians(F.least(F.abs(lat) + dlat, F.lit(89.999)))), F.lit(1e-6))
     dlng = F.least(F.lit(dlat) / cos_edge, F.lit(180.0))
-    ncols = max(1, math.ceil(360.0 / deg))
+    ncols = _columns(deg)
     y0 = F.floor((lat - dlat + 90.0) / deg).cast("long")
     y1 = F.floor((lat + dlat + 90.0) / deg).cast("long")
-    x0 = F.floor((lng - dlng + 180.0) / deg).cast("long")
-    x1 = F.floor((lng + dlng + 180.0) / deg).cast("long")
+    x0 = F.floor((lng - dlng + 180.0) / (360.0 / ncols)).cast("long")
+    x1 = F.floor((lng + dlng + 180.0) / (360.0 / ncols)).cast("long")
     nx = F.least(x1 - x0, F.lit(ncols - 1))
     rows = targets.select("tid", "tlat", "tlng", F.explode(F.sequence(y0, y1)).alias("cy"), x0.alias("x0"), nx.alias("nx"))
     cols = rows.select("tid", "tlat", "tlng", "cy", "x0", F.explode(F.sequence(F.lit(0).cast("long"), F.col("nx"))).alias("k"))

@@ -1,7 +1,7 @@
 """Merging freshly conformed trips into the trip table.
 
-Three ways to bring new rows into the table, each a pure DataFrame function plus an
-in-place variant over a catalog table:
+Three ways to bring new rows into the table, each a pure DataFrame function;
+:mod:`velolake.jobs.deliveries` does the same in place:
 
 * replace whole months (the idempotent backfill),
 * upsert by ride id (corrected republications update rides instead of duplicating),
@@ -13,7 +13,7 @@ that combines map-side, so a ride id repeated many times never gathers in one ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velolake.plans.specs import TRIP_COLUMNS
@@ -56,24 +56,3 @@ def upsert_by_ride_id(target: DataFrame, source: DataFrame) -> DataFrame:
 def dedupe_exact(trips: DataFrame) -> DataFrame:
     """One row per distinct row over the 14 columns; NULLs compare equal."""
     return trips.select(*TRIP_COLUMNS).distinct()
-
-
-def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Replace a table's contents with rows computed from it.
-
-    The result is first materialised in the checkpoint folder, so the overwrite never
-    reads the files it is replacing.
-    """
-    fixed = cut_lineage(rows)
-    cols = [c.name for c in spark.catalog.listColumns(table)]
-    fixed.select(*cols).write.insertInto(table, overwrite=True)
-
-
-def upsert_into_table(spark: SparkSession, table: str, source: DataFrame) -> None:
-    """Merge ``source`` into ``table`` by ride id, in place; a rerun changes nothing."""
-    rewrite_table(spark, table, upsert_by_ride_id(spark.table(table), source))
-
-
-def dedupe_table(spark: SparkSession, table: str) -> None:
-    """Rewrite ``table`` without identical copies."""
-    rewrite_table(spark, table, dedupe_exact(spark.table(table)))

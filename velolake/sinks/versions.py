@@ -74,6 +74,25 @@ def publish(rows: DataFrame, store: str, versions: DataFrame, write: str | None
     cut_lineage(entries).coalesce(1).write.mode("append").parquet(f"{store}/log")
 
 
+def replace_partitions(rows: DataFrame, store: str, partitions: DataFrame, source: str, write: str | None = None) -> None:
+    """Give every partition listed in ``partitions`` its next version, with its share of ``rows``.
+
+    ``source`` is recorded even if there is no partition; see :func:`has_source`.
+    """
+    spark = rows.sparkSession
+    current = latest_versions(version_log(spark, store)).select("partition", "version")
+    numbered = partitions.join(current, "partition", "left").select("partition", (F.coalesce("version", F.lit(0)) + 1).alias("version"))
+    entries = numbered.unionByName(spark.range(1).select(F.lit(None).cast("string").alias("partition"), F.lit(0).alias("version")))
+    publish(rows, store, entries.select("*", F.lit(source).alias("source"), F.current_timestamp().alias("published_at")), write)
+
+
+def start(rows: DataFrame, store: str, column: str) -> None:
+    """Fill a new store with a table, partitioned by ``column``; does nothing if that was done before."""
+    if not has_source(rows.sparkSession, store, "0"):
+        parts = rows.withColumn("partition", F.col(column).cast("string"))
+        replace_partitions(parts, store, parts.select("partition").distinct(), "0")
+
+
 def write_beside(df: DataFrame, store: str, name: str, write: str) -> None:
     """Rows of a further table that become visible with the write ``write``."""
     df.write.parquet(f"{store}/{name}/write={write}")

@@ -18,11 +18,11 @@ from velolake.sources import zipcsv
 log = logging.getLogger(__name__)
 
 # Monthly trip archive names: the preferred name, then the older fallback name.
-TRIP_ARCHIVE_NAME = r"^(\d{6})-(bluebikes|hubway)-tripdata\.zip$"
+TRIP_ARCHIVE_NAME = r"^(\d{6})-(bluebikes|hubway)-tripdata\.zip\z"
 PREFERRED_KIND = "bluebikes"
 FALLBACK_KIND = "hubway"
 # Weekly transit feed names carry the snapshot day.
-FEED_NAME = r"^transit_gtfs_(\d{4}-\d{2}-\d{2})\.zip$"
+FEED_NAME = r"^transit_gtfs_(\d{4}-\d{2}-\d{2})\.zip\z"
 # Members a transit load reads, by lower-cased stored path.
 GTFS_MEMBERS = ("stops.txt", "routes.txt")
 
@@ -158,6 +158,11 @@ def zip_members_by_suffix(archives: DataFrame) -> DataFrame:
     return members.select("path", "member", "uncompressed_bytes", selected.alias("selected"))
 
 
+def intact_archives(archives: DataFrame) -> DataFrame:
+    """Paths of the archives that hold CSV data members, all of which can be read to the end."""
+    return spread(archives.select("path", "content")).mapInArrow(zipcsv.intact, "path string")
+
+
 def archives_without_data(members: DataFrame, archives: DataFrame) -> DataFrame:
     """Pattern-named archives that hold no selected CSV member (an error for loads)."""
     names = trip_archive_names(archives).select("path")

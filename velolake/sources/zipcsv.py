@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -321,6 +322,31 @@ def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out.flush()
 
 
+# What reading a member with damaged data raises.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError)
+
+
+def is_intact(zf: zipfile.ZipFile) -> bool:
+    """Whether an archive has CSV data members that all inflate and match their checksums."""
+    members = [m for m, _ in MemberRule().pick(zf)]
+    try:
+        for member in members:
+            with zf.open(member) as fh:
+                while fh.read(READ_CHUNK):
+                    pass
+    except DAMAGED:
+        return False
+    return bool(members)
+
+
+def intact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Paths of intact trip archives."""
+    for path, content in _archives(batches):
+        zf = open_zip(content)
+        if zf is not None and is_intact(zf):
+            yield pa.record_batch([pa.array([path])], ["path"])
+
+
 def read_headers(rule: MemberRule):
     """An Arrow batch function yielding the header of every picked member."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -377,37 +403,40 @@ def read_records(rule: MemberRule):
             if zf is None:
                 continue
             for member, wanted in rule.pick(zf):
-                with zf.open(member) as fh:
-                    lists = member_record_lists(fh)
-                    first_list = next(lists, None)
-                    if not first_list:
-                        continue
-                    head_text, _ = _decode(first_list[0][0])
-                    delim = detect_delimiter(head_text.split("\n", 1)[0].rstrip("\r"))
-                    expected = len(split_fields(head_text, delim))
-                    no = 0
-                    for raw in _slices(_rest(first_list[1:], lists), SPLIT_BATCH):
-                        k = len(raw)
-                        decoded = [_decode(r) for r, _ in raw]
-                        split = split_all([t for t, _ in decoded], delim)
-                        counts = [len(f) for f in split]
-                        bad = [(not ok) or (not balanced) or c != expected
-                               for (_, balanced), (_, ok), c in zip(raw, decoded, counts)]
-                        out.extend(
-                            k,
-                            path=[path] * k,
-                            member=[member] * k,
-                            wanted=[wanted] * k,
-                            record_no=range(no + 1, no + k + 1),
-                            fields=[None if b else f for b, f in zip(bad, split)],
-                            n_fields=counts,
-                            expected=[expected] * k,
-                            malformed=bad,
-                            record=[t if b else None for b, (t, _) in zip(bad, decoded)],
-                        )
-                        no += k
-                        if out.full():
-                            yield out.flush()
+                try:
+                    with zf.open(member) as fh:
+                        lists = member_record_lists(fh)
+                        first_list = next(lists, None)
+                        if not first_list:
+                            continue
+                        head_text, _ = _decode(first_list[0][0])
+                        delim = detect_delimiter(head_text.split("\n", 1)[0].rstrip("\r"))
+                        expected = len(split_fields(head_text, delim))
+                        no = 0
+                        for raw in _slices(_rest(first_list[1:], lists), SPLIT_BATCH):
+                            k = len(raw)
+                            decoded = [_decode(r) for r, _ in raw]
+                            split = split_all([t for t, _ in decoded], delim)
+                            counts = [len(f) for f in split]
+                            bad = [(not ok) or (not balanced) or c != expected
+                                   for (_, balanced), (_, ok), c in zip(raw, decoded, counts)]
+                            out.extend(
+                                k,
+                                path=[path] * k,
+                                member=[member] * k,
+                                wanted=[wanted] * k,
+                                record_no=range(no + 1, no + k + 1),
+                                fields=[None if b else f for b, f in zip(bad, split)],
+                                n_fields=counts,
+                                expected=[expected] * k,
+                                malformed=bad,
+                                record=[t if b else None for b, (t, _) in zip(bad, decoded)],
+                            )
+                            no += k
+                            if out.full():
+                                yield out.flush()
+                except DAMAGED as error:
+                    raise ValueError(f"damaged archive {path}, member {member}: {error}") from error
         if out.n:
             yield out.flush()
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velolake.session import cut_lineage, fresh_dir, join_null_safe, table_path
+from velolake.sinks import versions as V
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -59,27 +59,23 @@ def drain(query: StreamingQuery) -> None:
 
 
 def upsert_by_partition(batch: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
-    """Merge updated rows into a partitioned Parquet table, rewriting touched partitions.
+    """Merge updated rows into a store of versioned partitions, rewriting touched ones.
 
-    Existing rows of the touched partitions whose keys were updated are replaced; the
-    merged partitions are materialised before the overwrite, so the write never reads
-    the files it replaces. Replaying the same batch gives the same table.
+    Existing rows of the touched partitions whose keys were updated are replaced. A partition's
+    earlier version stays current until the new one is complete, so a batch that breaks off loses
+    nothing, and replaying it gives the same table. Read it with :func:`read_upserted`.
     """
     spark = batch.sparkSession
     batch = cut_lineage(batch)
     parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not parts:
         return
-    try:
-        existing = spark.read.schema(batch.schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        existing = None
-    if existing is None:
-        merged = batch
-    else:
-        current = existing.where(F.col(partition_col).isin(*parts))
-        keep = join_null_safe(current, batch.select(*keys), keys, "left_anti")
-        merged = cut_lineage(keep.unionByName(batch))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    current = read_upserted(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema)).where(
+        F.col(partition_col).isin(*parts))
+    merged = join_null_safe(current, batch.select(*keys), keys, "left_anti").unionByName(batch).withColumn("partition", F.col(partition_col))
+    V.replace_partitions(merged, path, batch.select(F.col(partition_col).alias("partition")).distinct(), "batch")
+
+
+def read_upserted(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows that :func:`upsert_by_partition` keeps below ``path``; none before the first batch."""
+    return V.read_latest(spark, path, ddl)

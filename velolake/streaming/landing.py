@@ -23,7 +23,7 @@ from velolake.session import checked_broadcast, cut_lineage
 from velolake.sinks.lake import write_partitions
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
-from velolake.streaming.common import drain, state_dir, stream_table, upsert_by_partition
+from velolake.streaming.common import drain, read_upserted, state_dir, stream_table, upsert_by_partition
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
     path, partitioned by month), kept beside the output. Per folder and month the winner over all archives seen so far is the
     bluebikes name, else the hubway name, the latest landing of a name winning; a batch
     conforms the winners it carries and replaces that folder's month partition. An archive
-    without a readable CSV member is logged as an error and leaves its month as it was.
+    without CSV members, or with damaged ones, is logged as an error and leaves its month as it was.
     """
     base = state_dir(spark, "trip-stream", location)
     registry, lake = f"{base}/seen_archives", f"{base}/bluebikes"
@@ -104,10 +104,10 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = latest_landings(batch)
-        members = A.zip_members_by_suffix(landed).where("selected").select("path", F.lit(True).alias("readable")).distinct()
+        members = A.intact_archives(D.trip_archives_named(landed)).select("path", F.lit(True).alias("readable")).distinct()
         checked = cut_lineage(A.trip_archive_names(landed).join(members, "path", "left"))
         for r in checked.where("readable IS NULL").select("path").toLocalIterator():
-            log.error("archive %s has no readable CSV member; its month stays as loaded before", r["path"])
+            log.error("archive %s has no CSV member or a damaged one; its month stays as loaded before", r["path"])
         named = checked.where("readable").drop("readable")
         months = [r[0] for r in named.select("yyyymm").distinct().collect()]
         if not months:
@@ -115,7 +115,7 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
         # The registry holds one row per archive path, partitioned by month: a batch
         # upserts its archives and reads back only the months it touched.
         upsert_by_partition(named, registry, ["path"], "yyyymm")
-        seen = spark.read.schema(SEEN_DDL).parquet(registry).where(F.col("yyyymm").isin(*months))
+        seen = read_upserted(spark, registry, SEEN_DDL).where(F.col("yyyymm").isin(*months))
         touched = named.select("folder", "yyyymm").distinct()
         rank = F.struct((F.col("kind") == A.PREFERRED_KIND).alias("preferred"), F.col("modificationTime"), F.col("path"))
         winners = seen.join(F.broadcast(touched), ["folder", "yyyymm"]).groupBy("folder", "yyyymm").agg(
@@ -158,7 +158,8 @@ def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = No
         feeds = D.gtfs_feeds_named(latest_landings(batch))
         headers = cut_lineage(D.member_headers(feeds, D.GTFS_RULE))
         records = D.member_records(feeds, D.GTFS_RULE).persist(StorageLevel.MEMORY_AND_DISK)
-        keys = cut_lineage(A.feed_names(feeds).select("path", _folder_key(F.col("path")).alias("file_key")))
+        file_key = F.concat_ws("_", "gtfs_snapshot_date", _folder_key(F.col("path"))).alias("file_key")
+        keys = cut_lineage(A.feed_names(feeds).select("path", file_key))
         parts = [r[0] for r in keys.select("file_key").collect()]
         try:
             for table, (wanted, spec) in FEED_OUT.items():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.text import rider_class
 from velolake.plans.specs import TRIP_COLUMNS
-from velolake.streaming.common import drain, state_dir, stream_table, upsert_by_partition, use_rocksdb_state
+from velolake.streaming.common import drain, read_upserted, state_dir, stream_table, upsert_by_partition, use_rocksdb_state
 
 
 def row_digest(df: DataFrame, columns: list[str]):
@@ -61,7 +61,7 @@ def monthly_counts_stream(spark: SparkSession, root: str, location: str | None =
     q = (counts.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     drain(q)
-    return spark.read.parquet(table).select("yyyymm", "rider_class", "rides")
+    return read_upserted(spark, table, "yyyymm string, rider_class string, rides bigint")
 
 
 def station_hourly_stream(spark: SparkSession, root: str, location: str | None = None,
@@ -84,4 +84,4 @@ def station_hourly_stream(spark: SparkSession, root: str, location: str | None =
     q = (out.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     drain(q)
-    return spark.read.parquet(table).select("start_station_id", "window_start", "departures")
+    return read_upserted(spark, table, "start_station_id string, window_start timestamp_ntz, departures bigint")
