@@ -82,6 +82,43 @@ def test_station_rebalancing_need(spark, folder, trips):
     assert got == wanted and any(n for *_, n in got.values())
 
 
+def test_station_service_level(spark, folder, trips):
+    """Every station walked through day by day and moment by moment."""
+    moves = defaultdict(lambda: defaultdict(Counter))
+    for t in trips:
+        for station, moment, change in ((t["start_station_id"], t["start_time"], -1), (t["end_station_id"], t["end_time"], 1)):
+            if station is not None and moment:
+                moves[station][moment.date()][moment] += change
+    docks = defaultdict(dict)
+    for station, capacity, since in rows(folder, "docks", "station_id, capacity, valid_from"):
+        if capacity is not None and capacity >= 0:
+            docks[station][since] = max(capacity, docks[station].get(since, 0))
+    wanted = defaultdict(lambda: [0, 0.0, 0.0])
+    for station, days in moves.items():
+        known = [d for d in days if any(since <= d for since in docks[station])]
+        if not known:
+            continue
+        day, stock = min(known), None
+        while day <= max(known):
+            capacity = docks[station][max(d for d in docks[station] if d <= day)]
+            stock = capacity // 2 if stock is None else stock
+            midnight = dt.datetime.combine(day, dt.time())
+            moments = sorted({midnight, *days.get(day, ())})
+            for moment, following in zip(moments, [*moments[1:], midnight + dt.timedelta(days=1)]):
+                stock += days.get(day, {}).get(moment, 0)
+                if capacity:
+                    level = wanted[station, f"{day:%Y%m}"]
+                    level[0] += moment == midnight
+                    level[1] += (following - moment).total_seconds() * (stock <= 0)
+                    level[2] += (following - moment).total_seconds() * (stock >= capacity)
+            if day in days:  # quiet days keep the stock
+                stock = min(max(stock, 0), capacity)
+            day += dt.timedelta(days=1)
+    got = {(r.station_id, r.yyyymm): [r.days, r.empty_seconds, r.full_seconds] for r in analyses.station_service_level(spark, folder).collect()}
+    assert got.keys() == wanted.keys() and got
+    assert all(got[k] == pytest.approx(v) for k, v in wanted.items())
+
+
 def test_bike_relocations(spark, folder):
     """A walk along each bike's rides, over the records that name a bike."""
     from tests.brute import bike_rides

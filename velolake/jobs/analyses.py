@@ -228,3 +228,8 @@ def bikes_in_use_peak(spark: SparkSession, root: str) -> DataFrame:
 def station_rebalancing_need(spark: SparkSession, root: str) -> DataFrame:
     """Bikes to add to or remove from each station at each day's end."""
     return B.station_rebalancing_need(_trips(spark, root), read_table(spark, root, "docks"))
+
+
+def station_service_level(spark: SparkSession, root: str) -> DataFrame:
+    """How long each station had no bike or no free dock, per month."""
+    return B.station_service_level(_trips(spark, root), read_table(spark, root, "docks"))

@@ -8,12 +8,14 @@ the next run does the same work again.
 from __future__ import annotations
 
 import logging
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.jobs.landing import backfill_rows, ingest_gtfs_stops
+from velolake.jobs.landing import backfill_records, backfill_rows, ingest_gtfs_stops
 from velolake.operators.merge import best_per_ride
+from velolake.operators.trips import trips_for_analysis
 from velolake.plans import conform as C
 from velolake.plans.specs import TRIP_COLUMNS, TRIP_SCHEMA_DDL
 from velolake.session import checked_broadcast, cut_lineage, fresh_dir, read_table, small_lookup
@@ -191,6 +193,56 @@ def trips_replace_partitions(spark: SparkSession, root: str, store: str | None =
     return _replaced(trips, backfill_rows(spark, root), store or fresh_dir(spark, "trips"), "yyyymm")
 
 
+def audit_months(records: DataFrame, months: list[str], most_dropped: Decimal) -> DataFrame:
+    """Per planned month: its ``records``, how many are ``dropped``, and whether it may be published.
+
+    A month is held back if more than the share ``most_dropped`` is dropped, or if nothing is left.
+    """
+    planned = records.sparkSession.createDataFrame([(m,) for m in months], "yyyymm string")
+    counts = records.groupBy("yyyymm").agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("dropped"))
+    audited = planned.join(F.broadcast(counts), "yyyymm", "left").na.fill(0, ["records", "dropped"])
+    passes = (F.col("dropped") < F.col("records")) & (F.col("dropped") <= F.lit(most_dropped) * F.col("records"))
+    return audited.withColumn("status", F.when(passes, "published").otherwise("held"))
+
+
+def trips_audited_publish(spark: SparkSession, root: str, most_dropped: str = "0.005", store: str | None = None) -> DataFrame:
+    """Replace the backfill's months in the trip table, but hold back those that lost too many records.
+
+    Months are checked before any reader sees them. The new rows of held months are kept in the
+    table ``held`` beside the trip table. Returns every month with its status and rows in the table.
+    """
+    store = store or fresh_dir(spark, "trips")
+    V.start(read_table(spark, root, "bike_trips").select(*TRIP_COLUMNS), store, "yyyymm")
+    months, records = backfill_records(spark, root)
+    records = cut_lineage(records)
+    audit = cut_lineage(audit_months(records, months, Decimal(most_dropped)))
+    for r in audit.where("status = 'held'").orderBy("yyyymm").collect():  # one row for each planned month at most
+        log.warning("month %s is held back: %d of %d records dropped", r.yyyymm, r.dropped, r.records)
+    rows = records.where(F.col("reason").isNull()).join(F.broadcast(audit.select("yyyymm", "status")), "yyyymm").select(*TRIP_COLUMNS, "status")
+    write = V.new_write()
+    V.write_beside(rows.where("status = 'held'").drop("status"), store, "held", write)
+    published = rows.where("status = 'published'").drop("status").withColumn("partition", F.col("yyyymm"))
+    V.replace_partitions(published, store, audit.where("status = 'published'").select(F.col("yyyymm").alias("partition")), "audited", write)
+    table = V.latest_versions(V.version_log(spark, store)).select(F.col("partition").alias("yyyymm"), F.col("rows").alias("table_rows"))
+    zero = F.lit(0).cast("bigint")
+    return audit.join(table, "yyyymm", "full").select(
+        "yyyymm", F.coalesce("status", F.lit("untouched")).alias("status"), *[F.coalesce(c, zero).alias(c) for c in ("records", "dropped", "table_rows")])
+
+
+def held_trips(spark: SparkSession, store: str) -> DataFrame:
+    """The new rows of the months that :func:`trips_audited_publish` held back."""
+    return V.read_beside(spark, store, "held", TRIP_SCHEMA_DDL)
+
+
+def trips_analysis_table(spark: SparkSession, root: str, database: str = K.DEFAULT_DATABASE) -> DataFrame:
+    """The trip table after the backfill, published for analyses as a table partitioned by month."""
+    db = K.ensure_database(spark, database, f"{fresh_dir(spark, 'analysis')}/{database}.db")
+    ready = trips_for_analysis(trips_replace_partitions(spark, root))
+    table = f"{db}.trips_for_analysis"
+    K.table_overwrite(ready, table, "yyyymm")
+    return spark.table(table).select(*ready.columns)
+
+
 def trips_dedupe_exact(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The trip table without the identical copies of repeated appends; only months with copies are rewritten."""
     trips = read_table(spark, root, "bike_trips").select(*TRIP_COLUMNS)

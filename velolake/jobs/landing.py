@@ -76,6 +76,13 @@ def backfill_rows(spark: SparkSession, root: str) -> DataFrame:
     return conformed_months(_archives(spark, root), months)
 
 
+def backfill_records(spark: SparkSession, root: str) -> tuple[list[str], DataFrame]:
+    """The backfill's months, and all their records with the ``reason`` why a load drops them (NULL if kept)."""
+    months = month_plan(BACKFILL_START, BACKFILL_RUN_DATE, 0)
+    headers, records = trip_inputs(chosen_archive_rows(_archives(spark, root), months))
+    return months, C.typed_trips(records, headers, keep_malformed=True).select(*TRIP_COLUMNS, "reason")
+
+
 def archive_resolve(spark: SparkSession, root: str) -> DataFrame:
     """Per system folder and month: the bluebikes archive, else the hubway one."""
     return A.archive_resolve(_archives(spark, root))

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.operators.trips import distinct_trips, station_daily_flow
+from velolake.operators.trips import distinct_trips, duration_seconds, station_daily_flow
 from velolake.plans.specs import TRIP_COLUMNS
 
 
@@ -47,6 +47,14 @@ def dock_periods(docks: DataFrame) -> DataFrame:
     return daily.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("station_id").orderBy("valid_from")))
 
 
+def with_capacity(days: DataFrame, docks: DataFrame) -> DataFrame:
+    """Rows with ``station_id`` and ``flow_date``, and the station's ``capacity`` on that day."""
+    periods = dock_periods(docks)
+    valid = (days["station_id"] == periods["station_id"]) & (F.col("flow_date") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("flow_date") < F.col("valid_to")))
+    return days.join(periods, valid, "left").select(*[days[c] for c in days.columns], "capacity")
+
+
 def _balance(days: pd.DataFrame) -> pd.DataFrame:
     """One station's need per day; its rows are at most as many as there are days."""
     days = days.sort_values("flow_date")
@@ -67,14 +75,50 @@ def station_rebalancing_need(trips: DataFrame, docks: DataFrame) -> DataFrame:
     A station opens half full on its first day with a capacity. What it holds at a day's end is
     brought back between nothing and that day's capacity, and carried to its next day.
     """
-    flows, periods = station_daily_flow(trips).select("station_id", "flow_date", "net"), dock_periods(docks)
-    valid = (flows["station_id"] == periods["station_id"]) & (F.col("flow_date") >= F.col("valid_from")) & (
-        F.col("valid_to").isNull() | (F.col("flow_date") < F.col("valid_to")))
-    days = flows.join(periods, valid, "left").select(flows["station_id"], "flow_date", "net", "capacity")
+    days = with_capacity(station_daily_flow(trips).select("station_id", "flow_date", "net"), docks)
     return days.groupBy("station_id").applyInPandas(
         _balance, "station_id string, flow_date date, net bigint, capacity int, need bigint")
 
 
+def station_service_level(trips: DataFrame, docks: DataFrame) -> DataFrame:
+    """Per station and month: the counted days, and the seconds without a bike and without a free dock.
+
+    A station is followed from its first to its last day with trips and a known capacity, quiet days
+    between them included. Stock is brought back into bounds at each day's end, as
+    :func:`station_rebalancing_need` plans it. Days without any dock are not counted.
+    """
+    needs = station_rebalancing_need(trips, docks).where(F.col("capacity").isNotNull())
+    by_day = Window.partitionBy("station_id").orderBy("flow_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.floor(F.first("capacity").over(by_day) / 2) + F.coalesce(F.sum(F.col("net") + F.col("need")).over(earlier), F.lit(0))
+    until = F.coalesce(F.date_sub(F.lead("flow_date").over(by_day), 1), F.col("flow_date"))
+    spans = needs.select("station_id", "flow_date", "net", "need", opening.alias("opening"), until.alias("until"))
+    days = spans.select("*", F.explode(F.sequence("flow_date", "until")).alias("day"))
+    stock = F.col("opening") + F.when(F.col("day") > F.col("flow_date"), F.col("net") + F.col("need")).otherwise(0)
+    opened = with_capacity(days.select("station_id", F.col("day").alias("flow_date"), stock.alias("change")), docks)
+
+    # Every day begins with its stock as one change; its trips follow.
+    def move(end: str, change: int):
+        return F.struct(F.col(f"{end}_station_id").alias("station_id"), F.col(f"{end}_time").alias("moment"), F.lit(change).cast("long").alias("change"))
+
+    moves = distinct_trips(trips).select(F.inline(F.array(move("start", -1), move("end", 1)))).where(
+        F.col("station_id").isNotNull() & F.col("moment").isNotNull())
+    begun = opened.select("station_id", F.col("flow_date").cast("timestamp_ntz").alias("moment"), "change", "capacity")
+    changes = begun.unionByName(moves, allowMissingColumns=True).groupBy("station_id", "moment").agg(
+        F.sum("change").alias("change"), F.max("capacity").alias("capacity")).withColumn("day", F.to_date("moment"))
+    inside = Window.partitionBy("station_id", "day").orderBy("moment")
+    end = F.coalesce(F.lead("moment").over(inside), F.date_add("day", 1).cast("timestamp_ntz"))
+    levels = changes.select("station_id", "day", F.sum("change").over(inside).alias("stock"), F.first("capacity").over(inside).alias("capacity"),
+                            duration_seconds(F.col("moment"), end).alias("seconds"), (F.row_number().over(inside) == 1).alias("begins"))
+
+    def seconds(where):
+        return F.sum(F.when(where, F.col("seconds")).otherwise(0.0))
+
+    return levels.where(F.col("capacity") > 0).groupBy("station_id", F.date_format("day", "yyyyMM").alias("yyyymm")).agg(
+        F.count_if("begins").alias("days"), seconds(F.col("stock") <= 0).alias("empty_seconds"),
+        seconds(F.col("stock") >= F.col("capacity")).alias("full_seconds"))
+
+
 def bike_relocations(rides: DataFrame) -> DataFrame:
     """Rides that start elsewhere than their bike's previous ride ended.
 

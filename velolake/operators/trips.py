@@ -9,15 +9,18 @@ about a tenth of all trips) costs no more than a cold one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.geo import EARTH_RADIUS_KM, haversine
+from velolake.functions.geo import EARTH_RADIUS_KM, EARTH_RADIUS_M, haversine
 from velolake.functions.months import month_of
 from velolake.functions.text import rider_class
 from velolake.operators.quantiles import exact_median
 from velolake.plans.specs import TRIP_COLUMNS, TRIPS
-from velolake.session import join_null_safe
+from velolake.session import join_null_safe, small_lookup
 
 SECONDS_PER_DAY = 86_400
 
@@ -229,24 +232,28 @@ def _null_island(lat: Column, lng: Column) -> Column:
     return (lat == 0) & (lng == 0)
 
 
-def implausible_trips(trips: DataFrame) -> DataFrame:
-    """Rows per month and issue; a row counts under every issue it has (repeats counted)."""
+def trip_issues() -> dict[str, Column]:
+    """Checks that the load itself does not make: a condition per issue, never NULL."""
     s, e = F.col("start_time"), F.col("end_time")
-    secs = duration_seconds(s, e)
     coords_bad = (
         _bad_lat(F.col("start_lat")) | _bad_lat(F.col("end_lat"))
         | _bad_lng(F.col("start_lng")) | _bad_lng(F.col("end_lng"))
         | F.coalesce(_null_island(F.col("start_lat"), F.col("start_lng")), F.lit(False))
         | F.coalesce(_null_island(F.col("end_lat"), F.col("end_lng")), F.lit(False))
     )
-    checks = {
+    return {
         "end_before_start": s.isNotNull() & e.isNotNull() & (e < s),
-        "over_24h": s.isNotNull() & e.isNotNull() & (secs > SECONDS_PER_DAY),
+        "over_24h": s.isNotNull() & e.isNotNull() & (duration_seconds(s, e) > SECONDS_PER_DAY),
         "missing_end": e.isNull(),
         "missing_end_station": F.col("end_station_id").isNull(),
         "outside_month": s.isNotNull() & (month_of(s) != F.col("yyyymm")),
         "bad_coordinate": F.coalesce(coords_bad, F.lit(False)),
     }
+
+
+def implausible_trips(trips: DataFrame) -> DataFrame:
+    """Rows per month and issue; a row counts under every issue it has (repeats counted)."""
+    checks = trip_issues()
     # Count every issue per month in one aggregation, then unpivot the small result.
     agg = trips.groupBy("yyyymm").agg(*[F.count(F.when(c, 1)).alias(n) for n, c in checks.items()])
     long = agg.unpivot("yyyymm", list(checks), "issue", "rows")
@@ -338,3 +345,26 @@ def station_dimension_latest(trips: DataFrame) -> DataFrame:
         "station_id", "station_name", "lat", "lng", "first_month", "last_month",
         F.coalesce("departures", F.lit(0)).alias("departures"), F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
     )
+
+
+def trips_for_analysis(trips: DataFrame) -> DataFrame:
+    """Every distinct trip once, with what analyses need beside its times and stations.
+
+    Adds the rider class, duration, distance and issues (see :func:`trip_issues`), and gives each
+    station the name that it carried in the trip's month. What cannot be told is NULL.
+    """
+    periods = small_lookup(station_name_history(trips).select("station_id", "station_name", "valid_from", "valid_to"))
+    points = [F.col(c) for c in ("start_lat", "start_lng", "end_lat", "end_lng")]
+    located = F.when(reduce(and_, [p.isNotNull() for p in points]), haversine(*points, EARTH_RADIUS_M))
+    issues = F.array_compact(F.array(*[F.when(check, F.lit(name)) for name, check in sorted(trip_issues().items())]))
+    out = with_rider_class(distinct_trips(trips)).withColumns({
+        "duration_seconds": duration_seconds(F.col("start_time"), F.col("end_time")), "distance_m": located, "issues": issues,
+    }).drop("start_station_name", "end_station_name")
+    for end in ("start", "end"):
+        # Periods of one station do not overlap, so a trip meets at most one.
+        named = periods.select(F.col("station_id").alias("named_id"), F.col("station_name").alias(f"{end}_station_name"), "valid_from", "valid_to")
+        covers = (F.col(f"{end}_station_id") == F.col("named_id")) & F.col("yyyymm").between(F.col("valid_from"), F.col("valid_to"))
+        out = out.join(named, covers, "left").drop("named_id", "valid_from", "valid_to")
+    return out.select(
+        "ride_id", "yyyymm", "start_time", "end_time", "rideable_type", "rider_class", "start_station_id", "start_station_name",
+        "end_station_id", "end_station_name", "duration_seconds", "distance_m", "issues")
