@@ -150,3 +150,29 @@ def test_damaged_archive_does_not_stop_the_stream(spark, tmp_path, caplog):
         ("file:/landing/sys1/202402-bluebikes-tripdata.zip", bytes(damaged), dt.datetime(2024, 3, 1))])
     assert SL.ingest_trips_stream(spark, str(tmp_path)).count() == 50
     assert any("202402" in m for m in caplog.messages)
+
+
+def data_folders(table) -> int:
+    """How many folders below a table hold its files."""
+    return len({file.parent for file in table.rglob("*.parquet")})
+
+
+@pytest.fixture(scope="module")
+def many_feeds(tmp_path_factory):
+    """Two made-up snapshots of each of twelve agencies; the second renames the only stop."""
+    folder = tmp_path_factory.mktemp("feeds")
+    stops = ["stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station"]
+    routes = ["route_id", "agency_id", "route_short_name", "route_long_name", "route_type"]
+    write_landing(folder, "gtfs_feeds", [
+        (f"file:/feeds/agency{a}/transit_gtfs_2024-01-0{day}.zip",
+         {"stops.txt": csv_text(stops, [["s", f"name {day}", "42.1", "-71.1", "0", ""]]),
+          "routes.txt": csv_text(routes, [["r", "1", "R", "Route", "3"]])}, dt.datetime(2024, 1, day))
+        for a in range(12) for day in (1, 2)])
+    return str(folder)
+
+
+def test_feeds_of_one_date_share_a_partition(spark, many_feeds, tmp_path):
+    rows = SL.ingest_gtfs_stream(spark, many_feeds, location=str(tmp_path)).collect()
+    assert sorted((r.table_name, r.gtfs_snapshot_date.day, r.rows) for r in rows) == [
+        (table, day, 12) for table in ("mbta_routes", "mbta_stops") for day in (1, 2)]
+    assert data_folders(tmp_path / "mbta_stops") == data_folders(tmp_path / "mbta_routes") == 2

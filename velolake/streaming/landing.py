@@ -1,10 +1,9 @@
 """Continuous ingest of the landing folders, as Structured Streaming jobs.
 
-Files are read as a stream (``maxFilesPerTrigger`` per micro-batch) and handled in
-``foreachBatch`` with the same batch operators as the weekly jobs. Every write replaces
-partitions keyed by what the batch carries (a month of a system folder, a feed file, a
-micro-batch id), so a batch replayed after a failure or a restart rewrites the same
-partitions: nothing is lost and nothing is loaded twice.
+Files are read as a stream and handled in ``foreachBatch`` with the same batch operators as
+the weekly jobs. A micro-batch writes its rows to a folder of its own and then a log of what
+they replace (a month of a system folder, a feed file, a snapshot's changes), so a batch
+replayed after a failure or a restart writes the same: nothing is lost or loaded twice.
 """
 
 from __future__ import annotations
@@ -19,11 +18,12 @@ from pyspark.sql import functions as F
 from velolake.operators.stops import snapshot_steps, stop_snapshot_diff
 from velolake.plans import conform as C
 from velolake.plans.specs import ROUTES, STOPS, TRIP_COLUMNS, TRIP_SCHEMA_DDL
-from velolake.session import checked_broadcast, cut_lineage
+from velolake.session import checked_broadcast, cut_lineage, small_lookup
 from velolake.sinks.lake import write_partitions
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
-from velolake.streaming.common import drain, read_upserted, state_dir, stream_table, upsert_by_partition
+from velolake.streaming.common import current_rows, drain, newest_batches, read_batches, state_dir, stream_table, write_batch
+from velolake.streaming.common import read_upserted, upsert_by_partition
 
 log = logging.getLogger(__name__)
 
@@ -57,23 +57,23 @@ def archive_arrivals(files: DataFrame) -> DataFrame:
         "late", F.col("days_after_month") > LATE_AFTER_DAYS)
 
 
-ARRIVAL_DDL = "path string, yyyymm string, arrived timestamp, days_after_month int, late boolean, batch bigint"
+ARRIVAL_DDL = "path string, yyyymm string, arrived timestamp, days_after_month int, late boolean"
 
 
-def archive_arrival_monitor(spark: SparkSession, root: str, location: str | None = None, max_files: int = 1) -> DataFrame:
+def archive_arrival_monitor(spark: SparkSession, root: str, location: str | None = None, max_files: int | None = None) -> DataFrame:
     """Watch the landing folder and flag monthly trip archives that arrive late."""
     base = state_dir(spark, "arrivals", location)
     table = f"{base}/archive_arrivals"
     files = stream_table(spark, root, "trip_archives", max_files).select("path", "modificationTime")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = cut_lineage(archive_arrivals(batch).withColumn("batch", F.lit(batch_id).cast("bigint")))
+        arrivals = cut_lineage(archive_arrivals(batch))
         for r in arrivals.where("late").select("path", "days_after_month").toLocalIterator():
             log.warning("late archive %s arrived %d days after its month", r["path"], r["days_after_month"])
-        write_partitions(arrivals, table, "batch", [str(batch_id)])
+        write_batch(arrivals, table, batch_id)
 
     _run(files, handle, base)
-    return _read_or_empty(spark, table, ARRIVAL_DDL).select("path", "yyyymm", "arrived", "days_after_month", "late")
+    return read_batches(spark, table, ARRIVAL_DDL).select("path", "yyyymm", "arrived", "days_after_month", "late")
 
 
 def latest_landings(files: DataFrame) -> DataFrame:
@@ -145,35 +145,34 @@ FEED_OUT = {
 }
 
 
-def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int = 1) -> DataFrame:
+def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int | None = None) -> DataFrame:
     """Load each feed snapshot as it lands; returns rows per table and snapshot date.
 
-    Each feed file owns one partition per table (snapshot date and a key of its path),
-    so a replayed or re-landed file replaces its own rows and nothing else.
+    Both tables are partitioned by snapshot date and keep the path of each row's feed, so a
+    replayed or re-landed file replaces its own rows and nothing else.
     """
     base = state_dir(spark, "gtfs-stream", location)
+    landed = f"{base}/landed_feeds"
     files = stream_table(spark, root, "gtfs_feeds", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = D.gtfs_feeds_named(latest_landings(batch))
         headers = cut_lineage(D.member_headers(feeds, D.GTFS_RULE))
         records = D.member_records(feeds, D.GTFS_RULE).persist(StorageLevel.MEMORY_AND_DISK)
-        file_key = F.concat_ws("_", "gtfs_snapshot_date", _folder_key(F.col("path"))).alias("file_key")
-        keys = cut_lineage(A.feed_names(feeds).select("path", file_key))
-        parts = [r[0] for r in keys.select("file_key").collect()]
         try:
             for table, (wanted, spec) in FEED_OUT.items():
                 typed = C.typed_gtfs(records, headers, spec, wanted)
-                kept = typed.where(F.col("reason").isNull()).join(F.broadcast(keys), "path")
-                cols = [*spec.names, "gtfs_snapshot_date", "file_key"]
-                write_partitions(kept.select(*cols), f"{base}/{table}", "file_key", parts)
+                kept = typed.where(F.col("reason").isNull()).select("path", *spec.names, "gtfs_snapshot_date")
+                write_batch(kept.hint("rebalance", "gtfs_snapshot_date"), f"{base}/{table}", batch_id, "gtfs_snapshot_date")
         finally:
             records.unpersist()
+        write_batch(A.feed_names(feeds).select("path"), landed, batch_id)
 
     _run(files, handle, base)
     outs = []
     for table in FEED_OUT:
-        df = _read_or_empty(spark, f"{base}/{table}", "gtfs_snapshot_date date, file_key string")
+        df = current_rows(read_batches(spark, f"{base}/{table}", "path string, gtfs_snapshot_date date"),
+                          read_batches(spark, landed, "path string"), ["path"])
         outs.append(df.groupBy("gtfs_snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
                     .select(F.lit(table).alias("table_name"), "gtfs_snapshot_date", "rows"))
     return outs[0].unionByName(outs[1])
