@@ -176,3 +176,9 @@ def test_feeds_of_one_date_share_a_partition(spark, many_feeds, tmp_path):
     assert sorted((r.table_name, r.gtfs_snapshot_date.day, r.rows) for r in rows) == [
         (table, day, 12) for table in ("mbta_routes", "mbta_stops") for day in (1, 2)]
     assert data_folders(tmp_path / "mbta_stops") == data_folders(tmp_path / "mbta_routes") == 2
+
+
+def test_small_files_share_a_micro_batch(spark, sf, tmp_path):
+    root = land_in_pieces(sf, "bike_trips", tmp_path, pieces=4)
+    ST.monthly_counts_stream(spark, root, location=str(tmp_path / "state"))
+    assert len([f for f in (tmp_path / "state/checkpoint/commits").iterdir() if f.name.isdigit()]) == 1

@@ -2,8 +2,8 @@
 
 Trip rows arrive as a stream. A row identical to one seen before (all 14 columns, NULLs
 equal) is dropped however late it comes, through streaming de-duplication whose state
-lives in the checkpoint. Aggregates run in update mode and are merged into partitioned
-result tables, so each micro-batch rewrites only the partitions it touched.
+lives in the checkpoint. Each micro-batch counts the rows that are new and adds these counts
+to the result table, whose readers sum them up; nothing written before is read or rewritten.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from velolake.functions.text import rider_class
 from velolake.plans.specs import TRIP_COLUMNS
-from velolake.streaming.common import drain, read_upserted, state_dir, stream_table, upsert_by_partition, use_rocksdb_state
+from velolake.streaming.common import drain, read_batches, state_dir, stream_table, use_rocksdb_state, write_batch
+from velolake.streaming.common import read_upserted, upsert_by_partition
 
 
 def row_digest(df: DataFrame, columns: list[str]):
@@ -45,23 +46,29 @@ def unique_trips(trips: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["row_key"]).drop("row_key")
 
 
+def _counted(trips: DataFrame, keys: list[Column], name: str, ddl: str, base: str) -> DataFrame:
+    """Distinct streamed ``trips`` per ``keys``, as the column ``name`` beside those of ``ddl``.
+
+    The counts of every micro-batch are kept below ``base``, with the stream's progress.
+    """
+    spark, table = trips.sparkSession, f"{base}/{name}"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)), table, batch_id)
+
+    drain(unique_trips(trips).writeStream.foreachBatch(add).option("checkpointLocation", f"{base}/checkpoint")
+          .trigger(availableNow=True).start())
+    counts = read_batches(spark, table, f"{ddl}, {name} bigint").drop("batch")
+    return counts.groupBy(*[c for c in counts.columns if c != name]).agg(F.sum(name).alias(name))
+
+
 def monthly_counts_stream(spark: SparkSession, root: str, location: str | None = None,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Monthly ride counts per rider class, kept current as trip rows stream in."""
     use_rocksdb_state(spark)
-    base = state_dir(spark, "monthly-counts", location)
-    table = f"{base}/monthly_ride_counts"
-    trips = unique_trips(stream_table(spark, root, "bike_trips", max_files))
-    counts = trips.withColumn("rider_class", rider_class(F.col("member_type"))).groupBy(
-        "yyyymm", "rider_class").agg(F.count(F.lit(1)).alias("rides"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_partition(batch.withColumn("part", F.col("yyyymm")), table, ["yyyymm", "rider_class"], "part")
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(publish)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    drain(q)
-    return read_upserted(spark, table, "yyyymm string, rider_class string, rides bigint")
+    keys = [F.col("yyyymm"), rider_class(F.col("member_type")).alias("rider_class")]
+    return _counted(stream_table(spark, root, "bike_trips", max_files), keys, "rides", "yyyymm string, rider_class string",
+                    state_dir(spark, "monthly-counts", location))
 
 
 def station_hourly_stream(spark: SparkSession, root: str, location: str | None = None,
