@@ -182,3 +182,14 @@ def test_small_files_share_a_micro_batch(spark, sf, tmp_path):
     root = land_in_pieces(sf, "bike_trips", tmp_path, pieces=4)
     ST.monthly_counts_stream(spark, root, location=str(tmp_path / "state"))
     assert len([f for f in (tmp_path / "state/checkpoint/commits").iterdir() if f.name.isdigit()]) == 1
+
+
+def test_departures_counted_before_are_not_written_again(spark, sf, tmp_path):
+    trips = spark.read.parquet(f"{sf}/bike_trips.parquet").where("start_station_id IS NOT NULL AND start_time IS NOT NULL").limit(1)
+    (tmp_path / "bike_trips.parquet").mkdir()
+    for hours in range(3):  # one ride, again an hour later each time: made up for the test
+        later = trips.withColumn("start_time", F.col("start_time") + F.expr(f"INTERVAL {hours} HOUR"))
+        pq.write_table(later.toArrow(), tmp_path / f"bike_trips.parquet/part-{hours}.parquet")
+    assert ST.station_hourly_stream(spark, str(tmp_path), location=str(tmp_path / "state"), max_files=1).count() == 3
+    written = [f for f in (tmp_path / "state").rglob("*.parquet") if "log" not in f.parts]
+    assert sum(pq.read_metadata(f).num_rows for f in written) == 3

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from velolake.functions.text import rider_class
 from velolake.plans.specs import TRIP_COLUMNS
 from velolake.streaming.common import drain, read_batches, state_dir, stream_table, use_rocksdb_state, write_batch
-from velolake.streaming.common import read_upserted, upsert_by_partition
 
 
 def row_digest(df: DataFrame, columns: list[str]):
@@ -72,23 +71,10 @@ def monthly_counts_stream(spark: SparkSession, root: str, location: str | None =
 
 
 def station_hourly_stream(spark: SparkSession, root: str, location: str | None = None,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Departures per station and calendar hour of start, by event time, late rows kept."""
     use_rocksdb_state(spark)
-    base = state_dir(spark, "station-hourly", location)
-    table = f"{base}/station_hourly_departures"
-    trips = unique_trips(stream_table(spark, root, "bike_trips", max_files)).where(
-        F.col("start_time").isNotNull() & F.col("start_station_id").isNotNull())
-    hourly = trips.groupBy("start_station_id", F.window("start_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("departures"))
-    out = hourly.select("start_station_id", F.col("w.start").alias("window_start"), "departures")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Month partitions: a batch rewrites the few months it touched, in few files.
-        month = F.date_format("window_start", "yyyyMM")
-        upsert_by_partition(batch.withColumn("month", month), table, ["start_station_id", "window_start"], "month")
-
-    q = (out.writeStream.outputMode("update").foreachBatch(publish)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    drain(q)
-    return read_upserted(spark, table, "start_station_id string, window_start timestamp_ntz, departures bigint")
+    trips = stream_table(spark, root, "bike_trips", max_files).where("start_time IS NOT NULL AND start_station_id IS NOT NULL")
+    keys = [F.col("start_station_id"), F.window("start_time", "1 hour")["start"].alias("window_start")]
+    return _counted(trips, keys, "departures", "start_station_id string, window_start timestamp_ntz",
+                    state_dir(spark, "station-hourly", location))
