@@ -178,6 +178,13 @@ def test_feeds_of_one_date_share_a_partition(spark, many_feeds, tmp_path):
     assert data_folders(tmp_path / "mbta_stops") == data_folders(tmp_path / "mbta_routes") == 2
 
 
+def test_snapshots_of_one_batch_share_a_folder(spark, many_feeds, tmp_path):
+    rows = SL.feed_stop_changes_stream(spark, many_feeds, location=str(tmp_path)).collect()
+    assert sorted((r.agency, r.gtfs_snapshot_date.day, r.stop_id, r.change) for r in rows) == sorted(
+        (f"file:/feeds/agency{a}", 2, "s", "renamed") for a in range(12))
+    assert data_folders(tmp_path / "stop_store") == data_folders(tmp_path / "stop_changes") == 1
+
+
 def test_small_files_share_a_micro_batch(spark, sf, tmp_path):
     root = land_in_pieces(sf, "bike_trips", tmp_path, pieces=4)
     ST.monthly_counts_stream(spark, root, location=str(tmp_path / "state"))

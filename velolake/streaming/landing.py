@@ -178,57 +178,50 @@ def ingest_gtfs_stream(spark: SparkSession, root: str, location: str | None = No
     return outs[0].unionByName(outs[1])
 
 
-STORE_DDL = ("agency string, stop_id string, stop_name string, stop_lat double, stop_lon double, "
-             "location_type bigint, parent_station string, gtfs_snapshot_date date, part string")
-CHANGE_DDL = "agency string, gtfs_snapshot_date date, stop_id string, change string, part string"
-SNAPSHOT_DDL = "agency string, gtfs_snapshot_date date, batch bigint"
+SNAPSHOT = ["agency", "gtfs_snapshot_date"]
+SNAPSHOT_DDL = "agency string, gtfs_snapshot_date date"
+STORE_DDL = (f"{SNAPSHOT_DDL}, stop_id string, stop_name string, stop_lat double, stop_lon double, "
+             "location_type bigint, parent_station string")
+CHANGE_DDL = f"{SNAPSHOT_DDL}, stop_id string, change string"
 
 
-def feed_stop_changes_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int = 1) -> DataFrame:
+def feed_stop_changes_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int | None = None) -> DataFrame:
     """As feeds land, how each agency's stops changed against its previous snapshot.
 
-    Stops of every landed snapshot are kept in a store partitioned by agency and date,
-    and a small registry lists the snapshots seen. A batch recomputes the diffs of the
+    The stops of every landed snapshot are kept in a store, and a small registry lists the
+    snapshots and the batches that brought them. A batch recomputes the diffs of the
     snapshots it brings and of the snapshot that follows each of them (its predecessor
-    may have changed), reading from the store only those snapshots and their
-    predecessors, and replaces exactly those partitions of the change log. Work per
-    batch follows the batch, not the history.
+    may have changed), reading from the store only the batches that hold those snapshots
+    and their predecessors, and replaces exactly those diffs in the change log.
     """
     base = state_dir(spark, "stop-changes", location)
-    store, changes, registry = f"{base}/stop_store", f"{base}/stop_changes", f"{base}/snapshots"
+    store, registry, changes, compared = (f"{base}/{t}" for t in ("stop_store", "snapshots", "stop_changes", "compared"))
     files = stream_table(spark, root, "gtfs_feeds", max_files)
-    part = F.concat_ws("_", _folder_key(F.col("agency")), F.date_format("gtfs_snapshot_date", "yyyyMMdd"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         feeds = D.gtfs_feeds_named(latest_landings(batch))
-        headers = D.member_headers(feeds, D.GTFS_RULE)
-        records = D.member_records(feeds, D.GTFS_RULE)
-        agencies = F.broadcast(cut_lineage(A.feed_names(feeds).select("path", "agency")))
-        typed = C.typed_gtfs(records, headers, STOPS, "stops.txt")
-        stops = typed.where(F.col("reason").isNull()).join(agencies, "path").select(
-            "agency", "stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station",
-            "gtfs_snapshot_date").withColumn("part", part)
-        stops = cut_lineage(stops)
-        new_keys = cut_lineage(stops.select("agency", "gtfs_snapshot_date").distinct())
-        if new_keys.isEmpty():
+        typed = C.typed_gtfs(D.member_records(feeds, D.GTFS_RULE), cut_lineage(D.member_headers(feeds, D.GTFS_RULE)), STOPS, "stops.txt")
+        stops = typed.where(F.col("reason").isNull()).select(A.folder_of(F.col("path")).alias("agency"), "gtfs_snapshot_date", *STOPS.names)
+        write_batch(stops, store, batch_id)
+        stored = read_batches(spark, store, STORE_DDL)
+        new = cut_lineage(stored.where(F.col("batch") == batch_id).select(*SNAPSHOT).distinct())
+        if new.isEmpty():
             return
-        write_partitions(stops, store, "part", [r[0] for r in new_keys.select(part).collect()])
-        write_partitions(new_keys.withColumn("batch", F.lit(batch_id).cast("bigint")), registry, "batch",
-                         [str(batch_id)])
+        write_batch(new, registry, batch_id)
         # One row per snapshot seen: small, so its steps and the key lists stay small.
-        known = spark.read.schema(SNAPSHOT_DDL).parquet(registry).select("agency", "gtfs_snapshot_date").distinct()
+        known = newest_batches(read_batches(spark, registry, SNAPSHOT_DDL), SNAPSHOT)
         steps = cut_lineage(snapshot_steps(known, scope=("agency",)))
-        mine = steps.join(F.broadcast(new_keys), ["agency", "gtfs_snapshot_date"])
-        following = mine.where(F.col("next_date").isNotNull()).select(
-            "agency", F.col("next_date").alias("gtfs_snapshot_date"))
-        affected = cut_lineage(new_keys.unionByName(following).distinct())
-        before = steps.join(F.broadcast(affected), ["agency", "gtfs_snapshot_date"]).where(
-            F.col("prev_date").isNotNull()).select("agency", F.col("prev_date").alias("gtfs_snapshot_date"))
-        needed = [r[0] for r in affected.unionByName(before).distinct().select(part).collect()]
-        history = spark.read.schema(STORE_DDL).parquet(store).where(F.col("part").isin(*needed))
-        diffs = stop_snapshot_diff(history.drop("part"), scope=("agency",))
-        out = diffs.join(F.broadcast(affected), ["agency", "gtfs_snapshot_date"]).withColumn("part", part)
-        write_partitions(out, changes, "part", [r[0] for r in affected.select(part).collect()])
+        following = steps.join(new, SNAPSHOT).where(F.col("next_date").isNotNull()).select("agency", F.col("next_date").alias("gtfs_snapshot_date"))
+        affected = cut_lineage(new.unionByName(following).distinct())
+        before = steps.join(affected, SNAPSHOT).where(F.col("prev_date").isNotNull()).select(
+            "agency", F.col("prev_date").alias("gtfs_snapshot_date"))
+        needed = small_lookup(known.join(affected.unionByName(before).distinct(), SNAPSHOT))
+        batches = [r.batch for r in needed.select("batch").distinct().collect()]
+        history = stored.where(F.col("batch").isin(*batches)).join(needed, [*SNAPSHOT, "batch"], "left_semi").drop("batch")
+        diffs = stop_snapshot_diff(history, scope=("agency",))
+        write_batch(diffs.join(checked_broadcast(affected), SNAPSHOT, "left_semi"), changes, batch_id)
+        write_batch(affected, compared, batch_id)
 
     _run(files, handle, base)
-    return _read_or_empty(spark, changes, CHANGE_DDL).select("agency", "gtfs_snapshot_date", "stop_id", "change")
+    return current_rows(read_batches(spark, changes, CHANGE_DDL), read_batches(spark, compared, SNAPSHOT_DDL), SNAPSHOT).select(
+        *SNAPSHOT, "stop_id", "change")
