@@ -185,6 +185,14 @@ def test_snapshots_of_one_batch_share_a_folder(spark, many_feeds, tmp_path):
     assert data_folders(tmp_path / "stop_store") == data_folders(tmp_path / "stop_changes") == 1
 
 
+def test_archives_of_one_month_share_a_partition(spark, tmp_path):
+    write_landing(tmp_path, "trip_archives", [
+        (f"file:/landing/sys{i}/202401-bluebikes-tripdata.zip", trip_archive(f"ride{i}"), dt.datetime(2024, 2, 1)) for i in range(12)])
+    rows = SL.ingest_trips_stream(spark, str(tmp_path), location=str(tmp_path / "state")).collect()
+    assert sorted(r.ride_id for r in rows) == sorted(f"ride{i}" for i in range(12))
+    assert data_folders(tmp_path / "state" / "bluebikes") == 1
+
+
 def test_small_files_share_a_micro_batch(spark, sf, tmp_path):
     root = land_in_pieces(sf, "bike_trips", tmp_path, pieces=4)
     ST.monthly_counts_stream(spark, root, location=str(tmp_path / "state"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +18,9 @@ from velolake.operators.stops import snapshot_steps, stop_snapshot_diff
 from velolake.plans import conform as C
 from velolake.plans.specs import ROUTES, STOPS, TRIP_COLUMNS, TRIP_SCHEMA_DDL
 from velolake.session import checked_broadcast, cut_lineage, small_lookup
-from velolake.sinks.lake import write_partitions
 from velolake.sources import archives as A
 from velolake.sources import delimited as D
 from velolake.streaming.common import current_rows, drain, newest_batches, read_batches, state_dir, stream_table, write_batch
-from velolake.streaming.common import read_upserted, upsert_by_partition
 
 log = logging.getLogger(__name__)
 
@@ -38,16 +35,6 @@ def _run(stream: DataFrame, handler, base: str) -> None:
     drain(q)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A result table, or an empty one when no batch has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def archive_arrivals(files: DataFrame) -> DataFrame:
     """Pattern-named archives with days after their month's end and a late flag."""
     named = A.trip_archive_names(files)
@@ -83,23 +70,20 @@ def latest_landings(files: DataFrame) -> DataFrame:
 
 
 SEEN_DDL = "path string, modificationTime timestamp, folder string, yyyymm string, kind string"
+LOADED_DDL = "path string, folder string, yyyymm string"
 
 
-def _folder_key(folder):
-    return F.abs(F.xxhash64(folder)).cast("string")
-
-
-def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int = 1) -> DataFrame:
+def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = None, max_files: int | None = None) -> DataFrame:
     """Conform trip archives as they land; a preferred or re-landed archive replaces its month.
 
-    Progress is the stream checkpoint plus a registry of every archive seen (one row per
-    path, partitioned by month), kept beside the output. Per folder and month the winner over all archives seen so far is the
+    Progress is the stream checkpoint plus two logs beside the output: the archives seen, and
+    those loaded. Per folder and month the winner over all archives seen so far is the
     bluebikes name, else the hubway name, the latest landing of a name winning; a batch
-    conforms the winners it carries and replaces that folder's month partition. An archive
+    conforms the winners it carries, and they replace that folder's month. An archive
     without CSV members, or with damaged ones, is logged as an error and leaves its month as it was.
     """
     base = state_dir(spark, "trip-stream", location)
-    registry, lake = f"{base}/seen_archives", f"{base}/bluebikes"
+    registry, loaded, lake = f"{base}/seen_archives", f"{base}/loaded_archives", f"{base}/bluebikes"
     files = stream_table(spark, root, "trip_archives", max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -109,33 +93,25 @@ def ingest_trips_stream(spark: SparkSession, root: str, location: str | None = N
         for r in checked.where("readable IS NULL").select("path").toLocalIterator():
             log.error("archive %s has no CSV member or a damaged one; its month stays as loaded before", r["path"])
         named = checked.where("readable").drop("readable")
-        months = [r[0] for r in named.select("yyyymm").distinct().collect()]
-        if not months:
-            return
-        # The registry holds one row per archive path, partitioned by month: a batch
-        # upserts its archives and reads back only the months it touched.
-        upsert_by_partition(named, registry, ["path"], "yyyymm")
-        seen = read_upserted(spark, registry, SEEN_DDL).where(F.col("yyyymm").isin(*months))
-        touched = named.select("folder", "yyyymm").distinct()
+        write_batch(named, registry, batch_id)
+        # Of a path seen before, only its last landing counts.
+        seen = read_batches(spark, registry, SEEN_DDL).join(named.select("folder", "yyyymm").distinct(), ["folder", "yyyymm"])
+        last = seen.groupBy("folder", "yyyymm", "path", "kind").agg(F.max_by("modificationTime", "batch").alias("modificationTime"))
         rank = F.struct((F.col("kind") == A.PREFERRED_KIND).alias("preferred"), F.col("modificationTime"), F.col("path"))
-        winners = seen.join(F.broadcast(touched), ["folder", "yyyymm"]).groupBy("folder", "yyyymm").agg(
-            F.max(rank).alias("w"))
-        winners = cut_lineage(winners.select("folder", "yyyymm", F.col("w.path").alias("path")))
+        winners = last.groupBy("folder", "yyyymm").agg(F.max(rank).alias("w")).select("folder", "yyyymm", F.col("w.path").alias("path"))
         # A winner of this batch, not an earlier one whose path landed again unreadable.
-        current = winners.join(named.select("path"), "path", "left_semi")
-        mine = landed.join(checked_broadcast(current.select("path", "folder", "yyyymm")), "path")
-        if mine.isEmpty():
+        current = cut_lineage(winners.join(named.select("path"), "path", "left_semi").select("path", "folder", "yyyymm"))
+        if current.isEmpty():
             return
-        headers = D.member_headers(mine, D.TRIP_RULE)
-        records = D.member_records(mine, D.TRIP_RULE)
-        part = F.concat_ws("_", "yyyymm", _folder_key(F.col("folder"))).alias("part")
-        owners = F.broadcast(cut_lineage(mine.select("path", "folder", part)))
-        rows = C.conform_trips(records, headers).join(owners, "path")
-        parts = [r[0] for r in owners.select("part").distinct().collect()]
-        write_partitions(rows.select(*TRIP_COLUMNS, "part"), lake, "part", parts)
+        mine = landed.join(checked_broadcast(current.select("path")), "path")
+        rows = C.conform_trips(D.member_records(mine, D.TRIP_RULE), D.member_headers(mine, D.TRIP_RULE))
+        write_batch(rows.select("path", *TRIP_COLUMNS).hint("rebalance", "yyyymm"), lake, batch_id, "yyyymm")
+        write_batch(current, loaded, batch_id)
 
     _run(files, handle, base)
-    return _read_or_empty(spark, lake, TRIP_SCHEMA_DDL).select(*TRIP_COLUMNS)
+    log_of_months = read_batches(spark, loaded, LOADED_DDL)
+    newest = log_of_months.join(newest_batches(log_of_months, ["folder", "yyyymm"]), ["folder", "yyyymm", "batch"])
+    return current_rows(read_batches(spark, lake, f"path string, {TRIP_SCHEMA_DDL}"), newest, ["path"]).select(*TRIP_COLUMNS)
 
 
 # Published feed tables and the member and spec that feed them.
