@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -119,3 +120,18 @@ def test_station_summary_equals_a_new_one(spark, data_root, tables):
         out[r[-1], r[start]] += 1
         back[r[-1], r[end]] += 1
     assert got == Counter((m, s, out[m, s], back[m, s]) for m, s in out.keys() | back.keys() if s is not None)
+
+
+def test_merge_keeps_little_beside_its_table(spark, tmp_path):
+    def scratch() -> int:
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.parent.rglob("*") if f.is_file())
+
+    store = str(tmp_path / "store")
+    one = spark.createDataFrame([trip("a", "202401", name="a long station name " * 5)], deliveries.TRIP_SCHEMA_DDL)
+    deliveries.start_trip_table(spark, store, one)
+    rides = one.drop("ride_id").crossJoin(spark.range(20_000).select(F.col("id").cast("string").alias("ride_id")))
+    before = scratch()
+    deliveries.merge_delivery(spark, store, 1, rides)
+    assert deliveries.merged_trips(spark, store).count() == 20_001
+    assert scratch() - before < 100 * 20_000

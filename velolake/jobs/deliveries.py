@@ -18,7 +18,7 @@ from velolake.operators.merge import best_per_ride
 from velolake.operators.trips import trips_for_analysis
 from velolake.plans import conform as C
 from velolake.plans.specs import TRIP_COLUMNS, TRIP_SCHEMA_DDL
-from velolake.session import checked_broadcast, cut_lineage, fresh_dir, read_table, small_lookup
+from velolake.session import checked_broadcast, cut_lineage, fresh_dir, keep_rows, read_table, small_lookup
 from velolake.sinks import lake as K
 from velolake.sinks import versions as V
 from velolake.sources import archives as A
@@ -131,11 +131,11 @@ def merge_delivery(spark: SparkSession, store: str, delivery: int, rows: DataFra
     """
     if V.has_source(spark, store, str(delivery)):
         return
-    rows = cut_lineage(rows.select(*TRIP_COLUMNS))
+    rows = keep_rows(rows.select(*TRIP_COLUMNS))
     table = V.read_latest(spark, store, MERGED_DDL)
     with_id = table.where(F.col("ride_id").isNotNull())
     held = with_id.groupBy("ride_id").agg(F.min(_row()).alias("least"), F.max(_row()).alias("greatest"))
-    winners = cut_lineage(_monthly_winners(rows, held))
+    winners = keep_rows(_monthly_winners(rows, held))
     taken = winners.where("last").select(*TRIP_COLUMNS, F.lit(delivery).alias("delivery"))
     without_id = rows.where(F.col("ride_id").isNull())
     brought = without_id.select("yyyymm").distinct()
