@@ -3,11 +3,10 @@
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result
-from velolake.jobs import analyses, landing
+from velolake.jobs import analyses, deliveries, landing
 from velolake.reference_sql import reference_sql
 
-JOBS = {**{n: getattr(analyses, n) for n in dir(analyses) if not n.startswith("_")},
-        **{n: getattr(landing, n) for n in dir(landing) if not n.startswith("_")}}
+JOBS = {n: getattr(module, n) for module in (deliveries, analyses, landing) for n in dir(module) if not n.startswith("_")}
 SQL = reference_sql()
 
 
